@@ -21,9 +21,16 @@ from chainledger.operators import transfers as TR
 from chainledger.operators import weeks as WK
 from chainledger.plans import balances as BA
 from chainledger.plans import market as MK
+from chainledger.operators import sketches as SK_
+from chainledger.plans import collabs as CO
+from chainledger.plans import export as EX
+from chainledger.plans import refresh as RF
 from chainledger.plans import revenue as RV
+from chainledger.sources import loader as LD
 from chainledger.sources.sinks import publish_and_read
 from chainledger.sources.tables import Tables
+from chainledger.streaming import streams as ST
+from chainledger.streaming.changelog import stream_root
 
 AS_OF = CFG.as_of
 
@@ -275,3 +282,81 @@ def governance_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_governance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return MK.monthly_governance_stats(_t(spark, data_dir), CFG)
 
+
+
+# Exports
+
+EXPORT_CONTRACT = "shared_art"
+LAST_BLOCK = 2 ** 63 - 1
+
+
+def sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EX.sales_export(_t(spark, data_dir), CFG, CFG.addresses[EXPORT_CONTRACT], 0, LAST_BLOCK)
+
+
+def sales_export_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the contract's whole block span in four consecutive ranges, resuming a stopped run."""
+    t = _t(spark, data_dir)
+    c = CFG.a(EXPORT_CONTRACT)
+    span = (t.nft_trades.where(F.col("nft_contract_address") == F.lit(c)).select("block_number")
+            .unionByName(SA.batch_offer_logs(t.logs, CFG, [c]).select("block_number"))
+            .agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi")).first())
+    lo = span["lo"] if span["lo"] is not None else 0
+    hi = span["hi"] if span["hi"] is not None else 0
+    size = max(1, -(-(hi - lo + 1) // 4))
+    out = f"{stream_root(spark, 'sales_export_incremental', data_dir)}/{EXPORT_CONTRACT}_{lo}_{hi}_{size}"
+    return EX.sales_export_incremental(t, CFG, c, lo, hi, size, out)
+
+
+# Loading and refresh
+
+def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LD.load_raw_tables(spark, data_dir)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RF.dashboard_refresh(spark, data_dir, CFG, AS_OF)
+
+
+def collab_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CO.collab_table(_t(spark, data_dir), CFG, AS_OF)
+
+
+def collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CO.collection_counts(_t(spark, data_dir), CFG)
+
+
+# Estimates
+
+def approx_weekly_unique_claimers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    rows = RW.reward_rows(t.traces, t.token_transfers, CFG, AS_OF).where(F.col("feed").isin("eth", "token"))
+    return SK_.approx_distinct(rows, "week_end", F.col("receiver"), "claimers_estimate").orderBy("week_end")
+
+
+def approx_distinct_tokens_traded(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = SA.classify_period(_t(spark, data_dir).nft_trades, CFG)
+    key = F.concat(F.col("nft_contract_address"), F.col("token_id"))
+    return SK_.approx_distinct(rows, "period", key, "tokens_estimate").orderBy("period")
+
+
+# Streams
+
+def stream_weekly_burns(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = stream_root(spark, "stream_weekly_burns", data_dir)
+    return ST.stream_weekly_burns(spark, data_dir, root, CFG, AS_OF)
+
+
+def stream_stake_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = stream_root(spark, "stream_stake_balances", data_dir)
+    return ST.stream_stake_balances(spark, data_dir, root, CFG)
+
+
+def stream_dex_weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = stream_root(spark, "stream_dex_weekly_volume", data_dir)
+    return ST.stream_dex_weekly_volume(spark, data_dir, root, CFG, AS_OF)
+
+
+def stream_art_sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = stream_root(spark, "stream_art_sales_ledger", data_dir)
+    return ST.stream_art_sales_ledger(spark, data_dir, root, CFG, AS_OF)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainledger.config import LedgerConfig
@@ -64,11 +64,15 @@ def pass_payments(transactions: DataFrame, cfg: LedgerConfig, as_of: datetime) -
     rows = transactions.where((F.col("to") == F.lit(cfg.a("pass"))) & F.col("success") & (F.col("value") != 0)
                               & in_range(F.col("block_time"), cfg.start, as_of))
     v = units_exact(F.col("value"))
-    unit = F.lit(Decimal(str(cfg.pass_unit_price)))
     return rows.select(
         "block_time", week_end(F.col("block_time"), cfg.start).alias("week_end"),
-        F.round(v, 2).alias("revenue"),
-        F.round(F.round(v, 4) / unit, 0).cast("bigint").alias("quantity"))
+        F.round(v, 2).alias("revenue"), pass_quantity(F.col("value"), cfg).alias("quantity"))
+
+
+def pass_quantity(value: Column, cfg: LedgerConfig) -> Column:
+    """Passes bought by one payment: round(round(v, 4) / unit price), on the exact amount."""
+    unit = F.lit(Decimal(str(cfg.pass_unit_price)))
+    return F.round(F.round(units_exact(value), 4) / unit, 0).cast("bigint")
 
 
 def fixed_price_mints(transactions: DataFrame, cfg: LedgerConfig, as_of: datetime) -> DataFrame:

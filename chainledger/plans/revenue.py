@@ -109,10 +109,11 @@ def weekly_feeds(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFram
     return long
 
 
-def weekly_total_revenue(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
+def weekly_total_revenue(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFrame | None = None) -> DataFrame:
     """Weekly revenue by source, its allocation, burns and running totals, on every calendar week."""
     spine = calendar(t, cfg, as_of)
-    long = weekly_feeds(t, cfg, as_of, art_ledger(t, cfg, as_of), spine)
+    ledger = ledger if ledger is not None else art_ledger(t, cfg, as_of)
+    long = weekly_feeds(t, cfg, as_of, ledger, spine)
     wide = long.groupBy("week_end").pivot("feed", list(_FEEDS)).agg(F.sum("value"))
     rows = spine.select("week_end", "week_start", "week_number").join(wide, "week_end", "left").fillna(
         0.0, list(_FEEDS))
@@ -215,12 +216,12 @@ def revenue_ledger(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
     return revenue_events(t, cfg, as_of).drop("gross")
 
 
-def revenue_counters(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
+def revenue_counters(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFrame | None = None) -> DataFrame:
     """One row of all-time revenue totals since the start, the still-open week included.
 
     A single global aggregation over the revenue events with conditional sums; no joins.
     """
-    ev = revenue_events(t, cfg, as_of)
+    ev = revenue_events(t, cfg, as_of, ledger)
     src, st, per = F.col("source"), F.col("sale_type"), F.col("period")
     art = src == "art"
 
@@ -264,9 +265,9 @@ def revenue_counters(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame
     )
 
 
-def period_performance(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
+def period_performance(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFrame | None = None) -> DataFrame:
     """Per-period sales statistics with the change against the previous period that had sales."""
-    ledger = art_ledger(t, cfg, as_of)
+    ledger = ledger if ledger is not None else art_ledger(t, cfg, as_of)
     prim = F.col("sale_type") == "primary"
     sec = F.col("sale_type") == "secondary"
     agg = ledger.groupBy("period").agg(
