@@ -1,0 +1,47 @@
+WITH spine_p AS (
+  SELECT minute,
+         max(CASE WHEN contract_address = from_hex('eeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeee') THEN price END) AS eth_price,
+         min(CASE WHEN contract_address = from_hex('6885f638c0b9ac4eacd16433c53b69ae7feefe6a') THEN price END) AS token_price,
+         bool_or(contract_address = from_hex('eeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeee')) AS has_n,
+         bool_or(contract_address = from_hex('6885f638c0b9ac4eacd16433c53b69ae7feefe6a')) AS has_t
+  FROM prices
+  WHERE contract_address IN (from_hex('eeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeeee'), from_hex('6885f638c0b9ac4eacd16433c53b69ae7feefe6a'))
+    AND minute >= TIMESTAMPTZ '2021-10-26 22:00:00+00' AND minute <= TIMESTAMPTZ '2026-01-16 12:00:00+00'
+    AND (epoch_us(minute) - 1634680800000000) % 604800000000 = 0
+  GROUP BY minute
+),
+spine AS (
+  SELECT minute AS week_end, minute - INTERVAL 168 HOUR AS week_start,
+         row_number() OVER (ORDER BY minute) AS week_number,
+         eth_price, token_price AS token_price,
+         CASE WHEN token_price <> 0 THEN eth_price / token_price END AS eth_to_token
+  FROM spine_p WHERE has_n AND has_t
+), ledger AS (
+  SELECT "from" AS wallet, evt_block_time, evt_tx_hash, value AS amount FROM token_transfers
+  WHERE blockchain = 'ethereum' AND contract_address = from_hex('6885f638c0b9ac4eacd16433c53b69ae7feefe6a') AND "to" = from_hex('7d4b8f76663bdbbf67023b44a431c59f6e4a3141')
+  UNION ALL
+  SELECT "to", evt_block_time, evt_tx_hash, -value FROM token_transfers
+  WHERE blockchain = 'ethereum' AND contract_address = from_hex('6885f638c0b9ac4eacd16433c53b69ae7feefe6a') AND "from" = from_hex('7d4b8f76663bdbbf67023b44a431c59f6e4a3141')
+),
+counted AS (
+  SELECT l.wallet, l.amount,
+         CASE WHEN l.evt_block_time < TIMESTAMPTZ '2021-10-19 22:00:00+00' THEN (SELECT min(week_end) FROM spine)
+              ELSE to_timestamp((epoch_us(l.evt_block_time) - (((epoch_us(l.evt_block_time) - 1634680800000000) % 604800000000) + 604800000000) % 604800000000 + 604800000000) / 1000000) END AS wk
+  FROM ledger l WHERE l.evt_block_time < TIMESTAMPTZ '2026-01-16 12:00:00+00'
+),
+counted_in AS (SELECT * FROM counted WHERE wk IN (SELECT week_end FROM spine)),
+wallets AS (SELECT DISTINCT wallet FROM counted_in),
+grid AS (
+  SELECT s.week_end, w.wallet,
+         (SELECT coalesce(sum(c.amount), 0) FROM counted_in c WHERE c.wallet = w.wallet AND c.wk <= s.week_end) AS bal,
+         (SELECT coalesce(sum(c.amount), 0) FROM counted_in c WHERE c.wallet = w.wallet AND c.wk < s.week_end) AS prev
+  FROM spine s CROSS JOIN wallets w
+),
+wk AS (
+  SELECT week_end, count(*) FILTER (WHERE prev <= 0 AND bal > 0) AS entries,
+         count(*) FILTER (WHERE prev > 0 AND bal <= 0) AS exits,
+         count(*) FILTER (WHERE bal > 0) AS active_stakers
+  FROM grid GROUP BY week_end
+)
+SELECT s.week_end, coalesce(entries, 0) AS entries, coalesce(exits, 0) AS exits, coalesce(active_stakers, 0) AS active_stakers
+FROM spine s LEFT JOIN wk ON wk.week_end = s.week_end ORDER BY s.week_end
