@@ -26,6 +26,7 @@ from chainledger.plans import collabs as CO
 from chainledger.plans import export as EX
 from chainledger.plans import refresh as RF
 from chainledger.plans import revenue as RV
+from chainledger.plans import wide as WD
 from chainledger.sources import loader as LD
 from chainledger.sources.sinks import publish_and_read
 from chainledger.sources.tables import Tables
@@ -360,3 +361,14 @@ def stream_dex_weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_art_sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     root = stream_root(spark, "stream_art_sales_ledger", data_dir)
     return ST.stream_art_sales_ledger(spark, data_dir, root, CFG, AS_OF)
+
+
+# Wide weekly reports
+
+def weekly_wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return WD.wide_report(_t(spark, data_dir), CFG, AS_OF)
+
+
+def weekly_wide_report_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older 8-period form: per-period rounding and sales without a seller dropped."""
+    return WD.wide_report(_t(spark, data_dir), CFG, AS_OF, periods=8, legacy=True)
