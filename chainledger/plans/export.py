@@ -77,11 +77,20 @@ def sales_export(t: Tables, cfg: LedgerConfig, contract, from_block: int, to_blo
         "number_of_items", "amount_original", (F.col("amount_original") * F.col("weth_price")).alias("amount_usd"),
         "currency_contract", "currency_symbol")
     rows = curated.unionByName(decoded)
+    # Copies of one sale collapse to (row, copies) before the per-transaction numbering, so a
+    # transaction repeated millions of times is one row in the window; the copies are then
+    # expanded back with consecutive indexes.
+    cols = rows.columns
+    distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     order = Window.partitionBy("tx_hash").orderBy(
         F.col("token_id").asc_nulls_first(), F.col("seller").asc_nulls_first(), F.col("buyer").asc_nulls_first(),
         F.col("amount_original").asc_nulls_first(), F.col("number_of_items").asc_nulls_first(),
-        F.col("currency_symbol").asc_nulls_first())
-    rows = rows.withColumn("evt_index", (F.row_number().over(order) - 1).cast("bigint"))
+        *[F.col(c).asc_nulls_first() for c in cols if c not in (
+            "tx_hash", "token_id", "seller", "buyer", "amount_original", "number_of_items")])
+    first = F.sum("_copies").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_copies")
+    rows = distinct.withColumn("_first", first).withColumn(
+        "evt_index", F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)))
+    rows = rows.withColumn("evt_index", F.col("evt_index").cast("bigint"))
     return rows.select(
         "block_number", "block_time", "tx_hash", "evt_index", hex_text(F.col("nft_contract_address")).alias(
             "contract_address"), word_decimal_text(F.col("token_id")).alias("token_id"),

@@ -78,23 +78,29 @@ def dao_proposals(proposals: DataFrame, cfg: LedgerConfig) -> DataFrame:
 
 
 def governance_activity(t: Tables, cfg: LedgerConfig) -> DataFrame:
-    """Per-proposal results with monthly statistics on every row, newest first."""
+    """Per-proposal results with monthly statistics on every row, newest first.
+
+    The monthly statistics are a grouped aggregation (combined map-side, so a busy month
+    never gathers in one task) joined back on the month; there is one row per calendar
+    month with proposals, a bound set by the calendar, so that side is broadcast.
+    """
     rows = dao_proposals(t.proposals, cfg)
-    month = Window.partitionBy("proposal_month")
-    return rows.select(
+    monthly = _monthly(rows).select(
+        "proposal_month", F.col("proposal_count").alias("monthly_proposal_count"),
+        F.col("avg_voters").alias("monthly_avg_voters"), F.col("quorum_pct").alias("monthly_quorum_achievement_pct"))
+    return rows.join(F.broadcast(monthly), "proposal_month").select(
         "proposal_date", "title", "voter_count", "total_voting_power", "for_power", "approval_pct", "quorum_met",
-        "result", "proposal_month",
-        F.count(F.lit(1)).over(month).cast("bigint").alias("monthly_proposal_count"),
-        F.round(F.avg("voter_count").over(month), 1).alias("monthly_avg_voters"),
-        F.round(F.avg(F.col("_quorum").cast("double")).over(month) * 100, 1).alias("monthly_quorum_achievement_pct"),
+        "result", "proposal_month", "monthly_proposal_count", "monthly_avg_voters", "monthly_quorum_achievement_pct",
     ).orderBy(F.desc("proposal_date"))
 
 
-def monthly_governance_stats(t: Tables, cfg: LedgerConfig) -> DataFrame:
-    """Monthly proposal count, mean voters and share reaching quorum, newest month first."""
-    rows = dao_proposals(t.proposals, cfg)
+def _monthly(rows: DataFrame) -> DataFrame:
     return rows.groupBy("proposal_month").agg(
         F.count(F.lit(1)).cast("bigint").alias("proposal_count"),
         F.round(F.avg("voter_count"), 1).alias("avg_voters"),
-        F.round(F.avg(F.col("_quorum").cast("double")) * 100, 1).alias("quorum_pct"),
-    ).orderBy(F.desc("proposal_month"))
+        F.round(F.avg(F.col("_quorum").cast("double")) * 100, 1).alias("quorum_pct"))
+
+
+def monthly_governance_stats(t: Tables, cfg: LedgerConfig) -> DataFrame:
+    """Monthly proposal count, mean voters and share reaching quorum, newest month first."""
+    return _monthly(dao_proposals(t.proposals, cfg)).orderBy(F.desc("proposal_month"))

@@ -56,13 +56,12 @@ def event_date(table: str) -> Column:
     return F.to_date(F.col(col))
 
 
-def load_raw_tables(spark: SparkSession, data_dir: str, out_root: str | None = None,
-                    tables=schemas.RAW_TABLES, files_per_day: int = 1) -> DataFrame:
-    """Clean and quarantine every raw table; returns (table_name, rows_read, rows_clean, rows_quarantined).
+SPREAD = 1024
+
 
-    `files_per_day` spreads a large day over that many files (size it so a file is a few
-    hundred MB); the default suits tables of up to a few GB per day.
-    """
+def load_raw_tables(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                    tables=schemas.RAW_TABLES) -> DataFrame:
+    """Clean and quarantine every raw table; returns (table_name, rows_read, rows_clean, rows_quarantined)."""
     prepare_session(spark)
     out_root = (out_root or f"{tables_root(spark)}/raw").rstrip("/")
     run = new_run_id()
@@ -74,9 +73,10 @@ def load_raw_tables(spark: SparkSession, data_dir: str, out_root: str | None = N
         df = spark.read.schema(schemas.schema(table)).parquet(path)
         tagged = df.withColumn("_rule", failed_rule(table))
         clean = tagged.where(F.col("_rule").isNull()).drop("_rule").withColumn("event_date", event_date(table))
-        # Cluster each day's rows into `files_per_day` tasks, so a day is a few files, not one per task.
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_day))
-        clean = clean.repartition("event_date", spread)
+        # Range-partition on (day, spread): a quiet day lands in one task and becomes one file,
+        # while a day holding a large share of the rows is split across many tasks.
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(SPREAD))
+        clean = clean.repartitionByRange("event_date", spread.alias("_spread")).drop("_spread")
         version = publish(clean, out_root, table, partition_by=["event_date"], run_id=run)
         bad = tagged.where(F.col("_rule").isNotNull()).select(
             F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
