@@ -13,6 +13,7 @@ from chainledger.operators import rewards as RW
 from chainledger.operators import staking as SK
 from chainledger.operators import transfers as TR
 from chainledger.operators.weeks import week_spine
+from chainledger.session import materialize
 from chainledger.sources.tables import Tables
 
 
@@ -100,7 +101,8 @@ def treasury_balance(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame
 def staking_metrics(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
     """Weekly staking volumes, total staked, active stakers and first-time stakers."""
     spine = week_spine(t.prices, cfg, as_of)
-    ledger = SK.stake_ledger(t.token_transfers, cfg)
+    # Four branches read the stake ledger: scan the transfers once and reuse the written ledger.
+    ledger = materialize(SK.stake_ledger(t.token_transfers, cfg))
     zero = F.lit(0).cast("decimal(38,0)")
     in_rng = ledger.where(in_range(F.col("evt_block_time"), cfg.start, as_of))
     weekly = in_rng.groupBy("week_end").agg(

@@ -17,7 +17,7 @@ from chainledger.plans import balances as BA
 from chainledger.plans import collabs as CO
 from chainledger.plans import market as MK
 from chainledger.plans import revenue as RV
-from chainledger.sources.sinks import new_run_id, publish, tables_root
+from chainledger.sources.sinks import cluster_for_partitions, new_run_id, publish, tables_root
 from chainledger.sources.tables import Tables
 
 REPORTS = ("weekly_art_revenue", "weekly_total_revenue", "burns_and_price", "side_revenue_by_source",
@@ -52,7 +52,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, cfg: LedgerConfig, as_
     t = Tables(spark, data_dir)
     out_root = (out_root or f"{tables_root(spark)}/dashboard").rstrip("/")
     run = new_run_id()
-    ledger_path = publish(RV.art_ledger(t, cfg, as_of), out_root, "_art_sales_ledger", ["week_end"], run)
+    ledger = cluster_for_partitions(RV.art_ledger(t, cfg, as_of), ["week_end"])
+    ledger_path = publish(ledger, out_root, "_art_sales_ledger", ["week_end"], run)
     ledger = spark.read.parquet(ledger_path)
     counts = []
     for name, df in build_reports(t, cfg, as_of, ledger).items():

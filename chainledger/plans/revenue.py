@@ -19,9 +19,23 @@ from chainledger.operators import sales as S
 from chainledger.operators import side_revenue as R
 from chainledger.operators.transfers import burn_series
 from chainledger.operators.weeks import week_spine
+from chainledger.session import materialize
 from chainledger.sources.tables import Tables
 
 
+def dao_trades(t: Tables, cfg: LedgerConfig) -> Tables:
+    """The tables with `nft_trades` narrowed to the DAO's rows and materialized once.
+
+    Art, collaboration and royalty feeds each read a different slice of the trades; one scan
+    with the union of their filters, written to the checkpoint folder, replaces three scans
+    of the full table.
+    """
+    contracts = cfg.art_contracts + cfg.many(("collab_1", "collab_2", "collab_3", "collab_4"))
+    rows = t.nft_trades.where(F.col("nft_contract_address").isin(contracts)
+                              | (F.col("royalty_fee_receive_address") == F.lit(cfg.a("treasury_a"))))
+    return t.with_tables(nft_trades=materialize(rows))
+
+
 def art_ledger(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
     return S.art_sales_ledger(t.nft_trades, t.logs, t.transactions, cfg, as_of)
 
@@ -111,6 +125,7 @@ def weekly_feeds(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFram
 
 def weekly_total_revenue(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFrame | None = None) -> DataFrame:
     """Weekly revenue by source, its allocation, burns and running totals, on every calendar week."""
+    t = dao_trades(t, cfg)
     spine = calendar(t, cfg, as_of)
     ledger = ledger if ledger is not None else art_ledger(t, cfg, as_of)
     long = weekly_feeds(t, cfg, as_of, ledger, spine)

@@ -37,3 +37,14 @@ def shared_dir(spark: SparkSession) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def materialize(df):
+    """Write `df` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one filtered slice of a large table feeds several branches of a report: the
+    table is scanned once, and the lineage is cut so a lost executor recomputes from the
+    checkpoint, not from the raw scan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chainledger.session import prepare_session
 from chainledger.sources import schemas
-from chainledger.sources.sinks import new_run_id, publish, tables_root
+from chainledger.sources.sinks import cluster_for_partitions, new_run_id, publish, tables_root
 
 
 def check_shape(spark: SparkSession, path: str, table: str) -> None:
@@ -56,9 +56,6 @@ def event_date(table: str) -> Column:
     return F.to_date(F.col(col))
 
 
-SPREAD = 1024
-
-
 def load_raw_tables(spark: SparkSession, data_dir: str, out_root: str | None = None,
                     tables=schemas.RAW_TABLES) -> DataFrame:
     """Clean and quarantine every raw table; returns (table_name, rows_read, rows_clean, rows_quarantined)."""
@@ -73,10 +70,7 @@ def load_raw_tables(spark: SparkSession, data_dir: str, out_root: str | None = N
         df = spark.read.schema(schemas.schema(table)).parquet(path)
         tagged = df.withColumn("_rule", failed_rule(table))
         clean = tagged.where(F.col("_rule").isNull()).drop("_rule").withColumn("event_date", event_date(table))
-        # Range-partition on (day, spread): a quiet day lands in one task and becomes one file,
-        # while a day holding a large share of the rows is split across many tasks.
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(SPREAD))
-        clean = clean.repartitionByRange("event_date", spread.alias("_spread")).drop("_spread")
+        clean = cluster_for_partitions(clean, ["event_date"])
         version = publish(clean, out_root, table, partition_by=["event_date"], run_id=run)
         bad = tagged.where(F.col("_rule").isNotNull()).select(
             F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),

@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chainledger.session import shared_dir
 
@@ -70,10 +71,26 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+SPREAD = 1024
+
+
+def cluster_for_partitions(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Range-partition on the output partition columns plus a row hash before a partitioned write.
+
+    A small partition value lands in one task and becomes one file instead of one file per
+    task; a value holding a large share of the rows spans several tasks, so no task gets it
+    whole.
+    """
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(SPREAD)).alias("_spread")
+    return df.repartitionByRange(*[F.col(c) for c in partition_by], spread).drop("_spread")
+
+
 def publish_and_read(df: DataFrame, name: str, root: str | None = None,
                      partition_by: list[str] | None = None) -> DataFrame:
     """Write a report or ledger as a table, then serve it from the table (cutting the lineage)."""
     root = root or tables_root(df.sparkSession)
+    if partition_by:
+        df = cluster_for_partitions(df, partition_by)
     version = publish(df, root, name, partition_by)
     out = df.sparkSession.read.parquet(version)
     return out.select(*df.columns)

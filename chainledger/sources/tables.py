@@ -33,6 +33,12 @@ class Tables:
             self._cache[name] = reader.parquet(self.path(name))
         return self._cache[name]
 
+    def with_tables(self, **frames: DataFrame) -> "Tables":
+        """A view of the same tables with some replaced, e.g. by a filtered, materialized slice."""
+        other = Tables(self.spark, self.root, self.suffix)
+        other._cache = {**self._cache, **frames}
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.COLUMNS:
             raise AttributeError(name)
