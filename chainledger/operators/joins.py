@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a side only once a count has shown it is small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast to every executor (a few hundred MB at most).
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """`F.broadcast(df)` when it has at most `max_rows` rows, else `df` unchanged.
+
+    The count stops after `max_rows + 1` rows, so checking a large side costs little. Beyond
+    the limit the join is left to Spark: a shuffle join, re-planned by AQE (skew splitting)
+    and narrowed by runtime bloom filters built from the filtered side.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chainledger.config import LedgerConfig, addr
 from chainledger.functions.columns import in_range, low_address, units_to_double, week_end, word_to_number
+from chainledger.operators.joins import broadcast_if_small
 
 
 def _contracts(cfg: LedgerConfig, contracts) -> list[bytes]:
@@ -48,7 +49,9 @@ def decode_sale_logs(logs: DataFrame, transactions: DataFrame, cfg: LedgerConfig
         txs = txs.where(F.col("block_number").between(blocks[0], blocks[1]))
     txs = txs.select(F.col("hash").alias("tx_hash"), "block_number", F.col("from").alias("buyer"),
                      F.col("value").alias("tx_value"))
-    joined = ev.join(txs, ["tx_hash", "block_number"], "inner")
+    # The filtered logs are the small side: broadcast them (after a size check) so the large
+    # transactions table is only scanned, never shuffled.
+    joined = txs.join(broadcast_if_small(ev), ["tx_hash", "block_number"], "inner")
     return joined.select(
         "block_time", "block_number", "tx_hash", "log_index", "seller", "nft_contract_address", "token_id",
         "buyer", F.lit(1).cast("bigint").alias("number_of_items"),
@@ -74,8 +77,8 @@ def reconcile_sales(trades: DataFrame, logs: DataFrame, transactions: DataFrame,
     curated = trades.where(F.col("nft_contract_address").isin(wanted))
     if blocks is not None:
         curated = curated.where(F.col("block_number").between(blocks[0], blocks[1]))
-    offered = batch_offer_logs(logs, cfg, contracts, blocks).select("tx_hash").distinct().withColumn(
-        "has_offer_log", F.lit(True))
+    offered = broadcast_if_small(batch_offer_logs(logs, cfg, contracts, blocks).select("tx_hash").distinct()
+                                 .withColumn("has_offer_log", F.lit(True)))
     in_scope = F.col("nft_contract_address").isin(scope)
     kept = curated.join(offered, "tx_hash", "left").where(~(in_scope & F.coalesce(F.col("has_offer_log"), F.lit(False))))
     kept = kept.select(F.lit("curated").alias("source"), *_SALE_COLS[1:])
