@@ -61,3 +61,25 @@ def test_dashboard_refresh_publishes_every_report(spark, sf0001):
     got = {r.report: r.row_count for r in dashboard_refresh(spark, sf0001, CFG, CFG.as_of, out).collect()}
     assert set(got) == set(REPORTS)
     assert got["weekly_total_revenue"] == jobs.weekly_total_revenue(spark, sf0001).count()
+
+
+def test_loader_rejects_nulls_and_wrong_byte_lengths(spark):
+    from datetime import datetime, timezone
+
+    from chainledger.sources import schemas
+    from chainledger.sources.sinks import read_published
+
+    src = tempfile.mkdtemp(prefix="rawsrc-")
+    t0 = datetime(2024, 3, 5, 10, 0, tzinfo=timezone.utc)
+    good = bytes(20)
+    # Made-up price rows: one good, a NULL required column, a 19-byte address, a repeat of the good row.
+    rows = [(t0, "ethereum", good, "ETH", 18, 1.0), (t0, None, good, "ETH", 18, 1.0),
+            (t0, "ethereum", bytes(19), "ETH", 18, 1.0), (t0, "ethereum", good, "ETH", 18, 1.0)]
+    spark.createDataFrame(rows, schemas.schema("prices")).coalesce(1).write.parquet(os.path.join(src, "prices.parquet"))
+    out = tempfile.mkdtemp(prefix="rawout-")
+    r = load_raw_tables(spark, src, out, tables=("prices",)).first()
+    assert (r.rows_read, r.rows_clean, r.rows_quarantined) == (4, 2, 2)
+    rules = sorted(x.rule for x in read_published(spark, out, "quarantine").collect())
+    assert rules == ["bytes:contract_address", "null:blockchain"]
+    again = load_raw_tables(spark, src, out, tables=("prices",)).first()
+    assert again == r
