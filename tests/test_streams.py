@@ -46,3 +46,25 @@ def test_art_ledger_stream_equals_batch(spark, sf001):
     got = rows_of_spark(ST.stream_art_sales_ledger(spark, sf001, root, CFG, CFG.as_of))
     want = rows_of_spark(jobs.art_sales_ledger(spark, sf001))
     assert_same(got, want)
+
+
+def test_burns_stream_picks_up_late_files_after_a_restart(spark, sf001):
+    """Files land in two waves; the second run resumes from the checkpoint and counts only the new rows."""
+    import os
+    import shutil
+
+    src = tempfile.mkdtemp(prefix="arrive-")
+    staged = tempfile.mkdtemp(prefix="staged-")
+    table = os.path.join(src, "token_transfers.parquet")
+    os.makedirs(table)
+    rows = Tables(spark, sf001).token_transfers.withColumn("_part", F.pmod(F.col("evt_index"), F.lit(3)))
+    rows.repartition(3, "_part").drop("_part").write.parquet(os.path.join(staged, "parts"))
+    files = sorted(f for f in os.listdir(os.path.join(staged, "parts")) if f.endswith(".parquet"))
+    for f in files[:-1]:
+        shutil.copy(os.path.join(staged, "parts", f), os.path.join(table, f))
+    root = tempfile.mkdtemp(prefix="burns2-")
+    partial = rows_of_spark(ST.stream_weekly_burns(spark, src, root, CFG, CFG.as_of))
+    shutil.copy(os.path.join(staged, "parts", files[-1]), os.path.join(table, files[-1]))
+    final = rows_of_spark(ST.stream_weekly_burns(spark, src, root, CFG, CFG.as_of))
+    assert_same(final, rows_of_spark(jobs.burn_series(spark, sf001)))
+    assert sum(r[2] for r in partial) < sum(r[2] for r in final)
