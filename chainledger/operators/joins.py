@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """True when `df` has at most `max_rows` rows; the count stops after `max_rows + 1` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """`F.broadcast(df)` when it has at most `max_rows` rows, else `df` unchanged.
 
@@ -16,5 +21,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     the limit the join is left to Spark: a shuffle join, re-planned by AQE (skew splitting)
     and narrowed by runtime bloom filters built from the filtered side.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df

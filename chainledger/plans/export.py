@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from chainledger.config import LedgerConfig, addr
 from chainledger.functions.columns import hex_text, word_is_small
 from chainledger.operators import sales as S
-from chainledger.operators.joins import broadcast_if_small
+from chainledger.operators.joins import is_small
 from chainledger.sources.tables import Tables
 
 EXPORT_COLUMNS = ["block_number", "block_time", "tx_hash", "evt_index", "contract_address", "token_id", "buyer",
@@ -64,14 +64,17 @@ def sales_export(t: Tables, cfg: LedgerConfig, contract, from_block: int, to_blo
     blocks = (lo, hi)
     curated = t.nft_trades.where((F.col("blockchain") == "ethereum") & (F.col("nft_contract_address") == F.lit(c))
                                  & F.col("block_number").between(lo, hi))
-    offered = broadcast_if_small(S.batch_offer_logs(t.logs, cfg, [c], blocks).select("tx_hash").distinct())
-    curated = curated.join(offered, "tx_hash", "left_anti").select(
+    offer_logs = S.batch_offer_logs(t.logs, cfg, [c], blocks)
+    small = is_small(offer_logs)
+    offered = offer_logs.select("tx_hash").distinct()
+    curated = curated.join(F.broadcast(offered) if small else offered, "tx_hash", "left_anti").select(
         "block_number", "block_time", "tx_hash", "nft_contract_address", "token_id", "buyer", "seller",
         "number_of_items", "amount_original", "amount_usd", "currency_contract", "currency_symbol")
-    decoded = S.decode_sale_logs(t.logs, t.transactions, cfg, [c], blocks).withColumn(
+    decoded = S.decode_sale_logs(t.logs, t.transactions, cfg, [c], blocks, small_logs=small).withColumn(
         "minute", F.date_trunc("minute", F.col("block_time")))
     # Only the minutes of decoded sales need a WETH price: narrow the price series to them first.
-    minutes = broadcast_if_small(decoded.select("minute").distinct())
+    minutes = decoded.select("minute").distinct()
+    minutes = F.broadcast(minutes) if small else minutes
     weth = t.prices.where((F.col("contract_address") == F.lit(cfg.a("weth"))) & (F.col("blockchain") == "ethereum")
                           & F.col("price").isNotNull()).join(minutes, "minute", "left_semi")
     weth = weth.groupBy("minute").agg(F.max("price").alias("weth_price"))

@@ -30,10 +30,14 @@ def dao_trades(t: Tables, cfg: LedgerConfig) -> Tables:
     with the union of their filters, written to the checkpoint folder, replaces three scans
     of the full table.
     """
+    if getattr(t, "dao_trades_only", False):
+        return t
     contracts = cfg.art_contracts + cfg.many(("collab_1", "collab_2", "collab_3", "collab_4"))
     rows = t.nft_trades.where(F.col("nft_contract_address").isin(contracts)
                               | (F.col("royalty_fee_receive_address") == F.lit(cfg.a("treasury_a"))))
-    return t.with_tables(nft_trades=materialize(rows))
+    narrowed = t.with_tables(nft_trades=materialize(rows))
+    narrowed.dao_trades_only = True
+    return narrowed
 
 
 def art_ledger(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
@@ -236,7 +240,7 @@ def revenue_counters(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: Data
 
     A single global aggregation over the revenue events with conditional sums; no joins.
     """
-    ev = revenue_events(t, cfg, as_of, ledger)
+    ev = revenue_events(dao_trades(t, cfg), cfg, as_of, ledger)
     src, st, per = F.col("source"), F.col("sale_type"), F.col("period")
     art = src == "art"
 

@@ -21,6 +21,8 @@ class Tables:
         self.root = root.rstrip("/")
         self.suffix = suffix
         self._cache: dict[str, DataFrame] = {}
+        # Set on a view whose nft_trades holds only the DAO's rows (see plans.revenue.dao_trades).
+        self.dao_trades_only = False
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}{self.suffix}"
