@@ -61,6 +61,11 @@ def collab_table(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
     return out.orderBy("mint_date", "collection", "revenue_eth")
 
 
+def spark_range_of_periods(any_df: DataFrame, n: int) -> DataFrame:
+    """Periods 1..n as a one-column DataFrame (a generated row per period)."""
+    return any_df.sparkSession.range(1, n + 1).select(F.col("id").cast("int").alias("period"))
+
+
 def collection_counts(t: Tables, cfg: LedgerConfig) -> DataFrame:
     """Works per collection in business order: 14 periods, pipe and pass mints, collaborations.
 
@@ -70,8 +75,11 @@ def collection_counts(t: Tables, cfg: LedgerConfig) -> DataFrame:
     """
     decoded = S.decode_sale_logs(t.logs, t.transactions, cfg).select("nft_contract_address", "token_id")
     sales = t.nft_trades.select("nft_contract_address", "token_id").unionByName(decoded)
-    periods = S.classify_period(sales, cfg).groupBy("period").agg(
+    counted = S.classify_period(sales, cfg).groupBy("period").agg(
         F.count_distinct("nft_contract_address", "token_id").alias("n"))
+    # Every period is listed, untraded ones with 0.
+    all_periods = spark_range_of_periods(sales, len(PERIOD_NAMES))
+    periods = all_periods.join(counted, "period", "left").fillna(0, ["n"])
     label = None
     for i, n in enumerate(PERIOD_NAMES, start=1):
         cond = F.col("period") == i

@@ -68,3 +68,21 @@ def test_export_rejects_bad_requests():
             EX.validate_request(*args)
     c, lo, hi = EX.validate_request(CFG.addresses["pass"].upper().replace("0X", "0x"), 1, 1)
     assert len(c) == 20 and lo == hi == 1
+
+
+def test_collection_counts_order_and_periods(spark, sf001):
+    from chainledger.config import PERIOD_NAMES
+    rows = jobs.collection_counts(spark, sf001).collect()
+    assert [r.Collection for r in rows[:14]] == list(PERIOD_NAMES)
+    assert [r.Type for r in rows[14:16]] == ["Derivative", "Access"]
+    assert all(r.Count >= 0 for r in rows)
+    pipes = rows[14].Count
+    calls = Tables(spark, sf001).redeem_calls.where(
+        (F.col("contract_address") == F.lit(CFG.a("pipes"))) & F.col("call_success")).count()
+    assert pipes == calls
+
+
+def test_collab_table_is_dated_and_sorted(spark, sf001):
+    rows = jobs.collab_table(spark, sf001).collect()
+    assert rows and all(r.mint_date is not None for r in rows)
+    assert [r.mint_date for r in rows] == sorted(r.mint_date for r in rows)
