@@ -24,7 +24,19 @@ class Tables:
         # Set on a view whose nft_trades holds only the DAO's rows (see plans.revenue.dao_trades).
         self.dao_trades_only = False
 
+    @classmethod
+    def from_clean(cls, spark: SparkSession, clean_root: str) -> "Tables":
+        """The clean tables written by the raw loader (the current committed version of each)."""
+        from chainledger.sources.sinks import current_version
+
+        t = cls(spark, clean_root, suffix="")
+        t._paths = {name: current_version(spark, clean_root, name) for name in schemas.RAW_TABLES}
+        return t
+
     def path(self, name: str) -> str:
+        paths = getattr(self, "_paths", None)
+        if paths and paths.get(name):
+            return paths[name]
         return f"{self.root}/{name}{self.suffix}"
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -38,6 +50,7 @@ class Tables:
     def with_tables(self, **frames: DataFrame) -> "Tables":
         """A view of the same tables with some replaced, e.g. by a filtered, materialized slice."""
         other = Tables(self.spark, self.root, self.suffix)
+        other._paths = getattr(self, "_paths", None)
         other._cache = {**self._cache, **frames}
         return other
 

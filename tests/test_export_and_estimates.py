@@ -83,3 +83,11 @@ def test_loader_rejects_nulls_and_wrong_byte_lengths(spark):
     assert rules == ["bytes:contract_address", "null:blockchain"]
     again = load_raw_tables(spark, src, out, tables=("prices",)).first()
     assert again == r
+
+
+def test_reports_run_on_the_loaders_clean_tables(spark, sf001):
+    out = tempfile.mkdtemp(prefix="clean-")
+    load_raw_tables(spark, sf001, out, tables=("prices", "token_transfers"))
+    from chainledger.plans.balances import burns_and_price
+    clean = burns_and_price(Tables.from_clean(spark, out), CFG, CFG.as_of)
+    assert_same(rows_of_spark(clean), rows_of_spark(jobs.burns_and_price(spark, sf001)))
