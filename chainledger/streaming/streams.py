@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from chainledger.config import LedgerConfig
 from chainledger.functions.columns import in_range, units_to_double, week_end
 from chainledger.operators import sales as S
+from chainledger.operators.joins import broadcast_if_small
 from chainledger.operators.staking import stake_ledger
 from chainledger.operators.transfers import token_rows
 from chainledger.plans.market import token_swaps
+from chainledger.session import materialize
 from chainledger.sources import schemas
 from chainledger.streaming.changelog import BatchLog, batch_key, latest_per_key, sequence_key, table_stream
 
@@ -123,6 +125,9 @@ def stream_art_sales_ledger(spark: SparkSession, data_dir: str, root: str, cfg:
             if name == "transactions":
                 # A transaction matters only once a batch-offer log of it has arrived.
                 hashes = hashes.join(tabs["logs"].select("tx_hash"), "tx_hash", "left_semi")
+            # The batch's hashes are the small side: with a broadcast, the raw copies are only
+            # scanned, not shuffled, to pick the rows of those transactions.
+            hashes = broadcast_if_small(materialize(hashes))
             trades = tabs["nft_trades"].join(hashes, "tx_hash", "left_semi")
             logs = tabs["logs"].join(hashes, "tx_hash", "left_semi")
             txs = tabs["transactions"].join(hashes.withColumnRenamed("tx_hash", "hash"), "hash", "left_semi")
