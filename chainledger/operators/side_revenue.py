@@ -120,7 +120,7 @@ def stablecoin_to_native_minute(transfers: DataFrame, prices: DataFrame, cfg: Le
     agg = matched.groupBy("week_end", "value").agg(F.max("price").alias("eth_price"))
     usdc = units_to_double(F.col("value"), 6)
     return agg.select("week_end", usdc.alias("usdc_amount"), "eth_price",
-                      (usdc / F.col("eth_price")).alias("native_amount"),
+                      F.try_divide(usdc, F.col("eth_price")).alias("native_amount"),
                       F.lit(1).cast("bigint").alias("quantity"))
 
 
@@ -141,7 +141,7 @@ def stablecoin_to_native_weekly(transfers: DataFrame, prices: DataFrame, cfg: Le
     joined = pay.join(weekly, "price_week")
     usdc = units_to_double(F.col("value"), 6)
     return joined.select("evt_tx_hash", F.to_date(F.col("evt_block_time")).alias("pay_date"),
-                         usdc.alias("usdc_amount"), "eth_price", (usdc / F.col("eth_price")).alias("native_amount"))
+                         usdc.alias("usdc_amount"), "eth_price", F.try_divide(usdc, F.col("eth_price")).alias("native_amount"))
 
 
 def collab_ledger(trades: DataFrame, traces: DataFrame, transfers: DataFrame, prices: DataFrame,

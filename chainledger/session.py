@@ -11,8 +11,10 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     """Event times are UTC instants; week arithmetic and date truncation must not depend on the host zone."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    if spark.conf.get("spark.sql.adaptive.enabled", "true") != "true":
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # Adaptive execution re-plans joins from runtime sizes and splits skewed join partitions.
+    for key in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
+        if spark.conf.get(key, "true") != "true":
+            spark.conf.set(key, "true")
     return spark
 
 
