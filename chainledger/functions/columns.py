@@ -66,11 +66,6 @@ def word_to_number(word: Column) -> Column:
                   F.conv(F.hex(F.substring(word, 25, 8)), 16, 10).cast("decimal(20,0)"))
 
 
-def number_word(n: int) -> bytes:
-    """An integer as a 32-byte big-endian word."""
-    return int(n).to_bytes(32, "big")
-
-
 def hex_text(b: Column) -> Column:
     """Binary as '0x' plus upper-case hex; NULL stays NULL."""
     return F.when(b.isNotNull(), F.concat(F.lit("0x"), F.hex(b)))
@@ -105,13 +100,3 @@ def units_exact(units: Column, decimals: int = 18) -> Column:
                     F.substring(padded, F.lit(1), n - decimals), F.lit("."),
                     F.substring(padded, n - decimals + 1, F.lit(decimals)))
     return text.try_cast(f"decimal(38,{decimals})")
-
-
-def round_half_up(x: Column, places: int) -> Column:
-    """Round a double half away from zero to `places` decimals."""
-    return F.round(x, places)
-
-
-def round_money(x: Column, places: int) -> Column:
-    """Round a double through an exact decimal, half away from zero, back to a double."""
-    return F.round(x.cast("decimal(38,18)"), places).cast("double")

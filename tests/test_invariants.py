@@ -47,11 +47,11 @@ def test_adjacent_export_ranges_add_up(spark, sf001):
     t = Tables(spark, sf001)
     c = CFG.addresses["shared_art"]
     whole = EX.sales_export(t, CFG, c, 0, 2 ** 62)
-    lo, mid, hi = 13_000_000, 14_500_000, 2 ** 62
-    parts = EX.sales_export(t, CFG, c, 0, mid).unionByName(EX.sales_export(t, CFG, c, mid + 1, hi))
-    key = ["block_number", "tx_hash", "evt_index"]
+    mid = 14_500_000
+    parts = EX.sales_export(t, CFG, c, 0, mid).unionByName(EX.sales_export(t, CFG, c, mid + 1, 2 ** 62))
     assert sorted(whole.collect()) == sorted(parts.collect())
-    assert whole.count() > 0 and lo < mid
+    assert whole.where("block_number <= 14500000").count() > 0
+    assert whole.where("block_number > 14500000").count() > 0
 
 
 def test_signed_legs_laws(spark, sf001):
