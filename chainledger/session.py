@@ -18,6 +18,14 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _context_dir(sc) -> str | None:
+    """The folder set earlier with `setCheckpointDir`, without the run subfolder Spark adds."""
+    current = sc.getCheckpointDir()
+    if not current:
+        return None
+    return current.rstrip("/").rsplit("/", 1)[0]
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (`spark.checkpoint.dir`) for checkpoints, stream state and written tables.
 
@@ -25,7 +33,7 @@ def shared_dir(spark: SparkSession) -> str:
     without it is refused, since a machine-local folder would not survive a lost executor.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None)
+    path = sc.getConf().get("spark.checkpoint.dir", None) or _context_dir(sc)
     if not path:
         try:
             path = spark.conf.get("spark.checkpoint.dir")
@@ -35,7 +43,12 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="chainledger-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        try:
+            spark.conf.set("spark.checkpoint.dir", path)
+        except Exception:
+            # Some sessions refuse to change core settings at run time; the context still
+            # records the folder below, and later calls find it there.
+            pass
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
