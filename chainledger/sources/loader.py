@@ -3,7 +3,9 @@
 Each source is read with its declared schema after checking that the delivered files carry
 every declared column with the declared type. A row is rejected when a column that must be
 filled is NULL, or an address or word column has the wrong byte length. Clean rows are
-written unchanged, partitioned by the UTC date of the row's event time; rejected rows go to
+written unchanged, partitioned by the UTC date of the row's event time and sorted within each
+day by the columns reports filter on (so row-group statistics skip unrelated contracts and
+senders); rejected rows go to
 one quarantine table with the source name, the first failed rule and the row as JSON. Both
 outputs are published as new versions, so a rerun replaces them without ever exposing a
 half-written table.
@@ -70,7 +72,8 @@ def load_raw_tables(spark: SparkSession, data_dir: str, out_root: str | None = N
         df = spark.read.schema(schemas.schema(table)).parquet(path)
         tagged = df.withColumn("_rule", failed_rule(table))
         clean = tagged.where(F.col("_rule").isNull()).drop("_rule").withColumn("event_date", event_date(table))
-        clean = cluster_for_partitions(clean, ["event_date"])
+        clean = cluster_for_partitions(clean, ["event_date"]).sortWithinPartitions(
+            "event_date", *schemas.CLUSTER_KEYS.get(table, ()))
         version = publish(clean, out_root, table, partition_by=["event_date"], run_id=run)
         bad = tagged.where(F.col("_rule").isNotNull()).select(
             F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),

@@ -86,6 +86,24 @@ REQUIRED: dict[str, tuple[str, ...]] = {
 
 RAW_TABLES = tuple(COLUMNS)
 
+# Columns the reports filter on by equality, per table. Clean files are sorted by them within
+# each day, so Parquet row-group statistics let a scan skip the row groups of other
+# contracts, senders or topics.
+CLUSTER_KEYS: dict[str, tuple[str, ...]] = {
+    "prices": ("contract_address", "minute"),
+    "nft_trades": ("nft_contract_address", "block_time"),
+    "transactions": ("to", "block_number"),
+    "logs": ("topic0", "block_number"),
+    "traces": ("from", "block_time"),
+    "token_transfers": ("blockchain", "contract_address", "evt_block_time"),
+    "native_transfers": ("from", "block_time"),
+    "redeem_calls": ("contract_address", "call_block_time"),
+    "dex_trades": ("blockchain", "block_time"),
+    "proposals": ("space", "start"),
+    "nft_fees": ("nft_contract_address", "block_time"),
+    "market_events": ("evt_kind", "evt_block_time"),
+}
+
 
 def schema(table: str) -> T.StructType:
     return T.StructType([T.StructField(name, _TYPES[kind], True) for name, kind in COLUMNS[table]])
