@@ -5,12 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainledger.session import plan_bytes
+
 # Largest side, in rows, that is broadcast to every executor (a few hundred MB at most).
 BROADCAST_ROWS = 2_000_000
+# A side whose planned size is at most this many bytes is small without counting it.
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of `df`'s optimized plan, the measure Spark itself uses for broadcasts.
+
+    For file scans it starts from the bytes on disk and filters never raise it, so a
+    filtered slice of a small table is known to be small without running anything.
+    """
+    return plan_bytes(df)
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """True when `df` has at most `max_rows` rows; the count stops after `max_rows + 1` rows."""
+    """True when `df` is provably small: by its planned size, or else by a count that stops at `max_rows + 1`."""
+    if estimated_bytes(df) <= BROADCAST_BYTES:
+        return True
     return df.limit(max_rows + 1).count() <= max_rows
 
 

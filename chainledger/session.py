@@ -54,12 +54,26 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def materialize(df):
+def plan_bytes(df) -> int:
+    """Catalyst's size estimate of `df`'s optimized plan, in bytes."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+# Below this planned size a slice is cheaper to recompute than to write and read back.
+MATERIALIZE_MIN_BYTES = 256 * 1024 * 1024
+
+
+def materialize(df, min_bytes: int = MATERIALIZE_MIN_BYTES):
     """Write `df` to the shared checkpoint folder and continue from the written copy.
 
     Used where one filtered slice of a large table feeds several branches of a report: the
     table is scanned once, and the lineage is cut so a lost executor recomputes from the
-    checkpoint, not from the raw scan.
+    checkpoint, not from the raw scan. A slice whose planned size (an upper bound for
+    filtered scans) is under `min_bytes` is returned as it is.
     """
+    size = plan_bytes(df)
+    if size < min_bytes:
+        return df
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
