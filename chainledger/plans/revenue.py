@@ -98,33 +98,40 @@ def allocation_columns(cfg: LedgerConfig, start_col: Column, total: Column, elig
 _FEEDS = ("art", "art12", "pipe_p", "pipe_s", "pass_p", "pass_s", "collab", "burn")
 
 
-def _feed(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """A weekly feed rounded to 4 places, as (week_end, feed, value)."""
-    return df.select("week_end", F.lit(name).alias("feed"), F.round(value, 4).alias("value"))
+def _rows(df: DataFrame, feed: str, value: Column, part: Column | None = None) -> DataFrame:
+    """Revenue rows of one feed as (week_end, feed, part, value); `part` is the art period, else 0."""
+    return df.select("week_end", F.lit(feed).alias("feed"),
+                     (part if part is not None else F.lit(0)).cast("int").alias("part"),
+                     value.cast("double").alias("value"))
 
 
-def weekly_feeds(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFrame, spine: DataFrame) -> DataFrame:
-    """All weekly revenue feeds and burns in one long table, each rounded per week."""
-    art = weekly_art_revenue(t, cfg, as_of, ledger, spine)
-    art_w = art.groupBy("week_end").agg(
-        F.sum("total_revenue").alias("art"),
-        F.sum(F.when(F.col("period").isin(1, 2), F.col("total_revenue")).otherwise(0.0)).alias("art12"))
-    collab = R.collab_ledger(t.nft_trades, t.traces, t.token_transfers, t.prices, cfg, as_of).groupBy(
-        "week_end").agg(F.sum("revenue").alias("v"))
+def weekly_feeds(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFrame) -> DataFrame:
+    """Every revenue feed and the burns, one value per (week, feed), each rounded to 4 places.
+
+    The feeds' rows are unioned unaggregated and reduced by one aggregation on (week, feed,
+    part) - combined map-side - so the whole report needs two shuffles of weekly rows, not
+    one per feed. Art is rounded per period before the periods are added.
+    """
     parts = [
-        _feed(art_w, "art", F.col("art")),
-        _feed(art_w, "art12", F.col("art12")),
-        _feed(R.redemption_revenue(t.redeem_calls, cfg, as_of), "pipe_p", F.col("revenue")),
-        _feed(R.royalty_revenue(t.nft_trades, cfg, as_of), "pipe_s", F.col("royalties")),
-        _feed(R.fixed_price_mints(t.transactions, cfg, as_of), "pass_p", F.col("revenue")),
-        _feed(R.fee_revenue(t.nft_fees, cfg, as_of), "pass_s", F.col("royalties")),
-        _feed(collab, "collab", F.col("v")),
-        _feed(burn_series(t.token_transfers, cfg, as_of), "burn", F.col("token_burnt")),
+        _rows(ledger, "art", F.col("revenue"), F.col("period")),
+        _rows(R.redemption_calls(t.redeem_calls, cfg, as_of), "pipe_p", F.col("p") / F.lit(1e18)),
+        _rows(R.royalty_trades(t.nft_trades, cfg, as_of), "pipe_s", F.col("royalty_fee_amount")),
+        _rows(R.pass_payments(t.transactions, cfg, as_of), "pass_p", F.col("revenue")),
+        _rows(R.pass_fee_rows(t.nft_fees, cfg, as_of), "pass_s", F.col("royalty_fee_amount")),
+        _rows(R.collab_ledger(t.nft_trades, t.traces, t.token_transfers, t.prices, cfg, as_of), "collab",
+              F.col("revenue")),
+        _rows(burn_series(t.token_transfers, cfg, as_of), "burn", F.col("token_burnt")),
     ]
-    long = parts[0]
+    rows = parts[0]
     for p in parts[1:]:
-        long = long.unionByName(p)
-    return long
+        rows = rows.unionByName(p)
+    per_part = rows.groupBy("week_end", "feed", "part").agg(F.round(F.sum("value"), 4).alias("v"))
+    art = F.col("feed") == "art"
+    aggs = [F.round(F.sum(F.when(art, F.coalesce(F.col("v"), F.lit(0.0)))), 4).alias("art"),
+            F.round(F.sum(F.when(art & F.col("part").isin(1, 2), F.coalesce(F.col("v"), F.lit(0.0)))), 4)
+            .alias("art12")]
+    aggs += [F.sum(F.when(F.col("feed") == f, F.col("v"))).alias(f) for f in _FEEDS if f not in ("art", "art12")]
+    return per_part.groupBy("week_end").agg(*aggs)
 
 
 def weekly_total_revenue(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFrame | None = None) -> DataFrame:
@@ -132,8 +139,7 @@ def weekly_total_revenue(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger:
     t = dao_trades(t, cfg)
     spine = calendar(t, cfg, as_of)
     ledger = ledger if ledger is not None else art_ledger(t, cfg, as_of)
-    long = weekly_feeds(t, cfg, as_of, ledger, spine)
-    wide = long.groupBy("week_end").pivot("feed", list(_FEEDS)).agg(F.sum("value"))
+    wide = weekly_feeds(t, cfg, as_of, ledger)
     rows = spine.select("week_end", "week_start", "week_number").join(wide, "week_end", "left").fillna(
         0.0, list(_FEEDS))
     art, pipe = F.col("art"), F.round(F.col("pipe_p") + F.col("pipe_s"), 4)
