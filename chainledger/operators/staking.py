@@ -65,7 +65,7 @@ def active_holders(ledger: DataFrame, spine: DataFrame, cfg: LedgerConfig, as_of
     weekly = flagged.groupBy(F.col("week").alias("week_end")).agg(
         F.sum("entry").alias("entries"), F.sum("exit").alias("exits"))
     w = Window.orderBy("week_end").rowsBetween(Window.unboundedPreceding, 0)
-    out = spine.select("week_end").join(weekly, "week_end", "left").fillna(0, ["entries", "exits"])
+    out = spine.select("week_end").join(F.broadcast(weekly), "week_end", "left").fillna(0, ["entries", "exits"])
     return out.select("week_end", F.col("entries").cast("bigint").alias("entries"),
                       F.col("exits").cast("bigint").alias("exits"),
                       F.sum(F.col("entries") - F.col("exits")).over(w).cast("bigint").alias("active_stakers"))

@@ -110,8 +110,9 @@ def staking_metrics(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("amount") < 0, -F.col("amount"))), zero).alias("un"))
     active = SK.active_holders(ledger, spine, cfg, as_of).select("week_end", "active_stakers")
     new = SK.first_seen_cohorts(ledger, spine, cfg)
-    rows = (spine.select("week_end").join(weekly, "week_end", "left").join(active, "week_end", "left")
-            .join(new, "week_end", "left"))
+    # Each side has at most one row per week (bounded by the calendar), so all are broadcast.
+    rows = (spine.select("week_end").join(F.broadcast(weekly), "week_end", "left")
+            .join(F.broadcast(active), "week_end", "left").join(F.broadcast(new), "week_end", "left"))
     rows = rows.select(
         "week_end", units_rounded(F.coalesce(F.col("st"), zero), 4).alias("weekly_staked"),
         units_rounded(F.coalesce(F.col("un"), zero), 4).alias("weekly_unstaked"),
