@@ -17,6 +17,7 @@ from chainledger.config import PERIOD_NAMES, LedgerConfig
 from chainledger.functions.columns import units_to_double
 from chainledger.operators import sales as S
 from chainledger.operators import side_revenue as R
+from chainledger.plans.revenue import dao_trades
 from chainledger.sources.tables import Tables
 
 # Royalty collections of the collaborations, with their dashboard names.
@@ -27,6 +28,7 @@ SHARED_SALE = ("collab_4", 3, "Collaboration 4 (shared sale)")
 
 def collab_table(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
     """mint_date, collection, link and native revenue per royalty set, sale, payment or daily USDC sum."""
+    t = dao_trades(t, cfg)
     treasury = F.lit(cfg.a("treasury_a"))
     null_link = F.lit(None).cast("string")
     contracts = [cfg.a(c) for c, _ in ROYALTY_COLLECTIONS]
@@ -73,6 +75,7 @@ def collection_counts(t: Tables, cfg: LedgerConfig) -> DataFrame:
     successful redeem calls; pass mints sum the quantities of fixed-price payments; the
     collaborations count distinct traded ids, or the items of the shared sale.
     """
+    t = dao_trades(t, cfg)
     decoded = S.decode_sale_logs(t.logs, t.transactions, cfg).select("nft_contract_address", "token_id")
     sales = t.nft_trades.select("nft_contract_address", "token_id").unionByName(decoded)
     counted = S.classify_period(sales, cfg).groupBy("period").agg(

@@ -21,7 +21,7 @@ from chainledger.operators import sales as S
 from chainledger.operators import side_revenue as R
 from chainledger.operators.transfers import burn_series
 from chainledger.operators.weeks import week_labels, week_spine
-from chainledger.plans.revenue import allocation_columns
+from chainledger.plans.revenue import allocation_columns, dao_trades
 from chainledger.sources.tables import Tables
 
 # Collaboration rules of the wide report (the stablecoin rule is not part of it).
@@ -58,6 +58,7 @@ def _measures(df: DataFrame, pairs: list[tuple[Column | str, Column]]) -> DataFr
 def wide_report(t: Tables, cfg: LedgerConfig, as_of: datetime, periods: int = 14, legacy: bool = False,
                 burn_sender: str | None = None) -> DataFrame:
     """The wide weekly report (86 columns for 14 periods, 62 for 8)."""
+    t = dao_trades(t, cfg)
     spine = week_spine(t.prices, cfg, as_of)
     sales = _period_sales(t, cfg, as_of, legacy).where(F.col("period") <= periods)
     prim = F.col("sale_type") == "primary"
