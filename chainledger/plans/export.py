@@ -10,13 +10,13 @@ from __future__ import annotations
 import re
 import uuid
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chainledger.config import LedgerConfig, addr
-from chainledger.functions.columns import hex_text, word_is_small
+from chainledger.functions.columns import hex_text
 from chainledger.operators import sales as S
 from chainledger.operators.joins import is_small
 from chainledger.sources.tables import Tables
@@ -45,17 +45,34 @@ def validate_request(contract, from_block, to_block) -> tuple[bytes, int, int]:
     return c, from_block, to_block
 
 
-@F.pandas_udf(T.StringType())
-def _word_decimal_text(words: pd.Series) -> pd.Series:
-    """Unsigned decimal text of 32-byte big-endian words (ids beyond 64 bits)."""
-    return words.map(lambda b: None if b is None else str(int.from_bytes(bytes(b), "big")))
+_LIMB = 2 ** 64
+_GROUP = 10 ** 18
+
 
+def with_word_decimal_text(df: DataFrame, word_col: str, out_col: str) -> DataFrame:
+    """Add the unsigned decimal text of a 32-byte big-endian word, computed JVM-side.
 
-def word_decimal_text(word: Column) -> Column:
-    """Decimal text of a token id: JVM `conv` when it fits 64 bits, an Arrow-batched helper otherwise."""
-    small = F.conv(F.hex(F.substring(word, 25, 8)), 16, 10)
-    return F.when(word.isNull(), F.lit(None).cast("string")).when(word_is_small(word), small).otherwise(
-        _word_decimal_text(word))
+    The word is four 64-bit limbs; five passes of long division by 10^18 (exact in
+    decimal(38,0), since remainder * 2^64 + limb < 10^38) yield 18-digit groups from the
+    least significant up. Each step is its own projection, so no expression is repeated.
+    """
+    limbs = [f"_l{i}" for i in range(4)]
+    out = df.select("*", *[F.conv(F.hex(F.substring(F.col(word_col), 8 * i + 1, 8)), 16, 10)
+                           .cast("decimal(38,0)").alias(limbs[i]) for i in range(4)])
+    base = F.lit(Decimal(_LIMB)).cast("decimal(38,0)")
+    group = F.lit(Decimal(_GROUP)).cast("decimal(38,0)")
+    groups = []
+    for k in range(5):
+        out = out.withColumn("_r", F.lit(0).cast("decimal(38,0)"))
+        for limb in limbs:
+            out = out.withColumn("_c", (F.col("_r") * base + F.col(limb)).cast("decimal(38,0)"))
+            out = out.withColumn(limb, F.floor(F.col("_c") / group).cast("decimal(38,0)"))
+            out = out.withColumn("_r", (F.col("_c") - F.col(limb) * group).cast("decimal(38,0)"))
+        out = out.withColumn(f"_g{k}", F.lpad(F.col("_r").cast("string"), 18, "0"))
+        groups.insert(0, f"_g{k}")
+    digits = F.regexp_replace(F.concat(*[F.col(g) for g in groups]), "^0+(?=.)", "")
+    out = out.withColumn(out_col, F.when(F.col(word_col).isNotNull(), digits))
+    return out.drop(*limbs, "_r", "_c", *groups)
 
 
 def sales_export(t: Tables, cfg: LedgerConfig, contract, from_block: int, to_block: int) -> DataFrame:
@@ -98,9 +115,10 @@ def sales_export(t: Tables, cfg: LedgerConfig, contract, from_block: int, to_blo
     rows = distinct.withColumn("_first", first).withColumn(
         "evt_index", F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)))
     rows = rows.withColumn("evt_index", F.col("evt_index").cast("bigint"))
+    rows = with_word_decimal_text(rows, "token_id", "_token_text")
     return rows.select(
         "block_number", "block_time", "tx_hash", "evt_index", hex_text(F.col("nft_contract_address")).alias(
-            "contract_address"), word_decimal_text(F.col("token_id")).alias("token_id"),
+            "contract_address"), F.col("_token_text").alias("token_id"),
         hex_text(F.col("buyer")).alias("buyer"), hex_text(F.col("seller")).alias("seller"),
         F.col("number_of_items").cast("bigint").alias("number_of_items"), "amount_original", "amount_usd",
         hex_text(F.col("currency_contract")).alias("currency_contract"), "currency_symbol",

@@ -71,3 +71,16 @@ def test_size_checks_use_the_plan_then_a_bounded_count(spark):
     assert not is_small(spark.range(10 ** 7), max_rows=1000)
     df = spark.range(50).withColumn("x", F.col("id") * 2)
     assert sorted(materialize(df, min_bytes=0).collect()) == sorted(df.collect())
+
+
+def test_word_decimal_text_is_exact(spark):
+    import random
+
+    from chainledger.plans.export import with_word_decimal_text
+
+    rng = random.Random(7)
+    vals = [0, 1, 41000, 2 ** 64 - 1, 2 ** 64, 2 ** 128 + 12345, 2 ** 256 - 1, 10 ** 18, 10 ** 76 + 7]
+    vals += [rng.getrandbits(256) for _ in range(100)] + [rng.getrandbits(40) for _ in range(20)]
+    df = spark.createDataFrame([(v.to_bytes(32, "big"),) for v in vals] + [(None,)], "w binary")
+    for r in with_word_decimal_text(df, "w", "t").collect():
+        assert r.t == (None if r.w is None else str(int.from_bytes(r.w, "big")))

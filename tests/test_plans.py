@@ -16,7 +16,7 @@ def build(name, spark, data_dir):
         return UNWRITTEN[name](Tables(spark, data_dir), CFG, CFG.as_of)
     return getattr(jobs, name)(spark, data_dir)
 
-REPORTS = ["weekly_art_revenue", "weekly_total_revenue", "burns_and_price", "side_revenue_by_source",
+REPORTS = ["sales_export", "weekly_wide_report", "weekly_art_revenue", "weekly_total_revenue", "burns_and_price", "side_revenue_by_source",
            "revenue_counters", "token_counters", "governance_activity", "supply_breakdown", "treasury_balance",
            "staking_metrics", "rewards_distribution", "dex_volume", "period_performance", "period_revenue_pivot"]
 
