@@ -25,7 +25,7 @@ def burns_and_price(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
     """Weekly token price, native-to-token ratio, and weekly and cumulative burns on every calendar week."""
     spine = week_spine(t.prices, cfg, as_of)
     burns = TR.burn_series(t.token_transfers, cfg, as_of).select("week_end", "token_burnt")
-    rows = spine.join(burns, "week_end", "left").fillna(0.0, ["token_burnt"])
+    rows = spine.join(F.broadcast(burns), "week_end", "left").fillna(0.0, ["token_burnt"])
     return rows.select(
         "week_end", "token_price", "eth_to_token", F.round("token_burnt", 4).alias("weekly_token_burnt"),
         F.round(_running("token_burnt"), 4).alias("cumulative_token_burnt")).orderBy("week_end")
@@ -82,7 +82,7 @@ def treasury_balance(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame
     names = ("eth",) + TREASURY_ASSETS
     wide = long.groupBy(week_end(F.col("time"), cfg.start).alias("week_end")).pivot("asset", list(names)).agg(
         F.sum("net"))
-    rows = spine.select("week_end", "eth_price").join(wide, "week_end", "left")
+    rows = spine.select("week_end", "eth_price").join(F.broadcast(wide), "week_end", "left")
     w = Window.orderBy("week_end").rowsBetween(Window.unboundedPreceding, 0)
     bal = {n: F.sum(F.coalesce(F.col(n), zero)).over(w) for n in names}
     rows = rows.select("week_end", "eth_price", *[bal[n].cast("decimal(38,0)").alias(f"{n}_u") for n in names])
@@ -140,7 +140,7 @@ def rewards_distribution(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataF
     """Weekly reward payouts, their USD value and running totals on every calendar week."""
     spine = week_spine(t.prices, cfg, as_of)
     pay = RW.reward_payouts(t.traces, t.token_transfers, cfg, as_of)
-    rows = spine.select("week_end", "eth_price", "token_price").join(pay, "week_end", "left")
+    rows = spine.select("week_end", "eth_price", "token_price").join(F.broadcast(pay), "week_end", "left")
     e = F.round(F.coalesce(F.col("eth_distributed"), F.lit(0.0)), 4)
     k = F.round(F.coalesce(F.col("token_distributed"), F.lit(0.0)), 4)
     a = F.round(F.coalesce(F.col("active_eth_swapped"), F.lit(0.0)), 4)

@@ -42,7 +42,7 @@ def dex_volume(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
     weekly = swaps.groupBy("week_end").agg(
         F.count(F.when(eth, 1)).alias("ec"), F.sum(F.when(eth, usd)).alias("ev"),
         F.count(F.when(base, 1)).alias("bc"), F.sum(F.when(base, usd)).alias("bv"))
-    rows = spine.select("week_end").join(weekly, "week_end", "left").fillna(0, ["ec", "bc"]).fillna(0.0, ["ev", "bv"])
+    rows = spine.select("week_end").join(F.broadcast(weekly), "week_end", "left").fillna(0, ["ec", "bc"]).fillna(0.0, ["ev", "bv"])
     w = Window.orderBy("week_end").rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("ev") + F.col("bv")
     return rows.select(

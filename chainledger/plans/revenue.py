@@ -3,7 +3,8 @@
 The reports share one shape: every feed is reduced to (week, measure) rows, the feeds are
 unioned into one long table and pivoted by a single aggregation, and the result is joined
 once to the week calendar. That replaces the dozens of chained left joins of a naive
-formulation with one shuffle on the week key.
+formulation with one shuffle on the week key. Weekly aggregates hold at most one row per
+calendar week, a bound fixed by the dates, so they are broadcast into the calendar join.
 """
 
 from __future__ import annotations
@@ -140,7 +141,7 @@ def weekly_total_revenue(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger:
     spine = calendar(t, cfg, as_of)
     ledger = ledger if ledger is not None else art_ledger(t, cfg, as_of)
     wide = weekly_feeds(t, cfg, as_of, ledger)
-    rows = spine.select("week_end", "week_start", "week_number").join(wide, "week_end", "left").fillna(
+    rows = spine.select("week_end", "week_start", "week_number").join(F.broadcast(wide), "week_end", "left").fillna(
         0.0, list(_FEEDS))
     art, pipe = F.col("art"), F.round(F.col("pipe_p") + F.col("pipe_s"), 4)
     pas, collab = F.round(F.col("pass_p") + F.col("pass_s"), 4), F.col("collab")
@@ -334,4 +335,4 @@ def period_revenue_pivot(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataF
             cols.append(F.round(F.coalesce(F.sum(F.when((F.col("period") == p) & (F.col("sale_type") == st),
                                                         F.col("revenue"))), F.lit(0.0)), 4).alias(name))
     agg = rows.groupBy("week_end").agg(*cols)
-    return spine.select("week_end").join(agg, "week_end", "left").fillna(0.0, names).orderBy("week_end")
+    return spine.select("week_end").join(F.broadcast(agg), "week_end", "left").fillna(0.0, names).orderBy("week_end")

@@ -100,7 +100,7 @@ def wide_report(t: Tables, cfg: LedgerConfig, as_of: datetime, periods: int = 14
                                          "pipe_quantity", "pipe_royalties", "pass_sales", "pass_primary_quantity",
                                          "pass_royalties", "pass_secondary_quantity", "token_burnt"]
     wide = long.groupBy("week_end").pivot("m", names).agg(F.sum("v"))
-    rows = week_labels(spine).join(spine.select("week_end", "token_price"), "week_end").join(wide, "week_end", "left")
+    rows = week_labels(spine).join(spine.select("week_end", "token_price"), "week_end").join(F.broadcast(wide), "week_end", "left")
     rows = rows.fillna(0.0, names)
 
     def per(p: int, kind: str) -> Column:
