@@ -12,7 +12,7 @@ import uuid
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainledger.config import LedgerConfig, addr
@@ -45,34 +45,43 @@ def validate_request(contract, from_block, to_block) -> tuple[bytes, int, int]:
     return c, from_block, to_block
 
 
-_LIMB = 2 ** 64
-_GROUP = 10 ** 18
+_LIMB = "CAST(18446744073709551616 AS DECIMAL(38,0))"  # 2^64
+_GROUP = "CAST(1000000000000000000 AS DECIMAL(38,0))"  # 10^18
 
 
-def with_word_decimal_text(df: DataFrame, word_col: str, out_col: str) -> DataFrame:
-    """Add the unsigned decimal text of a 32-byte big-endian word, computed JVM-side.
+def _division_pass(limbs: str) -> str:
+    """One pass of long division of a limb array by 10^18: a struct of quotient limbs `q` and remainder `r`."""
+    cur = f"(s.r * {_LIMB} + x)"
+    step = (f"named_struct('r', CAST({cur} - FLOOR({cur} / {_GROUP}) * {_GROUP} AS DECIMAL(38,0)), "
+            f"'q', concat(s.q, array(CAST(FLOOR({cur} / {_GROUP}) AS DECIMAL(38,0)))))")
+    zero = "named_struct('r', CAST(0 AS DECIMAL(38,0)), 'q', CAST(array() AS ARRAY<DECIMAL(38,0)>))"
+    return f"aggregate({limbs}, {zero}, (s, x) -> {step})"
+
+
+def _decimal_text_parts(word: Column) -> tuple[Column, Column]:
+    """The text expression (over a `_limbs` column) and the limbs of a 32-byte big-endian word.
+
+    The text is computed in one JVM-side expression.
 
     The word is four 64-bit limbs; five passes of long division by 10^18 (exact in
     decimal(38,0), since remainder * 2^64 + limb < 10^38) yield 18-digit groups from the
-    least significant up. Each step is its own projection, so no expression is repeated.
+    least significant up. Higher-order functions (`aggregate`) run the passes, so the plan
+    stays one projection.
     """
-    limbs = [f"_l{i}" for i in range(4)]
-    out = df.select("*", *[F.conv(F.hex(F.substring(F.col(word_col), 8 * i + 1, 8)), 16, 10)
-                           .cast("decimal(38,0)").alias(limbs[i]) for i in range(4)])
-    base = F.lit(Decimal(_LIMB)).cast("decimal(38,0)")
-    group = F.lit(Decimal(_GROUP)).cast("decimal(38,0)")
-    groups = []
-    for k in range(5):
-        out = out.withColumn("_r", F.lit(0).cast("decimal(38,0)"))
-        for limb in limbs:
-            out = out.withColumn("_c", (F.col("_r") * base + F.col(limb)).cast("decimal(38,0)"))
-            out = out.withColumn(limb, F.floor(F.col("_c") / group).cast("decimal(38,0)"))
-            out = out.withColumn("_r", (F.col("_c") - F.col(limb) * group).cast("decimal(38,0)"))
-        out = out.withColumn(f"_g{k}", F.lpad(F.col("_r").cast("string"), 18, "0"))
-        groups.insert(0, f"_g{k}")
-    digits = F.regexp_replace(F.concat(*[F.col(g) for g in groups]), "^0+(?=.)", "")
-    out = out.withColumn(out_col, F.when(F.col(word_col).isNotNull(), digits))
-    return out.drop(*limbs, "_r", "_c", *groups)
+    limbs = F.array(*[F.conv(F.hex(F.substring(word, 8 * i + 1, 8)), 16, 10).cast("decimal(38,0)")
+                      for i in range(4)])
+    passes = F.expr(
+        "aggregate(sequence(1, 5), named_struct('l', _limbs, 'd', ''), (acc, k) -> named_struct("
+        f"'l', {_division_pass('acc.l')}.q, "
+        f"'d', concat(lpad(CAST({_division_pass('acc.l')}.r AS STRING), 18, '0'), acc.d))).d")
+    digits = F.regexp_replace(passes, "^0+(?=.)", "")
+    return F.when(word.isNotNull(), digits), limbs
+
+
+def with_word_decimal_text(df: DataFrame, word_col: str, out_col: str) -> DataFrame:
+    """Add `out_col`, the unsigned decimal text of the 32-byte word in `word_col`."""
+    text, limbs = _decimal_text_parts(F.col(word_col))
+    return df.withColumn("_limbs", limbs).withColumn(out_col, text).drop("_limbs")
 
 
 def sales_export(t: Tables, cfg: LedgerConfig, contract, from_block: int, to_block: int) -> DataFrame:
