@@ -46,11 +46,15 @@ def build_reports(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFra
     }
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, cfg: LedgerConfig, as_of: datetime,
-                      out_root: str | None = None) -> DataFrame:
-    """Publish all dashboard reports as of `as_of`; returns (report, row_count) per report."""
+def dashboard_refresh(spark: SparkSession, data_dir: str | None, cfg: LedgerConfig, as_of: datetime,
+                      out_root: str | None = None, tables: Tables | None = None) -> DataFrame:
+    """Publish all dashboard reports as of `as_of`; returns (report, row_count) per report.
+
+    The inputs are the raw tables under `data_dir`, or `tables` (such as the loader's clean
+    tables from `Tables.from_clean`).
+    """
     # One narrowed copy of the DAO's trades serves every report of the refresh.
-    t = RV.dao_trades(Tables(spark, data_dir), cfg)
+    t = RV.dao_trades(tables if tables is not None else Tables(spark, data_dir), cfg)
     out_root = (out_root or f"{tables_root(spark)}/dashboard").rstrip("/")
     run = new_run_id()
     ledger = cluster_for_partitions(RV.art_ledger(t, cfg, as_of), ["week_end"])
