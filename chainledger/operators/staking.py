@@ -74,6 +74,11 @@ def active_holders(ledger: DataFrame, spine: DataFrame, cfg: LedgerConfig, as_of
 def first_seen_cohorts(ledger: DataFrame, spine: DataFrame, cfg: LedgerConfig) -> DataFrame:
     """Wallets per calendar week of their first-ever positive deposit."""
     first = ledger.where(F.col("amount") > 0).groupBy("wallet").agg(F.min("evt_block_time").alias("first"))
-    weekly = first.groupBy(week_end(F.col("first"), cfg.start).alias("week_end")).agg(
-        F.count(F.lit(1)).alias("new_stakers"))
+    return cohorts_of(first, spine, cfg)
+
+
+def cohorts_of(firsts: DataFrame, spine: DataFrame, cfg: LedgerConfig) -> DataFrame:
+    """Count wallets by the calendar week of their `first` time (NULL firsts and other weeks never count)."""
+    weekly = firsts.where(F.col("first").isNotNull()).groupBy(
+        week_end(F.col("first"), cfg.start).alias("week_end")).agg(F.count(F.lit(1)).alias("new_stakers"))
     return weekly.join(F.broadcast(spine.select("week_end")), "week_end").select("week_end", "new_stakers")

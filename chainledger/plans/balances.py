@@ -109,7 +109,11 @@ def staking_metrics(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), zero).alias("st"),
         F.coalesce(F.sum(F.when(F.col("amount") < 0, -F.col("amount"))), zero).alias("un"))
     active = SK.active_holders(ledger, spine, cfg, as_of).select("week_end", "active_stakers")
-    new = SK.first_seen_cohorts(ledger, spine, cfg)
+    # One per-wallet aggregation gives both the first deposit time and the pre-start balance.
+    wallets = ledger.groupBy("wallet").agg(
+        F.min(F.when(F.col("amount") > 0, F.col("evt_block_time"))).alias("first"),
+        F.sum(F.when(F.col("evt_block_time") < ts_lit(cfg.start), F.col("amount"))).alias("b"))
+    new = SK.cohorts_of(wallets, spine, cfg)
     # Each side has at most one row per week (bounded by the calendar), so all are broadcast.
     rows = (spine.select("week_end").join(F.broadcast(weekly), "week_end", "left")
             .join(F.broadcast(active), "week_end", "left").join(F.broadcast(new), "week_end", "left"))
@@ -121,8 +125,7 @@ def staking_metrics(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
         F.lit(0.0).alias("opening"))
     # The opening stake (the positive per-wallet balances before the start) enters the
     # running total as one extra row ahead of the first week, instead of a cross join.
-    opening = ledger.where(F.col("evt_block_time") < ts_lit(cfg.start)).groupBy("wallet").agg(
-        F.sum("amount").alias("b")).where(F.col("b") > 0).agg(F.sum("b").alias("units"))
+    opening = wallets.where(F.col("b") > 0).agg(F.sum("b").alias("units"))
     open_row = opening.select(
         F.lit(None).cast("timestamp").alias("week_end"), F.lit(0.0).alias("weekly_staked"),
         F.lit(0.0).alias("weekly_unstaked"), F.lit(None).cast("bigint").alias("active_stakers"),
