@@ -91,3 +91,14 @@ def test_reports_run_on_the_loaders_clean_tables(spark, sf001):
     from chainledger.plans.balances import burns_and_price
     clean = burns_and_price(Tables.from_clean(spark, out), CFG, CFG.as_of)
     assert_same(rows_of_spark(clean), rows_of_spark(jobs.burns_and_price(spark, sf001)))
+
+
+def test_refresh_over_clean_tables_matches_refresh_over_raw(spark, sf0001):
+    clean_root = tempfile.mkdtemp(prefix="clean-all-")
+    load_raw_tables(spark, sf0001, clean_root)
+    raw = {r.report: r.row_count for r in
+           dashboard_refresh(spark, sf0001, CFG, CFG.as_of, tempfile.mkdtemp(prefix="dash-raw-")).collect()}
+    clean = {r.report: r.row_count for r in
+             dashboard_refresh(spark, None, CFG, CFG.as_of, tempfile.mkdtemp(prefix="dash-clean-"),
+                               tables=Tables.from_clean(spark, clean_root)).collect()}
+    assert raw == clean
