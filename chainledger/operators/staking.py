@@ -46,10 +46,11 @@ def wallet_week_balances(ledger: DataFrame, spine: DataFrame, cfg: LedgerConfig,
     start = cfg.start
     rows = ledger.where(F.col("evt_block_time") < ts_lit(as_of))
     bucket = F.when(F.col("evt_block_time") < ts_lit(start), ts_lit(start)).otherwise(F.col("week_end"))
-    per = rows.groupBy("wallet", bucket.alias("bucket")).agg(F.sum("amount").alias("net"))
     cal = _calendar_with_opening(spine, start)
-    weekly = per.join(F.broadcast(cal), "bucket").groupBy("wallet", "week").agg(
-        F.sum("net").cast("decimal(38,0)").alias("net"))
+    # The calendar map is broadcast (one row per week), so one aggregation on (wallet, week)
+    # follows the join; it is combined map-side before the shuffle.
+    weekly = rows.withColumn("bucket", bucket).join(F.broadcast(cal), "bucket").groupBy("wallet", "week").agg(
+        F.sum("amount").cast("decimal(38,0)").alias("net"))
     w = Window.partitionBy("wallet").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
     return weekly.withColumn("balance", F.sum("net").over(w).cast("decimal(38,0)"))
 
