@@ -93,7 +93,14 @@ LEDGER_COLUMNS = [part.split()[0] for part in LEDGER_SCHEMA.split(", ")]
 
 def stream_art_sales_ledger(spark: SparkSession, data_dir: str, root: str, cfg: LedgerConfig,
                             as_of: datetime) -> DataFrame:
-    """Keep the art sales ledger current as trades, logs and transactions arrive.
+    """Keep the art sales ledger current as trades, logs and transactions arrive."""
+    _run_ledger_streams(spark, data_dir, root, cfg, as_of)
+    return read_stream_ledger(spark, root)
+
+
+def _run_ledger_streams(spark: SparkSession, data_dir: str, root: str, cfg: LedgerConfig, as_of: datetime,
+                        deltas: BatchLog | None = None) -> None:
+    """Run the three source streams of the art sales ledger to the end of what has arrived.
 
     Each arriving batch is appended to a raw copy of its table. Every ledger row depends
     only on rows of its own transaction, so the batch's transaction hashes are then
@@ -102,6 +109,9 @@ def stream_art_sales_ledger(spark: SparkSession, data_dir: str, root: str, cfg:
     curated row disappears once a batch-offer log of its transaction arrives, and a
     decoded sale appears once both its log and its transaction are in. The three source
     streams run one after another, so segments are ordered.
+
+    With `deltas`, each batch also commits the change it makes to the weekly art revenue:
+    the weekly totals of its new segment minus those of the rows the segment replaces.
     """
     sources = {"nft_trades": "tx_hash", "logs": "tx_hash", "transactions": "hash"}
     raw = {name: BatchLog(root, f"raw_{name}") for name in sources}
@@ -111,7 +121,7 @@ def stream_art_sales_ledger(spark: SparkSession, data_dir: str, root: str, cfg:
     def raw_tables():
         return {name: raw[name].read(spark, schemas.schema(name)) for name in sources}
 
-    def make_sink(name: str, key_col: str):
+    def make_sink(name: str, key_col: str, source_no: int):
         def sink(df: DataFrame, batch_id: int) -> None:
             # Only rows that can reach the ledger are kept: art trades and batch-offer logs.
             if name == "nft_trades":
@@ -133,16 +143,22 @@ def stream_art_sales_ledger(spark: SparkSession, data_dir: str, root: str, cfg:
             txs = tabs["transactions"].join(hashes.withColumnRenamed("tx_hash", "hash"), "hash", "left_semi")
             seq = sequence_key()
             seg = S.art_sales_ledger(trades, logs, txs, cfg, as_of).withColumn("_seq", F.lit(seq))
+            if deltas is not None:
+                # Computed before the segment is written, so "before" is the ledger without it.
+                # Keyed by source and batch id: a replayed batch finds its change committed and
+                # adds nothing, while its re-derived segment equals the one it replaces.
+                before = _current_rows_of(spark, root, hashes)
+                change = _weekly_change(_weekly_parts(seg, 1).unionByName(_weekly_parts(before, -1)))
+                deltas.write(change, f"{source_no}-{batch_key(batch_id)}")
             segments.write(seg, f"{seq}")
             touched.write(hashes.withColumn("_seq", F.lit(seq)), f"{seq}")
         return sink
 
-    for name, key_col in sources.items():
+    for source_no, (name, key_col) in enumerate(sources.items()):
         stream = table_stream(spark, data_dir, name, schemas.schema(name))
-        (stream.writeStream.foreachBatch(make_sink(name, key_col))
+        (stream.writeStream.foreachBatch(make_sink(name, key_col, source_no))
          .option("checkpointLocation", f"{root}/{name}/_checkpoint").trigger(availableNow=True).start()
          .awaitTermination())
-    return read_stream_ledger(spark, root)
 
 
 def read_stream_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -151,3 +167,63 @@ def read_stream_ledger(spark: SparkSession, root: str) -> DataFrame:
     touched = BatchLog(root, "ledger_touched").read(spark, "tx_hash binary, _seq string")
     newest = touched.groupBy("tx_hash").agg(F.max("_seq").alias("_seq"))
     return segments.join(newest, ["tx_hash", "_seq"]).select(*LEDGER_COLUMNS)
+
+
+def _current_rows_of(spark: SparkSession, root: str, hashes: DataFrame) -> DataFrame:
+    """The current ledger rows of the given transactions (a broadcast semi join before any shuffle)."""
+    segments = BatchLog(root, "ledger_segments").read(spark, LEDGER_SCHEMA + ", _seq string")
+    touched = BatchLog(root, "ledger_touched").read(spark, "tx_hash binary, _seq string")
+    newest = touched.join(hashes, "tx_hash", "left_semi").groupBy("tx_hash").agg(F.max("_seq").alias("_seq"))
+    return segments.join(hashes, "tx_hash", "left_semi").join(newest, ["tx_hash", "_seq"]).select(*LEDGER_COLUMNS)
+
+
+WEEKLY_KEYS = ["week_end", "period"]
+# Summed columns of the weekly change log and their types; pr and sr are primary and secondary revenue.
+WEEKLY_SUMS = {"ledger_rows": "bigint", "primary_sales": "bigint", "secondary_sales": "bigint", "pr": "double",
+               "sr": "double", "primary_quantity": "bigint", "secondary_quantity": "bigint"}
+DELTA_SCHEMA = "week_end timestamp, period int, " + ", ".join(f"{c} {t}" for c, t in WEEKLY_SUMS.items())
+
+
+def _weekly_parts(ledger: DataFrame, sign: int) -> DataFrame:
+    """Weekly totals of ledger rows, multiplied by `sign` (+1 for added rows, -1 for replaced rows)."""
+    prim = F.col("sale_type") == "primary"
+    sec = F.col("sale_type") == "secondary"
+    k = F.lit(sign)
+    return ledger.groupBy("week_end", F.col("period").cast("int").alias("period")).agg(
+        (F.count(F.lit(1)) * k).alias("ledger_rows"),
+        (F.count(F.when(prim, 1)) * k).alias("primary_sales"),
+        (F.count(F.when(sec, 1)) * k).alias("secondary_sales"),
+        (F.coalesce(F.sum(F.when(prim, F.col("revenue"))), F.lit(0.0)) * k).alias("pr"),
+        (F.coalesce(F.sum(F.when(sec, F.col("revenue"))), F.lit(0.0)) * k).alias("sr"),
+        (F.coalesce(F.sum(F.when(prim, F.col("quantity"))), F.lit(0)) * k).alias("primary_quantity"),
+        (F.coalesce(F.sum(F.when(sec, F.col("quantity"))), F.lit(0)) * k).alias("secondary_quantity"))
+
+
+def _weekly_change(parts: DataFrame) -> DataFrame:
+    summed = parts.groupBy(*WEEKLY_KEYS).agg(*[F.sum(c).alias(c) for c in WEEKLY_SUMS])
+    return summed.select(*WEEKLY_KEYS, *[F.col(c).cast(t).alias(c) for c, t in WEEKLY_SUMS.items()])
+
+
+def stream_weekly_art_revenue(spark: SparkSession, data_dir: str, root: str, cfg: LedgerConfig,
+                              as_of: datetime, spine: DataFrame) -> DataFrame:
+    """Weekly art revenue per (calendar week, period), kept current as sales arrive.
+
+    The art ledger stream commits, per batch, the change it makes to each week's totals, so
+    a refresh sums a few small rows per batch instead of rescanning the ledger's history.
+    The result equals the batch weekly art revenue without its list of hashes. `spine` is
+    the weekly calendar (one row per week, broadcast).
+    """
+    deltas = BatchLog(root, "weekly_deltas")
+    _run_ledger_streams(spark, data_dir, root, cfg, as_of, deltas)
+    totals = deltas.read(spark, DELTA_SCHEMA).groupBy(*WEEKLY_KEYS).agg(*[F.sum(c).alias(c) for c in WEEKLY_SUMS])
+    # A week whose every sale was replaced by nothing has no rows left and no report row.
+    totals = totals.where(F.col("ledger_rows") > 0).join(F.broadcast(spine.select("week_end")), "week_end")
+    return totals.select(
+        "week_end", "period",
+        F.col("primary_sales").cast("bigint").alias("primary_sales"),
+        F.col("secondary_sales").cast("bigint").alias("secondary_sales"),
+        F.round("pr", 4).alias("primary_revenue"), F.round("sr", 4).alias("secondary_revenue"),
+        F.col("primary_quantity").cast("bigint").alias("primary_quantity"),
+        F.col("secondary_quantity").cast("bigint").alias("secondary_quantity"),
+        F.round(F.col("pr") + F.col("sr"), 4).alias("total_revenue"),
+    ).orderBy("week_end", "period")

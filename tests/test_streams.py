@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from chainledger import jobs
 from chainledger.config import DEFAULT as CFG
+from chainledger.plans import revenue as RV
 from chainledger.operators.staking import stake_ledger
 from chainledger.sources.tables import Tables
 from chainledger.streaming import streams as ST
@@ -68,3 +69,37 @@ def test_burns_stream_picks_up_late_files_after_a_restart(spark, sf001):
     final = rows_of_spark(ST.stream_weekly_burns(spark, src, root, CFG, CFG.as_of))
     assert_same(final, rows_of_spark(jobs.burn_series(spark, sf001)))
     assert sum(r[2] for r in partial) < sum(r[2] for r in final)
+
+
+def _weekly_art_revenue_without_hashes(spark, data_dir):
+    return rows_of_spark(jobs.weekly_art_revenue(spark, data_dir).drop("tx_hashes"))
+
+
+def test_weekly_art_revenue_stream_equals_batch_and_survives_a_rerun(spark, sf001):
+    root = tempfile.mkdtemp(prefix="art-weekly-")
+    spine = RV.calendar(Tables(spark, sf001), CFG, CFG.as_of)
+    first = rows_of_spark(ST.stream_weekly_art_revenue(spark, sf001, root, CFG, CFG.as_of, spine))
+    again = rows_of_spark(ST.stream_weekly_art_revenue(spark, sf001, root, CFG, CFG.as_of, spine))
+    want = _weekly_art_revenue_without_hashes(spark, sf001)
+    assert want
+    assert_same(first, want)
+    assert_same(again, want)
+
+
+def test_weekly_art_revenue_stream_with_late_logs_equals_batch(spark, sf001):
+    """Trades and transactions land first, the batch-offer logs later: curated rows are replaced
+    by decoded ones once their logs arrive, and the weekly totals follow."""
+    import os
+
+    src = tempfile.mkdtemp(prefix="art-arrive-")
+    tabs = Tables(spark, sf001)
+    for name in ("nft_trades", "transactions"):
+        getattr(tabs, name).write.parquet(os.path.join(src, f"{name}.parquet"))
+    logs = tabs.logs.withColumn("_part", F.pmod(F.col("block_number"), F.lit(2)))
+    for part in (0, 1):
+        logs.where(F.col("_part") == part).drop("_part").write.mode("append").parquet(
+            os.path.join(src, "logs.parquet"))
+    root = tempfile.mkdtemp(prefix="art-weekly2-")
+    spine = RV.calendar(tabs, CFG, CFG.as_of)
+    got = rows_of_spark(ST.stream_weekly_art_revenue(spark, src, root, CFG, CFG.as_of, spine))
+    assert_same(got, _weekly_art_revenue_without_hashes(spark, sf001))
