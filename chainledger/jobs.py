@@ -363,6 +363,12 @@ def stream_art_sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.stream_art_sales_ledger(spark, data_dir, root, CFG, AS_OF)
 
 
+def stream_weekly_side_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = stream_root(spark, "stream_weekly_side_revenue", data_dir)
+    spine = RV.calendar(_t(spark, data_dir), CFG, AS_OF)
+    return ST.stream_weekly_side_revenue(spark, data_dir, root, CFG, AS_OF, spine)
+
+
 def stream_weekly_art_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     root = stream_root(spark, "stream_weekly_art_revenue", data_dir)
     spine = RV.calendar(_t(spark, data_dir), CFG, AS_OF)

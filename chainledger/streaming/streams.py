@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from chainledger.config import LedgerConfig
 from chainledger.functions.columns import in_range, units_to_double, week_end
 from chainledger.operators import sales as S
+from chainledger.operators import side_revenue as R
 from chainledger.operators.joins import broadcast_if_small
 from chainledger.operators.staking import stake_ledger
 from chainledger.operators.transfers import token_rows
 from chainledger.plans.market import token_swaps
+from chainledger.plans.revenue import SIDE_SOURCES
 from chainledger.session import materialize
 from chainledger.sources import schemas
 from chainledger.streaming.changelog import BatchLog, batch_key, latest_per_key, sequence_key, table_stream
@@ -227,3 +229,53 @@ def stream_weekly_art_revenue(spark: SparkSession, data_dir: str, root: str, cfg
         F.col("secondary_quantity").cast("bigint").alias("secondary_quantity"),
         F.round(F.col("pr") + F.col("sr"), 4).alias("total_revenue"),
     ).orderBy("week_end", "period")
+
+
+SIDE_SCHEMA = "week_end timestamp, source string, amount double, exact decimal(38,2), items bigint, _batch bigint"
+
+
+def stream_weekly_side_revenue(spark: SparkSession, data_dir: str, root: str, cfg: LedgerConfig,
+                               as_of: datetime, spine: DataFrame) -> DataFrame:
+    """Weekly pipes and access-pass revenue per source, kept current as calls, trades, payments and fees arrive.
+
+    The four feeds are one union of file streams reduced by one stateful aggregation per
+    (week, source), so each refresh reads only newly landed files. Sums are kept as the batch
+    feeds keep them (minimumPrice in base units scaled once at the end, pass revenue as an
+    exact decimal), so the result equals the batch report's rows for these sources: positive
+    revenue only, calendar weeks only. Collaboration revenue needs price and trace joins and
+    is not part of this stream.
+    """
+    def src(name: str) -> DataFrame:
+        return table_stream(spark, data_dir, name, schemas.schema(name))
+
+    no_amount = F.lit(None).cast("double")
+    no_exact = F.lit(None).cast("decimal(38,2)")
+    pipes, pipe_fees, passes, pass_fees = SIDE_SOURCES
+    feeds = [
+        R.redemption_calls(src("redeem_calls"), cfg, as_of).select(
+            "week_end", F.lit(pipes).alias("source"), F.col("p").alias("amount"), no_exact.alias("exact"),
+            F.when(F.col("call_tx_hash").isNotNull(), 1).otherwise(0).cast("bigint").alias("items")),
+        R.royalty_trades(src("nft_trades"), cfg, as_of).select(
+            "week_end", F.lit(pipe_fees).alias("source"), F.col("royalty_fee_amount").alias("amount"),
+            no_exact.alias("exact"), F.col("number_of_items").alias("items")),
+        R.pass_payments(src("transactions"), cfg, as_of).select(
+            "week_end", F.lit(passes).alias("source"), no_amount.alias("amount"),
+            F.col("revenue").cast("decimal(38,2)").alias("exact"), F.col("quantity").alias("items")),
+        R.pass_fee_rows(src("nft_fees"), cfg, as_of).select(
+            "week_end", F.lit(pass_fees).alias("source"), F.col("royalty_fee_amount").alias("amount"),
+            no_exact.alias("exact"), F.col("number_of_items").alias("items")),
+    ]
+    rows = feeds[0]
+    for f in feeds[1:]:
+        rows = rows.unionByName(f)
+    agg = rows.groupBy("week_end", "source").agg(
+        F.sum("amount").alias("amount"), F.sum("exact").alias("exact"), F.sum("items").alias("items"))
+    log = _run_update_stream(agg, root, "side")
+    cur = latest_per_key(log.read(spark, SIDE_SCHEMA), ["week_end", "source"])
+    revenue = (F.when(F.col("source") == pipes, F.col("amount") / F.lit(1e18))
+               .when(F.col("source") == passes, F.col("exact").cast("double"))
+               .otherwise(F.col("amount")))
+    cur = cur.select("week_end", "source", revenue.alias("revenue"), F.col("items").cast("bigint").alias("quantity"))
+    cur = cur.where(F.col("revenue") > 0).join(F.broadcast(spine.select("week_end")), "week_end")
+    return (cur.select("week_end", "source", F.round("revenue", 4).alias("revenue"), "quantity")
+            .orderBy("week_end", "source"))

@@ -103,3 +103,27 @@ def test_weekly_art_revenue_stream_with_late_logs_equals_batch(spark, sf001):
     spine = RV.calendar(tabs, CFG, CFG.as_of)
     got = rows_of_spark(ST.stream_weekly_art_revenue(spark, src, root, CFG, CFG.as_of, spine))
     assert_same(got, _weekly_art_revenue_without_hashes(spark, sf001))
+
+
+def test_weekly_side_revenue_stream_equals_batch_and_survives_a_rerun(spark, sf001):
+    root = tempfile.mkdtemp(prefix="side-weekly-")
+    spine = RV.calendar(Tables(spark, sf001), CFG, CFG.as_of)
+    first = rows_of_spark(ST.stream_weekly_side_revenue(spark, sf001, root, CFG, CFG.as_of, spine))
+    again = rows_of_spark(ST.stream_weekly_side_revenue(spark, sf001, root, CFG, CFG.as_of, spine))
+    want = rows_of_spark(jobs.side_revenue_by_source(spark, sf001).where(F.col("source") != "Collaborations"))
+    assert {r[1] for r in want} == set(RV.SIDE_SOURCES)
+    assert_same(first, want)
+    assert_same(again, want)
+
+
+def test_weekly_side_revenue_stream_on_odd_rows(spark):
+    """Null permits, null item counts and repeated rows reduce as in the batch report."""
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    root = tempfile.mkdtemp(prefix="side-odd-")
+    spine = RV.calendar(Tables(spark, odd), CFG, CFG.as_of)
+    got = rows_of_spark(ST.stream_weekly_side_revenue(spark, odd, root, CFG, CFG.as_of, spine))
+    want = rows_of_spark(jobs.side_revenue_by_source(spark, odd).where(F.col("source") != "Collaborations"))
+    assert want
+    assert_same(got, want)
