@@ -1,16 +1,17 @@
 """Independent SQL statements of what the jobs return, for checking the Spark plans.
 
-Each `<job>.sql` file sits beside the code of its job (in `chainledger/operators/` or
-`chainledger/plans/`). It is a plain DuckDB query over the raw tables, registered as views
-under their table names, written in the most direct form (range joins, grids, repeated
-scans) so that it checks the optimised Spark plans rather than repeating them.
+Each `<job>.sql` file sits beside the code of its job (in `chainledger/operators/`,
+`chainledger/plans/` or `chainledger/streaming/`). It is a plain DuckDB query over the raw
+tables, registered as views under their table names, written in the most direct form (range
+joins, grids, repeated scans) so that it checks the optimised Spark plans rather than
+repeating them.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ("chainledger.operators", "chainledger.plans")
+PACKAGES = ("chainledger.operators", "chainledger.plans", "chainledger.streaming")
 
 
 def _files() -> dict[str, object]:
