@@ -21,7 +21,8 @@ def test_job_matches_statement(spark, sf001, con, name):
 
 
 @pytest.mark.parametrize("name", ["weekly_total_revenue", "staking_metrics", "supply_breakdown", "art_sales_ledger",
-                                  "governance_activity", "redemption_revenue", "treasury_balance"])
+                                  "governance_activity", "redemption_revenue", "treasury_balance",
+                                  "stream_weekly_art_revenue", "stream_weekly_side_revenue"])
 def test_job_matches_statement_on_odd_rows(spark, name):
     """The small copy with NULLs, repeated rows and repeated keys."""
     import os
