@@ -10,6 +10,7 @@ from chainledger.plans import revenue as RV
 from chainledger.operators.staking import stake_ledger
 from chainledger.sources.tables import Tables
 from chainledger.streaming import streams as ST
+from chainledger.streaming.changelog import BatchLog
 from compare import assert_same, rows_of_spark
 
 
@@ -127,3 +128,33 @@ def test_weekly_side_revenue_stream_on_odd_rows(spark):
     want = rows_of_spark(jobs.side_revenue_by_source(spark, odd).where(F.col("source") != "Collaborations"))
     assert want
     assert_same(got, want)
+
+
+def test_weekly_side_revenue_stream_over_files_landing_in_two_runs(spark, sf001):
+    """Each table lands as several files over two runs; totals carry across batches and runs."""
+    import os
+
+    src = tempfile.mkdtemp(prefix="side-arrive-")
+    tabs = Tables(spark, sf001)
+    block = {"redeem_calls": "call_block_number", "nft_trades": "block_number", "transactions": "block_number",
+             "nft_fees": "block_time"}
+
+    def land(part):
+        for name, col in block.items():
+            key = F.col(col).cast("long") if col != "block_time" else F.unix_seconds(F.col(col))
+            in_part = F.pmod(key, F.lit(3)) == part
+            if part == 2:
+                in_part = in_part | key.isNull()
+            rows = getattr(tabs, name).where(in_part)
+            rows.coalesce(1).write.mode("append").parquet(os.path.join(src, f"{name}.parquet"))
+
+    root = tempfile.mkdtemp(prefix="side-weekly3-")
+    spine = RV.calendar(tabs, CFG, CFG.as_of)
+    land(0)
+    land(1)
+    ST.stream_weekly_side_revenue(spark, src, root, CFG, CFG.as_of, spine).count()
+    land(2)
+    got = rows_of_spark(ST.stream_weekly_side_revenue(spark, src, root, CFG, CFG.as_of, spine))
+    want = rows_of_spark(jobs.side_revenue_by_source(spark, sf001).where(F.col("source") != "Collaborations"))
+    assert len(BatchLog(root, "side").committed(spark)) >= 3
+    assert_same(got, want)
