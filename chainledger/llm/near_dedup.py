@@ -8,8 +8,9 @@ pairs that can reach the threshold are verified on the full sets.
 
 With 32 bands of 5 registers, a pair at the threshold of 0.8 shares no band once in 300,000
 times. Equal sets are joined first and compared as one. In a band that many documents share,
-each is compared with one member at a time until no new link turns up; what is then still
-apart is compared with all the others there, so no link is given up for speed.
+each is first compared with one member only. Those still apart from the largest part that this
+makes are then counted against all of that part and each other, by an index of the shingles in
+blocks of bounded size. So no link is given up for speed, and no list of all pairs is made.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ REGISTERS = BANDS * ROWS
 MANTISSA = 10
 #: Six times the estimate's standard error at a similarity of 0.8.
 SLACK = 0.2
+#: Shingles in a block of documents that are compared with others in one place.
+BLOCK_ITEMS = 1_000_000
+#: Documents go to all blocks of a group once this takes no more copies of each, on average.
+MOST_COPIES = 4
 MEMO_WORDS = 400_000
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 # For each register the order in which it looks for a filled one to copy when its bucket is empty.
@@ -114,36 +119,83 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(bands(signed).view(np.int64).ravel()), pa.array(np.repeat(batch.column("doc").to_numpy(), BANDS))], ["band", "doc"])
 
 
-class _Links:
-    """Verifies candidate pairs; keeps the links found."""
+def _verified(pairs: DataFrame, signed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Those of the candidate pairs (a, b) that are similar enough: by their registers first, then by their full sets."""
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("registers_a", "registers_b"))
+                n, m = (batch.column(c).to_numpy().astype(float) for c in ("n_shingles_a", "n_shingles_b"))
+                good = (estimate(a, b, n, m) >= threshold - SLACK) & (np.minimum(n, m) >= threshold * np.maximum(n, m) - 1e-6)
+                yield batch.select(["a", "b"]).filter(pa.array(good))
 
-    def __init__(self, signed: DataFrame, sets: DataFrame, threshold: float):
-        self.signed, self.sets, self.threshold, self.found = signed, sets, threshold, None
+    def ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
+        for side in "ab":
+            pairs = pairs.join(table.select(F.col("doc").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in table.columns if c != "doc")), side)
+        return pairs
 
-    def add(self, pairs: DataFrame) -> int:
-        """Keep those of the pairs (a, b) that are similar enough; their number."""
-        threshold = self.threshold
+    close = ends(ends(pairs, signed).mapInArrow(likely, "a long, b long"), sets)
+    both = F.size(F.array_intersect("items_a", "items_b"))
+    return kept(close.where(both * 100 >= (F.size("items_a") + F.size("items_b") - both) * round(threshold * 100)).select("a", "b"))
 
-        def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("registers_a", "registers_b"))
-                    n, m = (batch.column(c).to_numpy().astype(float) for c in ("n_a", "n_b"))
-                    good = (estimate(a, b, n, m) >= threshold - SLACK) & (np.minimum(n, m) >= threshold * np.maximum(n, m) - 1e-6)
-                    yield batch.select(["a", "b"]).filter(pa.array(good))
 
-        def end(side: str, table: DataFrame, columns: dict[str, str]) -> DataFrame:
-            return table.select(F.col("doc").alias(side), *(F.col(c).alias(name) for c, name in columns.items()))
+def _parts(links: DataFrame) -> DataFrame:
+    return links.select(F.col("a").alias("doc"), F.col("b").alias("part"))
 
-        for side in "ab":
-            pairs = pairs.join(end(side, self.signed, {"registers": f"registers_{side}", "n_shingles": f"n_{side}"}), side)
-        pairs = pairs.mapInArrow(likely, "a long, b long")
-        for side in "ab":
-            pairs = pairs.join(end(side, self.sets, {"items": f"items_{side}"}), side)
-        both = F.size(F.array_intersect("items_a", "items_b"))
-        new = kept(pairs.where(both * 100 >= (F.size("items_a") + F.size("items_b") - both) * round(threshold * 100)).select("a", "b"))
-        self.found = new if self.found is None else self.found.union(new)
-        return new.count()
+
+def _blocks(outside: DataFrame, one: DataFrame, links: DataFrame) -> DataFrame:
+    """Who is compared with whom: each part that is the main one of a band, with the documents outside it that share a band with it.
+
+    These are dealt into `chunks` blocks of about BLOCK_ITEMS items; `own` is a document's block.
+    Those from outside `asks` in all blocks of their part.
+    """
+    outer = outside.select("doc", "main").distinct().withColumn("asks", F.lit(True))
+    mains = outer.select("main").distinct()
+    inner = _parts(links).join(mains, F.col("part") == F.col("main"), "left_semi").select("doc", F.col("part").alias("main"))
+    # The smallest document of a part has no link of its own.
+    inner = inner.union(mains.select("main", "main")).withColumn("asks", F.lit(False))
+    group = outer.union(inner).join(one.groupBy("doc").agg(F.max("n_shingles").alias("n_shingles")), "doc")
+    chunks = group.groupBy("main").agg(F.ceil(F.sum("n_shingles") / BLOCK_ITEMS).cast("int").alias("chunks"))
+    return group.join(chunks, "main").select("doc", "main", "asks", "chunks", F.pmod(F.xxhash64("doc"), F.col("chunks")).cast("int").alias("own"))
+
+
+def _compared(rows: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
+    """Links within blocks. A block's members come first and are indexed by item; each row that `asks` is counted against the index."""
+    block, docs, items, index = None, [], [], None
+
+    def links(doc: int, own: np.ndarray) -> pa.RecordBatch:
+        sorted_items, owners, sizes, ids = index
+        low, high = np.searchsorted(sorted_items, own, "left"), np.searchsorted(sorted_items, own, "right")
+        n = high - low
+        both = np.bincount(owners[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(ids))
+        near = ids[(both * 100 >= (sizes + len(own) - both) * threshold) & (ids != doc)]
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(near), doc)), pa.array(near)], ["a", "b"])
+
+    def close_members() -> Iterator[pa.RecordBatch]:
+        nonlocal index
+        sizes = np.array([len(x) for _, x in items], np.int64)
+        together, owners = np.concatenate([np.empty(0, np.int64), *(x for _, x in items)]), np.repeat(np.arange(len(items)), sizes)
+        order = np.argsort(together, kind="stable")
+        index = together[order], owners[order], sizes, np.array(docs, np.int64)
+        for doc, (asks, own) in zip(docs, items):
+            if asks:
+                yield links(doc, own)
+
+    for batch in rows:
+        for part, chunk, member, asks, doc, own in zip(*(batch.column(c).to_pylist() for c in ("main", "chunk", "member", "asks", "doc")), batch.column("items")):
+            if block != (part, chunk):
+                if index is None and block is not None:
+                    yield from close_members()
+                block, docs, items, index = (part, chunk), [], [], None
+            if member:
+                docs.append(doc)
+                items.append((asks, own.values.to_numpy()))
+                continue
+            if index is None:
+                yield from close_members()
+            yield links(doc, own.values.to_numpy())
+    if index is None and block is not None:
+        yield from close_members()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -157,14 +209,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     """
     bounded_batches(docs.sparkSession)
     signed = written(signatures(docs, words), "registers")
-    full = signed.where("n_shingles > 0")
     # One document stands for all with the same set.
-    classes = full.groupBy("high", "low").agg(F.min(F.struct("doc", "n_shingles", "registers")).alias("one"))
+    classes = signed.where("n_shingles > 0").groupBy("high", "low").agg(F.min(F.struct("doc", "n_shingles", "registers")).alias("one"))
     one = written(classes.select("high", "low", "one.*"), "distinct-sets")
     rows = one.select("doc", "registers").mapInArrow(_band_rows, "band long, doc long")
     shared = rows.groupBy("band").agg(F.min("doc").alias("centre"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = written(rows.join(shared, "band"), "shared-bands")
-
     candidates = members.select("doc").distinct()
 
     def item_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,28 +225,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
 
     texts = docs.select(doc_key().alias("doc"), "text").join(candidates.hint("shuffle_hash"), "doc", "left_semi")
     sets = written(texts.mapInArrow(item_sets, "doc long, items array<long>"), "item-sets")
-    links = _Links(one.select("doc", "n_shingles", "registers").join(candidates, "doc", "left_semi"), sets, threshold)
+    signs = one.select("doc", "n_shingles", "registers").join(candidates, "doc", "left_semi")
 
-    new = links.add(members.where("doc != centre").select(F.col("doc").alias("a"), F.col("centre").alias("b")).distinct())
-    turn = 0
+    pairs, links, turn = members.where("doc != centre").select(F.col("doc").alias("a"), F.col("centre").alias("b")), None, 0
     while True:
-        parts = connected_components(links.found)
-        labelled = members.select("band", "doc").join(parts.withColumnRenamed("node", "doc"), "doc", "left").withColumn("part", F.coalesce("component", "doc")).drop("component")
-        sizes = labelled.groupBy("band", "part").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc", F.lit(turn)), "doc"))["doc"].alias("centre"))
-        main = sizes.groupBy("band").agg(F.max(F.struct("n", "part", "centre")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-        apart = kept(labelled.join(main.select("band", "main.part", "main.centre").withColumnRenamed("part", "main"), "band"))
-        outside = apart.where("part != main")
-        if new:
-            new, turn = links.add(outside.select(F.col("doc").alias("a"), F.col("centre").alias("b")).distinct()), turn + 1
-            continue
-        # No document finds a link by one more comparison: compare those outside the main part with all others.
-        other = apart.select("band", F.col("doc").alias("b"), F.col("part").alias("part_b"))
-        rest = outside.select("band", F.col("doc").alias("a"), "part", "main").join(other, "band").where("part != part_b and (part_b = main or a < b)")
-        if links.add(rest.select("a", "b").distinct()):
-            parts = connected_components(links.found)
-        break
-
-    component = one.select("high", "low", "doc").join(parts.withColumnRenamed("node", "doc"), "doc", "left").select("high", "low", F.coalesce("component", "doc").alias("component"))
+        new = _verified(pairs.distinct(), signs, sets, threshold)
+        found = not new.isEmpty()
+        if links is None or found:
+            links = connected_components(new if links is None else links.union(new))
+        # In each band, the largest part and one of its members, another one each time.
+        labelled = members.select("band", "doc").join(_parts(links), "doc", "left").select("band", "doc", F.coalesce("part", "doc").alias("part"))
+        sizes = labelled.groupBy("band", "part").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("doc", "band", F.lit(turn)), "doc"))["doc"].alias("centre"))
+        main = sizes.groupBy("band").agg(F.max(F.struct("n", "part", "centre")).alias("main"), F.sum("n").alias("rows")).where("rows > main.n")
+        outside = kept(labelled.join(main.select("band", F.col("main.part").alias("main"), "main.centre"), "band").where("part != main").select("doc", "main", "centre").distinct())
+        blocks = kept(_blocks(outside, one, links))
+        rows_compared, members_compared = blocks.agg(F.sum(F.when(F.col("asks"), F.col("chunks")).otherwise(1)), F.count("*")).first()
+        if not found or (rows_compared or 0) <= MOST_COPIES * members_compared:
+            break
+        pairs, turn = outside.select(F.col("doc").alias("a"), F.col("centre").alias("b")), turn + 1
+    if members_compared:
+        chunk = F.explode(F.when(F.col("asks"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array("own"))).alias("chunk")
+        spread = blocks.select("doc", "main", "asks", "own", chunk).withColumn("member", F.col("own") == F.col("chunk")).join(sets, "doc")
+        spread = spread.repartition("main", "chunk").sortWithinPartitions("main", "chunk", F.desc("member"), "doc")
+        percent = round(threshold * 100)
+        links = connected_components(links.union(spread.mapInArrow(lambda b: _compared(b, percent), "a long, b long")))
+
+    component = one.select("high", "low", "doc").join(_parts(links), "doc", "left").select("high", "low", F.coalesce("part", "doc").alias("component"))
     out = signed.select("doc", "n_shingles", "high", "low").join(component, ["high", "low"], "left")
     component_id = F.when(F.col("n_shingles") == 0, F.col("doc")).otherwise(F.col("component"))
     return out.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_shingles", F.nullif(component_id, F.lit(NO_ID)).alias("component_id"))
