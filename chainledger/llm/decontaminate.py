@@ -148,8 +148,14 @@ class BenchmarkIndex:
                     continue
                 back, length = align(code[::-1], codes[start:start + end][::-1], 1 + e)
                 begin = there[start + end - (length if back <= edits else end)]
-                found.add((doc, i, *(self._points(all_units[offsets[doc]:x]) for x in (begin, there[start + end - 1] + 1)), edits))
-        return [(doc, self.names[i], start, end, edits) for doc, i, start, end, edits in sorted(found)]
+                found.add((doc, i, edits, *(self._points(all_units[offsets[doc]:x]) for x in (begin, there[start + end - 1] + 1))))
+        passages: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+        # Neighbouring bands may align one passage in two ways: the one with fewer edits counts.
+        for doc, i, edits, start, end in sorted(found):
+            own = passages.setdefault((doc, i), [])
+            if not any(start < e and s < end for s, e, _ in own):
+                own.append((start, end, edits))
+        return [(doc, self.names[i], *passage) for (doc, i), own in passages.items() for passage in own]
 
     @staticmethod
     def _points(units: np.ndarray) -> int:

@@ -204,8 +204,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     Two documents are linked when their sets of distinct shingles of `words` words (ASCII white
     space apart, A-Z in lower case) have a Jaccard similarity of at least `threshold`, given in
     whole hundredths. A text with fewer words is one shingle; without words it is linked with
-    nothing. Only `doc_id` and `text` are read. A row without an id gets a null component
-    unless it is linked with others, since it counts as the last document.
+    nothing. Only `doc_id` and `text` are read. Rows with one id are one document; so are
+    those without an id, which come last and get a null component unless linked with others.
     """
     bounded_batches(docs.sparkSession)
     signed = written(signatures(docs, words), "registers")
@@ -259,8 +259,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
 def without_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of `docs` whose document has the smallest id of its group; all columns as they are.
 
-    Rows without an id stay unless their document is linked with one that has an id. Repeated
-    rows of one document stay together.
+    Rows with one id stay or go together, and so do all rows without an id: they count as one
+    document, the last.
     """
     doc, own = free_name(docs, "doc"), near_duplicates(docs, words, threshold)
     gone = own.where("component_id is not null and not component_id <=> doc_id").select(doc_key().alias(doc)).distinct()

@@ -109,12 +109,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000
 
 
 def tells(found: np.ndarray, toxic: np.ndarray, share: float, evidence: float) -> np.ndarray:
-    """Terms whose documents are toxic at least twice as often as `share`, and surely so: by a log-likelihood ratio of at least `evidence`."""
+    """Terms whose documents have three times the odds of being toxic that `share` gives, and surely so: by a log-likelihood ratio of at least `evidence`."""
     def part(seen: np.ndarray, due: np.ndarray) -> np.ndarray:
         return seen * np.log(np.maximum(seen, 1e-9) / np.maximum(due, 1e-9))
 
     clean, due = found - toxic, found * share
-    return (toxic > 2 * due) & (2 * (part(toxic, due) + part(clean, found - due)) >= evidence)
+    return (toxic * (1 - share) > 3 * clean * share) & (2 * (part(toxic, due) + part(clean, found - due)) >= evidence)
 
 
 def fit(documents: list[np.ndarray], toxic: np.ndarray, factors: int = 4, evidence: float = 25.0, epochs: int = 30, batch: int = 256,
