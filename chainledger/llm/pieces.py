@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 #: Pieces remembered before starting afresh.
-MEMO_PIECES = 400_000
+MEMO_PIECES = 700_000
 # Unicode's white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
@@ -30,6 +30,6 @@ class PieceIds:
         if len(self._known) > MEMO_PIECES:
             self._known = {}
         known = self._known
-        if new := [p for p in {p for pieces in cut for p in pieces} if p not in known]:
+        if new := [p for p in set().union(*cut) if p not in known]:
             known.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self._encode(new))))
         return [np.frombuffer(b"".join(map(known.__getitem__, pieces)), "<u4") for pieces in cut]
