@@ -17,6 +17,9 @@ MEMO_PIECES = 700_000
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
+#: Matches pieces that begin with white space and end without: texts made of these are cut into the same pieces.
+JOINABLE = re.compile(f"[{_SPACE}]+[^{_SPACE}]")
+
 
 class PieceIds:
     """Encodes texts with `encode`, which takes new pieces and gives the ids of each."""

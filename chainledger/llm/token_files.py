@@ -24,11 +24,47 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainledger.llm.frames import NO_ID, bounded_batches, doc_key, scratch_path, written
-from chainledger.llm.pieces import PieceIds
+from chainledger.llm.pieces import JOINABLE, PieceIds
 
 LENGTH = 2048
 END_ID = 2
 BATCH_SEQUENCES = 64
+JOINED_PIECES = 512
+
+
+class JoinedEncoder:
+    """Ids of pieces from the tokenizers library, with many pieces in one call.
+
+    Pieces that begin with white space and end without are encoded as one text, since no token
+    spans two of them. The tokens' lengths in bytes tell where each piece ends.
+    """
+
+    def __init__(self, specification: str):
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_str(specification)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        tokens = self._tokenizer.get_vocab()
+        self.vocabulary = max(tokens.values()) + 1
+        # A byte is one character in the vocabulary.
+        self._bytes = np.zeros(self.vocabulary, np.int64)
+        self._bytes[list(tokens.values())] = [len(t) for t in tokens]
+
+    def __call__(self, pieces: list[str]) -> list[np.ndarray]:
+        ids: dict[int, np.ndarray] = {}
+        joined = [i for i, p in enumerate(pieces) if JOINABLE.match(p)]
+        single = sorted({*range(len(pieces))} - {*joined})
+        ids.update((i, np.array(x.ids, "<u4")) for i, x in zip(single, self._encode([pieces[i] for i in single])))
+        for start in range(0, len(joined), JOINED_PIECES):
+            part = joined[start:start + JOINED_PIECES]
+            together = np.array(self._encode(["".join(pieces[i] for i in part)])[0].ids, "<u4")
+            ends = np.searchsorted(np.cumsum(self._bytes[together]), np.cumsum([len(pieces[i].encode()) for i in part])) + 1
+            ids.update(zip(part, np.split(together, ends[:-1])))
+        return [ids[i] for i in range(len(pieces))]
+
+    def _encode(self, texts: list[str]) -> list:
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
 def file_schema(length: int, vocabulary: int) -> pa.Schema:
@@ -96,16 +132,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-        from tokenizers import Tokenizer
-
-        out, first, n = None, None, 0
+        out, first, n, encoder = None, None, 0, None
         for batch in batches:
-            if out is None:
-                tokenizer = Tokenizer.from_str(specification.value)
-                tokenizer.no_truncation()
-                tokenizer.no_padding()
-                encode = PieceIds(lambda pieces: (x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
-                vocabulary = max(tokenizer.get_vocab_size(), end_id + 1)
+            if encoder is None:
+                encoder = JoinedEncoder(specification.value)
+                encode, vocabulary = PieceIds(encoder), max(encoder.vocabulary, end_id + 1)
             names = batch.column("doc").to_pylist()
             for doc, tie, ids in zip(names, batch.column("tie").to_pylist(), encode([t or "" for t in batch.column("text").to_pylist()])):
                 if out is None:

@@ -8,7 +8,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from chainledger.llm.bpe import BytePairEncoding, byte_characters, default_tokenizer, with_decoded_text, with_token_ids
-from chainledger.llm.token_files import read_documents, stored_documents, write_token_files
+from chainledger.llm.pieces import PieceIds
+from chainledger.llm.token_files import JoinedEncoder, read_documents, stored_documents, write_token_files
 
 # Made-up texts that try the borders of words: white space of all kinds, marks, a special token.
 PARTS = ["a", "b", "'s", "'ll", " the", "\n", "\t", "\r\n", "  ", "\x1c", "\x85", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{ZERO WIDTH SPACE}", "1", "½", "é", "ß", "漢", "😀", "!", ".-", "<|endoftext|>", "aaaa"]
@@ -37,6 +38,14 @@ def test_ids_equal_the_tokenizers_library(library):
         assert own.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_joined_pieces_equal_single_texts(library):
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        encode = PieceIds(JoinedEncoder(file.read()))
+    texts = odd_texts(2000, seed=6)
+    for text, ids in zip(texts, encode(texts)):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_merges_must_be_in_order():
     vocabulary = {c: i for i, c in enumerate(byte_characters())} | {"ab": 256, "abc": 257}
     with pytest.raises(ValueError):
