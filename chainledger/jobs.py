@@ -1,18 +1,23 @@
 """Job entry points: one function per report or ledger, taking (spark, data_dir).
 
 `data_dir` holds the raw tables as `<name>.parquet`. Each job uses the default
-configuration and reporting time of :mod:`chainledger.config`; use the functions of
-:mod:`chainledger.plans` and :mod:`chainledger.operators` directly for other settings.
+configuration of :mod:`chainledger.config`. Jobs that report up to a time take it as `as_of`;
+use the functions of :mod:`chainledger.plans` and :mod:`chainledger.operators` directly for
+other addresses and rates.
 Jobs whose result must be kept as a table write it under the session's shared folder and
 return the written table.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainledger.config import DEFAULT as CFG
+from chainledger.operators import audit as AU
+from chainledger.operators import minted as MI
 from chainledger.operators import rewards as RW
 from chainledger.operators import sales as SA
 from chainledger.operators import side_revenue as SR
@@ -34,6 +39,8 @@ from chainledger.streaming import streams as ST
 from chainledger.streaming.changelog import stream_root
 
 AS_OF = CFG.as_of
+EXPORT_CONTRACT = "shared_art"
+LAST_BLOCK = 2 ** 63 - 1
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -42,8 +49,8 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
 
 # Calendar and prices
 
-def week_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WK.week_spine(_t(spark, data_dir).prices, CFG, AS_OF).orderBy("week_end")
+def week_spine(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return WK.week_spine(_t(spark, data_dir).prices, CFG, as_of).orderBy("week_end")
 
 
 def assign_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,22 +63,22 @@ def minute_price_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return WK.minute_price_pairs(_t(spark, data_dir).prices, CFG).orderBy("minute")
 
 
-def week_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WK.week_labels(WK.week_spine(_t(spark, data_dir).prices, CFG, AS_OF))
+def week_labels(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return WK.week_labels(WK.week_spine(_t(spark, data_dir).prices, CFG, as_of))
 
 
-def fresh_token_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BA.fresh_token_price(_t(spark, data_dir).prices, CFG, AS_OF)
+def fresh_token_price(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return BA.fresh_token_price(_t(spark, data_dir).prices, CFG, as_of)
 
 
 # Token transfers and balances
 
-def burn_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.burn_series(_t(spark, data_dir).token_transfers, CFG, AS_OF).orderBy("week_end")
+def burn_series(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return TR.burn_series(_t(spark, data_dir).token_transfers, CFG, as_of).orderBy("week_end")
 
 
-def burns_and_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BA.burns_and_price(_t(spark, data_dir), CFG, AS_OF)
+def burns_and_price(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return BA.burns_and_price(_t(spark, data_dir), CFG, as_of)
 
 
 def signed_leg_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,32 +87,32 @@ def signed_leg_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_and_read(legs, "signed_leg_ledger", partition_by=["blockchain", "evt_date"]).drop("evt_date")
 
 
-def token_holder_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.holder_balances(_t(spark, data_dir).token_transfers, CFG, AS_OF)
+def token_holder_balances(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return TR.holder_balances(_t(spark, data_dir).token_transfers, CFG, as_of)
 
 
 def net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.net_flows(_t(spark, data_dir).token_transfers, CFG).orderBy("week_end", "group_name")
 
 
-def running_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BA.running_balances(_t(spark, data_dir), CFG, AS_OF)
+def running_balances(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return BA.running_balances(_t(spark, data_dir), CFG, as_of)
 
 
-def supply_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BA.supply_breakdown(_t(spark, data_dir), CFG, AS_OF)
+def supply_split(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return BA.supply_breakdown(_t(spark, data_dir), CFG, as_of)
 
 
-def supply_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BA.supply_breakdown(_t(spark, data_dir), CFG, AS_OF)
+def supply_breakdown(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return BA.supply_breakdown(_t(spark, data_dir), CFG, as_of)
 
 
-def treasury_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BA.treasury_balance(_t(spark, data_dir), CFG, AS_OF)
+def treasury_balance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return BA.treasury_balance(_t(spark, data_dir), CFG, as_of)
 
 
-def token_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BA.token_counters(_t(spark, data_dir), CFG, AS_OF)
+def token_counters(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return BA.token_counters(_t(spark, data_dir), CFG, as_of)
 
 
 # Staking
@@ -114,20 +121,20 @@ def stake_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return SK.stake_ledger(_t(spark, data_dir).token_transfers, CFG)
 
 
-def active_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_holders(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     t = _t(spark, data_dir)
-    spine = WK.week_spine(t.prices, CFG, AS_OF)
-    return SK.active_holders(SK.stake_ledger(t.token_transfers, CFG), spine, CFG, AS_OF).orderBy("week_end")
+    spine = WK.week_spine(t.prices, CFG, as_of)
+    return SK.active_holders(SK.stake_ledger(t.token_transfers, CFG), spine, CFG, as_of).orderBy("week_end")
 
 
-def first_seen_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_seen_cohorts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     t = _t(spark, data_dir)
-    spine = WK.week_spine(t.prices, CFG, AS_OF)
+    spine = WK.week_spine(t.prices, CFG, as_of)
     return SK.first_seen_cohorts(SK.stake_ledger(t.token_transfers, CFG), spine, CFG).orderBy("week_end")
 
 
-def staking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BA.staking_metrics(_t(spark, data_dir), CFG, AS_OF)
+def staking_metrics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return BA.staking_metrics(_t(spark, data_dir), CFG, as_of)
 
 
 # Rewards
@@ -144,19 +151,19 @@ def value_traces_treasury(spark: SparkSession, data_dir: str) -> DataFrame:
     return RW.value_traces(_t(spark, data_dir).traces, "treasury")
 
 
-def reward_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reward_payouts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     t = _t(spark, data_dir)
-    return RW.reward_payouts(t.traces, t.token_transfers, CFG, AS_OF).orderBy("week_end")
+    return RW.reward_payouts(t.traces, t.token_transfers, CFG, as_of).orderBy("week_end")
 
 
-def value_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_in_usd(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     t = _t(spark, data_dir)
-    spine = WK.week_spine(t.prices, CFG, AS_OF)
-    return RW.value_in_usd(RW.reward_payouts(t.traces, t.token_transfers, CFG, AS_OF), spine).orderBy("week_end")
+    spine = WK.week_spine(t.prices, CFG, as_of)
+    return RW.value_in_usd(RW.reward_payouts(t.traces, t.token_transfers, CFG, as_of), spine).orderBy("week_end")
 
 
-def rewards_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BA.rewards_distribution(_t(spark, data_dir), CFG, AS_OF)
+def rewards_distribution(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return BA.rewards_distribution(_t(spark, data_dir), CFG, as_of)
 
 
 # Sales
@@ -190,90 +197,90 @@ def attribute_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         "tx_hash", "block_time", "nft_contract_address", "token_id", "seller", "sale_type", "gross", "revenue")
 
 
-def art_sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def art_sales_ledger(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     t = _t(spark, data_dir)
-    ledger = SA.art_sales_ledger(t.nft_trades, t.logs, t.transactions, CFG, AS_OF)
+    ledger = SA.art_sales_ledger(t.nft_trades, t.logs, t.transactions, CFG, as_of)
     return publish_and_read(ledger, "art_sales_ledger", partition_by=["week_end"])
 
 
 # Revenue feeds
 
-def redemption_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SR.redemption_revenue(_t(spark, data_dir).redeem_calls, CFG, AS_OF).orderBy("week_end")
+def redemption_revenue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return SR.redemption_revenue(_t(spark, data_dir).redeem_calls, CFG, as_of).orderBy("week_end")
 
 
-def royalty_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SR.royalty_revenue(_t(spark, data_dir).nft_trades, CFG, AS_OF).orderBy("week_end")
+def royalty_revenue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return SR.royalty_revenue(_t(spark, data_dir).nft_trades, CFG, as_of).orderBy("week_end")
 
 
-def fixed_price_mints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SR.fixed_price_mints(_t(spark, data_dir).transactions, CFG, AS_OF).orderBy("week_end")
+def fixed_price_mints(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return SR.fixed_price_mints(_t(spark, data_dir).transactions, CFG, as_of).orderBy("week_end")
 
 
-def fee_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SR.fee_revenue(_t(spark, data_dir).nft_fees, CFG, AS_OF).orderBy("week_end")
+def fee_revenue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return SR.fee_revenue(_t(spark, data_dir).nft_fees, CFG, as_of).orderBy("week_end")
 
 
-def stablecoin_to_native_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def stablecoin_to_native_minute(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     t = _t(spark, data_dir)
-    return SR.stablecoin_to_native_minute(t.token_transfers, t.prices, CFG, AS_OF).orderBy("week_end", "usdc_amount")
+    return SR.stablecoin_to_native_minute(t.token_transfers, t.prices, CFG, as_of).orderBy("week_end", "usdc_amount")
 
 
-def stablecoin_to_native_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+def stablecoin_to_native_weekly(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     t = _t(spark, data_dir)
-    return SR.stablecoin_to_native_weekly(t.token_transfers, t.prices, CFG, AS_OF)
+    return SR.stablecoin_to_native_weekly(t.token_transfers, t.prices, CFG, as_of)
 
 
-def collab_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def collab_ledger(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     t = _t(spark, data_dir)
-    return SR.collab_ledger(t.nft_trades, t.traces, t.token_transfers, t.prices, CFG, AS_OF)
+    return SR.collab_ledger(t.nft_trades, t.traces, t.token_transfers, t.prices, CFG, as_of)
 
 
-def revenue_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger = RV.revenue_ledger(_t(spark, data_dir), CFG, AS_OF)
+def revenue_ledger(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    ledger = RV.revenue_ledger(_t(spark, data_dir), CFG, as_of)
     return publish_and_read(ledger, "revenue_ledger", partition_by=["week_end"])
 
 
-def allocate_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RV.allocate_revenue(_t(spark, data_dir), CFG, AS_OF)
+def allocate_revenue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return RV.allocate_revenue(_t(spark, data_dir), CFG, as_of)
 
 
 # Revenue reports
 
-def weekly_art_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = RV.weekly_art_revenue(_t(spark, data_dir), CFG, AS_OF)
+def weekly_art_revenue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    report = RV.weekly_art_revenue(_t(spark, data_dir), CFG, as_of)
     return publish_and_read(report, "weekly_art_revenue").orderBy("week_end", "period")
 
 
-def weekly_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    report = RV.weekly_total_revenue(_t(spark, data_dir), CFG, AS_OF)
+def weekly_total_revenue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    report = RV.weekly_total_revenue(_t(spark, data_dir), CFG, as_of)
     return publish_and_read(report, "weekly_total_revenue").orderBy("week_end")
 
 
-def latest_week_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RV.latest_week_snapshot(_t(spark, data_dir), CFG, AS_OF)
+def latest_week_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return RV.latest_week_snapshot(_t(spark, data_dir), CFG, as_of)
 
 
-def side_revenue_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RV.side_revenue_by_source(_t(spark, data_dir), CFG, AS_OF)
+def side_revenue_by_source(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return RV.side_revenue_by_source(_t(spark, data_dir), CFG, as_of)
 
 
-def revenue_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RV.revenue_counters(_t(spark, data_dir), CFG, AS_OF)
+def revenue_counters(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return RV.revenue_counters(_t(spark, data_dir), CFG, as_of)
 
 
-def period_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RV.period_performance(_t(spark, data_dir), CFG, AS_OF)
+def period_performance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return RV.period_performance(_t(spark, data_dir), CFG, as_of)
 
 
-def period_revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RV.period_revenue_pivot(_t(spark, data_dir), CFG, AS_OF)
+def period_revenue_pivot(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return RV.period_revenue_pivot(_t(spark, data_dir), CFG, as_of)
 
 
 # Market and governance
 
-def dex_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MK.dex_volume(_t(spark, data_dir), CFG, AS_OF)
+def dex_volume(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return MK.dex_volume(_t(spark, data_dir), CFG, as_of)
 
 
 def governance_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,15 +291,11 @@ def monthly_governance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return MK.monthly_governance_stats(_t(spark, data_dir), CFG)
 
 
-
 # Exports
 
-EXPORT_CONTRACT = "shared_art"
-LAST_BLOCK = 2 ** 63 - 1
-
-
-def sales_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return EX.sales_export(_t(spark, data_dir), CFG, CFG.addresses[EXPORT_CONTRACT], 0, LAST_BLOCK)
+def sales_export(spark: SparkSession, data_dir: str, contract: str = CFG.addresses[EXPORT_CONTRACT], from_block: int = 0,
+                 to_block: int = LAST_BLOCK) -> DataFrame:
+    return EX.sales_export(_t(spark, data_dir), CFG, contract, from_block, to_block)
 
 
 def sales_export_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,12 +318,12 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return LD.load_raw_tables(spark, data_dir)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RF.dashboard_refresh(spark, data_dir, CFG, AS_OF)
+def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return RF.dashboard_refresh(spark, data_dir, CFG, as_of)
 
 
-def collab_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CO.collab_table(_t(spark, data_dir), CFG, AS_OF)
+def collab_table(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return CO.collab_table(_t(spark, data_dir), CFG, as_of)
 
 
 def collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,9 +332,9 @@ def collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Estimates
 
-def approx_weekly_unique_claimers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weekly_unique_claimers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     t = _t(spark, data_dir)
-    rows = RW.reward_rows(t.traces, t.token_transfers, CFG, AS_OF).where(F.col("feed").isin("eth", "token"))
+    rows = RW.reward_rows(t.traces, t.token_transfers, CFG, as_of).where(F.col("feed").isin("eth", "token"))
     return SK_.approx_distinct(rows, "week_end", F.col("receiver"), "claimers_estimate").orderBy("week_end")
 
 
@@ -343,9 +346,9 @@ def approx_distinct_tokens_traded(spark: SparkSession, data_dir: str) -> DataFra
 
 # Streams
 
-def stream_weekly_burns(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_burns(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     root = stream_root(spark, "stream_weekly_burns", data_dir)
-    return ST.stream_weekly_burns(spark, data_dir, root, CFG, AS_OF)
+    return ST.stream_weekly_burns(spark, data_dir, root, CFG, as_of)
 
 
 def stream_stake_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,34 +356,52 @@ def stream_stake_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.stream_stake_balances(spark, data_dir, root, CFG)
 
 
-def stream_dex_weekly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dex_weekly_volume(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     root = stream_root(spark, "stream_dex_weekly_volume", data_dir)
-    return ST.stream_dex_weekly_volume(spark, data_dir, root, CFG, AS_OF)
+    return ST.stream_dex_weekly_volume(spark, data_dir, root, CFG, as_of)
 
 
-def stream_art_sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_art_sales_ledger(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     root = stream_root(spark, "stream_art_sales_ledger", data_dir)
-    return ST.stream_art_sales_ledger(spark, data_dir, root, CFG, AS_OF)
+    return ST.stream_art_sales_ledger(spark, data_dir, root, CFG, as_of)
 
 
-def stream_weekly_side_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_side_revenue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     root = stream_root(spark, "stream_weekly_side_revenue", data_dir)
-    spine = RV.calendar(_t(spark, data_dir), CFG, AS_OF)
-    return ST.stream_weekly_side_revenue(spark, data_dir, root, CFG, AS_OF, spine)
+    spine = RV.calendar(_t(spark, data_dir), CFG, as_of)
+    return ST.stream_weekly_side_revenue(spark, data_dir, root, CFG, as_of, spine)
 
 
-def stream_weekly_art_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_art_revenue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     root = stream_root(spark, "stream_weekly_art_revenue", data_dir)
-    spine = RV.calendar(_t(spark, data_dir), CFG, AS_OF)
-    return ST.stream_weekly_art_revenue(spark, data_dir, root, CFG, AS_OF, spine)
+    spine = RV.calendar(_t(spark, data_dir), CFG, as_of)
+    return ST.stream_weekly_art_revenue(spark, data_dir, root, CFG, as_of, spine)
 
 
 # Wide weekly reports
 
-def weekly_wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WD.wide_report(_t(spark, data_dir), CFG, AS_OF)
+def weekly_wide_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return WD.wide_report(_t(spark, data_dir), CFG, as_of)
 
 
-def weekly_wide_report_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_wide_report_legacy(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The older 8-period form: per-period rounding and sales without a seller dropped."""
-    return WD.wide_report(_t(spark, data_dir), CFG, AS_OF, periods=8, legacy=True)
+    return WD.wide_report(_t(spark, data_dir), CFG, as_of, periods=8, legacy=True)
+
+
+def weekly_wide_report_legacy_14(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The older form over all 14 periods."""
+    return WD.wide_report(_t(spark, data_dir), CFG, as_of, periods=14, legacy=True)
+
+
+def minted_by_wallet_sales(spark: SparkSession, data_dir: str, minter: str = "seller_a") -> DataFrame:
+    """Sales of works that one of the named wallets minted, by the mint records."""
+    t = _t(spark, data_dir)
+    mints = spark.read.parquet(f"{data_dir}/nft_mints.parquet").select(
+        F.col("tx_from").alias("minter"), "nft_contract_address", "token_id")
+    return MI.minted_by_wallet_sales(t.nft_trades, mints, CFG.a(minter), [CFG.a("shared_art")])
+
+
+def sales_source_audit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return AU.sales_source_audit(t.nft_trades, t.market_events, t.logs, CFG, as_of)

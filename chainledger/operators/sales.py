@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from chainledger.config import LedgerConfig, addr
 from chainledger.functions.columns import in_range, low_address, units_to_double, week_end, word_to_number
-from chainledger.operators.joins import is_small
 
 
 def _contracts(cfg: LedgerConfig, contracts) -> list[bytes]:
@@ -33,7 +32,7 @@ def batch_offer_logs(logs: DataFrame, cfg: LedgerConfig, contracts=None,
 
 
 def decode_sale_logs(logs: DataFrame, transactions: DataFrame, cfg: LedgerConfig, contracts=None,
-                     blocks: tuple[int, int] | None = None, small_logs: bool | None = None) -> DataFrame:
+                     blocks: tuple[int, int] | None = None) -> DataFrame:
     """One sale per batch-offer log, joined to its transaction on (hash, block number).
 
     Seller from topic1, contract from topic3, token id from the first data word; buyer and
@@ -49,11 +48,8 @@ def decode_sale_logs(logs: DataFrame, transactions: DataFrame, cfg: LedgerConfig
         txs = txs.where(F.col("block_number").between(blocks[0], blocks[1]))
     txs = txs.select(F.col("hash").alias("tx_hash"), "block_number", F.col("from").alias("buyer"),
                      F.col("value").alias("tx_value"))
-    # The filtered logs are the small side: broadcast them (after a size check) so the large
-    # transactions table is only scanned, never shuffled.
-    if small_logs is None:
-        small_logs = is_small(ev)
-    joined = txs.join(F.broadcast(ev) if small_logs else ev, ["tx_hash", "block_number"], "inner")
+    # Adaptive execution broadcasts the filtered logs if they turn out small.
+    joined = txs.join(ev, ["tx_hash", "block_number"], "inner")
     return joined.select(
         "block_time", "block_number", "tx_hash", "log_index", "seller", "nft_contract_address", "token_id",
         "buyer", F.lit(1).cast("bigint").alias("number_of_items"),
@@ -80,13 +76,11 @@ def reconcile_sales(trades: DataFrame, logs: DataFrame, transactions: DataFrame,
     if blocks is not None:
         curated = curated.where(F.col("block_number").between(blocks[0], blocks[1]))
     offer_logs = batch_offer_logs(logs, cfg, contracts, blocks)
-    small = is_small(offer_logs)
     offered = offer_logs.select("tx_hash").distinct().withColumn("has_offer_log", F.lit(True))
-    offered = F.broadcast(offered) if small else offered
     in_scope = F.col("nft_contract_address").isin(scope)
     kept = curated.join(offered, "tx_hash", "left").where(~(in_scope & F.coalesce(F.col("has_offer_log"), F.lit(False))))
     kept = kept.select(F.lit("curated").alias("source"), *_SALE_COLS[1:])
-    recovered = decode_sale_logs(logs, transactions, cfg, contracts, blocks, small_logs=small).select(
+    recovered = decode_sale_logs(logs, transactions, cfg, contracts, blocks).select(
         F.lit("recovered").alias("source"), *_SALE_COLS[1:])
     return kept.unionByName(recovered)
 
@@ -131,7 +125,9 @@ def art_sales_ledger(trades: DataFrame, logs: DataFrame, transactions: DataFrame
     others = [c for c in cfg.art_contracts if c not in _contracts(cfg, None)]
     # The time filter is applied to the reconciled rows; Catalyst pushes it into the trades
     # scan and the log side of the decode, while the withdrawn-hash set still sees all logs.
-    sales = reconcile_sales(trades, logs, transactions, cfg, extra_curated=others)
+    # A log has the time of its transaction, so the same range holds for the transactions.
+    paid = transactions.where(in_range(F.col("block_time"), cfg.start, as_of))
+    sales = reconcile_sales(trades, logs, paid, cfg, extra_curated=others)
     sales = sales.where(in_range(F.col("block_time"), cfg.start, as_of))
     sales = attribute_revenue(classify_period(sales, cfg), cfg)
     return sales.select(

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from chainledger.config import LedgerConfig
 from chainledger.functions.columns import in_range, ts_lit, units_exact, units_to_double, week_end
-from chainledger.operators.joins import broadcast_if_small
 
 
 def redemption_calls(calls: DataFrame, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
@@ -116,7 +115,7 @@ def stablecoin_to_native_minute(transfers: DataFrame, prices: DataFrame, cfg: Le
         week_end(F.col("evt_block_time"), cfg.start).alias("week_end"))
     px = prices.where((F.col("contract_address") == F.lit(cfg.a("native"))) & F.col("price").isNotNull()).select(
         "minute", "price")
-    matched = px.join(broadcast_if_small(pay), "minute")
+    matched = px.join(pay, "minute")
     agg = matched.groupBy("week_end", "value").agg(F.max("price").alias("eth_price"))
     usdc = units_to_double(F.col("value"), 6)
     return agg.select("week_end", usdc.alias("usdc_amount"), "eth_price",

@@ -18,11 +18,11 @@ EXACT_BELOW = 200
 
 
 def approx_distinct(rows: DataFrame, group: str, key: Column, out: str) -> DataFrame:
-    """Estimated distinct `key` per `group`, exact for small groups; independent of row order and repeats."""
-    keyed = rows.select(group, key.alias("_k")).where(F.col("_k").isNotNull())
+    """Estimated distinct `key` per `group`, exact for small groups; independent of row order and repeats. A group without any key counts 0."""
+    keyed = rows.select(group, key.alias("_k"))
     est = keyed.groupBy(group).agg(F.approx_count_distinct("_k", rsd=SKETCH_RSD).alias("_est"))
     small = est.where(F.col("_est") < EXACT_BELOW).select(group)
-    exact = (keyed.join(F.broadcast(small), group).select(group, "_k").distinct()
+    exact = (keyed.where(F.col("_k").isNotNull()).join(F.broadcast(small), group).select(group, "_k").distinct()
              .groupBy(group).agg(F.count(F.lit(1)).alias("_exact")))
     return est.join(exact, group, "left").select(
         group, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(out))

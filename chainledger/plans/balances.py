@@ -152,20 +152,22 @@ def rewards_distribution(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataF
                        F.coalesce(F.col("unique_claimers"), F.lit(0)).cast("bigint").alias("unique_claimers"))
     p, pt = F.col("eth_price"), F.col("pt")
     rows = rows.withColumn("eth_usd", (F.col("e") + F.col("a")) * p).withColumn("tok_usd", F.col("k") * pt)
+    # A week without a native price has no total, so none of its parts enter the running one.
+    rows = rows.withColumn("all_usd", F.col("eth_usd") + F.col("tok_usd"))
     return rows.select(
         "week_end", "eth_price", F.col("e").alias("weekly_eth_distributed"),
         F.col("k").alias("weekly_token_distributed"), F.col("a").alias("weekly_active_eth_swapped"),
         F.round(F.col("a") * p, 2).alias("weekly_active_eth_usd"),
         F.round(F.col("e") * p, 2).alias("weekly_eth_rewards_usd"),
         F.round(F.col("tok_usd"), 2).alias("weekly_token_rewards_usd"),
-        F.round(F.col("eth_usd") + F.col("tok_usd"), 2).alias("weekly_rewards_usd"),
+        F.round("all_usd", 2).alias("weekly_rewards_usd"),
         "unique_claimers",
         F.round(_running("e") + _running("a"), 4).alias("cumulative_eth_distributed"),
         F.round(_running("a"), 4).alias("cumulative_active_eth_swapped"),
         F.round(_running("k"), 4).alias("cumulative_token_distributed"),
         F.round(_running("eth_usd"), 2).alias("cumulative_eth_rewards_usd"),
         F.round(_running("tok_usd"), 2).alias("cumulative_token_rewards_usd"),
-        F.round(_running("eth_usd") + _running("tok_usd"), 2).alias("cumulative_rewards_usd"),
+        F.round(_running("all_usd"), 2).alias("cumulative_rewards_usd"),
     ).orderBy("week_end")
 
 

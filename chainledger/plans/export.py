@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from chainledger.config import LedgerConfig, addr
 from chainledger.functions.columns import hex_text
 from chainledger.operators import sales as S
-from chainledger.operators.joins import is_small
 from chainledger.sources.tables import Tables
 
 EXPORT_COLUMNS = ["block_number", "block_time", "tx_hash", "evt_index", "contract_address", "token_id", "buyer",
@@ -91,16 +90,14 @@ def sales_export(t: Tables, cfg: LedgerConfig, contract, from_block: int, to_blo
     curated = t.nft_trades.where((F.col("blockchain") == "ethereum") & (F.col("nft_contract_address") == F.lit(c))
                                  & F.col("block_number").between(lo, hi))
     offer_logs = S.batch_offer_logs(t.logs, cfg, [c], blocks)
-    small = is_small(offer_logs)
     offered = offer_logs.select("tx_hash").distinct()
-    curated = curated.join(F.broadcast(offered) if small else offered, "tx_hash", "left_anti").select(
+    curated = curated.join(offered, "tx_hash", "left_anti").select(
         "block_number", "block_time", "tx_hash", "nft_contract_address", "token_id", "buyer", "seller",
         "number_of_items", "amount_original", "amount_usd", "currency_contract", "currency_symbol")
-    decoded = S.decode_sale_logs(t.logs, t.transactions, cfg, [c], blocks, small_logs=small).withColumn(
+    decoded = S.decode_sale_logs(t.logs, t.transactions, cfg, [c], blocks).withColumn(
         "minute", F.date_trunc("minute", F.col("block_time")))
     # Only the minutes of decoded sales need a WETH price: narrow the price series to them first.
     minutes = decoded.select("minute").distinct()
-    minutes = F.broadcast(minutes) if small else minutes
     weth = t.prices.where((F.col("contract_address") == F.lit(cfg.a("weth"))) & (F.col("blockchain") == "ethereum")
                           & F.col("price").isNotNull()).join(minutes, "minute", "left_semi")
     weth = weth.groupBy("minute").agg(F.max("price").alias("weth_price"))
@@ -150,6 +147,16 @@ def _committed_ranges(spark: SparkSession, out: str) -> list[tuple[int, int, str
     return sorted(ranges)
 
 
+def _claim(spark: SparkSession, out: str, request: str) -> None:
+    """Mark the folder as that of one request; fail if it is another's."""
+    fs, pattern, jvm = _fs(spark, f"{out}/_request/*")
+    found = [st.getPath().getName() for st in fs.globStatus(pattern) or []]
+    if not found:
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{out}/_request/{request}"), False).close()
+    elif found != [request]:
+        raise ValueError(f"{out} holds another export: {found[0]}")
+
+
 def read_incremental_export(spark: SparkSession, out: str) -> DataFrame:
     """The export table: every committed block range, each exactly once."""
     paths = [f"{out}/ranges/{lo:020d}_{hi:020d}_{run}" for lo, hi, run in _committed_ranges(spark, out)]
@@ -165,13 +172,15 @@ def sales_export_incremental(t: Tables, cfg: LedgerConfig, contract, from_block:
     A range counts as written only once its done-marker exists, and the marker names the
     last block of the range; a restart resumes after the greatest finished block, so no
     range is lost or written twice, whatever the range size and the number of restarts.
-    `stop_after` ends the run after that many ranges (to pause a long export).
+    `stop_after` ends the run after that many ranges (to pause a long export). The folder
+    belongs to the contract and first block it was begun with; any other request is refused.
     """
     c, lo, hi = validate_request(contract, from_block, to_block)
     if not isinstance(range_size, int) or range_size <= 0:
         raise ValueError("range_size must be a positive integer")
     spark = t.spark
     out = out.rstrip("/")
+    _claim(spark, out, f"{c.hex()}_{lo}")
     done = _committed_ranges(spark, out)
     next_block = max([d[1] for d in done], default=lo - 1) + 1
     written = 0

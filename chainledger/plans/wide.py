@@ -121,7 +121,7 @@ def wide_report(t: Tables, cfg: LedgerConfig, as_of: datetime, periods: int = 14
         "*", F.round(F.col("art_gross_primary"), 0).alias("art_primary_revenue"),
         F.round(F.col("_royalties"), 0).alias("art_secondary_revenue"), F.round(F.col("_pipes"), 4).alias("pipes"),
         F.round(F.col("_passes"), 4).alias("access_pass_total"),
-        *allocation_columns(cfg, F.col("week_start"), F.col("total_revenue"), F.col("_eligible")))
+        *allocation_columns(cfg, F.col("week_start"), F.col("_total"), F.col("_eligible")))
     w = Window.orderBy("week_end").rowsBetween(Window.unboundedPreceding, 0)
 
     def run(c: Column) -> Column:
@@ -143,7 +143,8 @@ def wide_report(t: Tables, cfg: LedgerConfig, as_of: datetime, periods: int = 14
         "total_revenue", "treasury_allocation", "active_rewards", "retroactive_rewards",
         "token_price", F.round(F.col("token_burnt"), 4).alias("token_burnt"),
         run(F.col("pipes")).alias("pipe_aggregated"), run(F.col("access_pass_total")).alias("access_pass_aggregated"),
-        run(F.col("art_primary_revenue") + F.col("art_secondary_revenue")).alias("revenue_aggregated"),
+        run(F.col("art_primary_revenue") + F.col("art_secondary_revenue") + F.round("collab_revenue", 4) + F.col("pipes")
+            + F.round("pass_sales", 4) + F.round("pass_royalties", 4)).alias("revenue_aggregated"),
         run(F.col("active_rewards")).alias("active_rewards_aggregated"),
         run(F.col("retroactive_rewards")).alias("retroactive_rewards_aggregated"),
         run(F.col("token_burnt")).alias("token_burnt_aggregated"),

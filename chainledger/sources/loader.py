@@ -79,13 +79,14 @@ def load_raw_tables(spark: SparkSession, data_dir: str, out_root: str | None = N
             F.lit(table).alias("table_name"), F.col("_rule").alias("rule"),
             F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"))
         quarantine = bad if quarantine is None else quarantine.unionByName(bad)
-        results.append((table, version))
+        results.append((table, df, clean.schema, version))
     q_version = publish(quarantine, out_root, "quarantine", run_id=run)
     q_counts = {r["table_name"]: r["n"] for r in
-                spark.read.parquet(q_version).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+                spark.read.schema(quarantine.schema).parquet(q_version).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = []
-    for table, version in results:
-        clean_n = spark.read.parquet(version).count()
-        bad_n = q_counts.get(table, 0)
-        rows.append((table, clean_n + bad_n, clean_n, bad_n))
+    for table, source, schema, version in results:
+        read_n, clean_n, bad_n = source.count(), spark.read.schema(schema).parquet(version).count(), q_counts.get(table, 0)
+        if read_n != clean_n + bad_n:
+            raise RuntimeError(f"{table}: {read_n} rows read, but {clean_n} clean and {bad_n} rejected ones written")
+        rows.append((table, read_n, clean_n, bad_n))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_clean bigint, rows_quarantined bigint")

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainledger.session import plan_bytes, shared_dir
+from chainledger.session import shared_dir
 
 _MARK = "_COMMITTED_"
 
@@ -72,8 +72,6 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 SPREAD = 1024
-# Above this planned size the rows are written by the tasks that read them, without a shuffle.
-CLUSTER_MAX_BYTES = 16 * 1024 ** 3
 
 
 def cluster_for_partitions(df: DataFrame, partition_by: list[str]) -> DataFrame:
@@ -81,11 +79,8 @@ def cluster_for_partitions(df: DataFrame, partition_by: list[str]) -> DataFrame:
 
     A small partition value lands in one task and becomes one file instead of one file per
     task; a value holding a large share of the rows spans several tasks, so no task gets it
-    whole. Very large inputs skip this shuffle: their files are mostly in time order, so each
-    reading task already touches few date partitions.
+    whole.
     """
-    if plan_bytes(df) > CLUSTER_MAX_BYTES:
-        return df
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(SPREAD)).alias("_spread")
     return df.repartitionByRange(*[F.col(c) for c in partition_by], spread).drop("_spread")
 
@@ -97,5 +92,5 @@ def publish_and_read(df: DataFrame, name: str, root: str | None = None,
     if partition_by:
         df = cluster_for_partitions(df, partition_by)
     version = publish(df, root, name, partition_by)
-    out = df.sparkSession.read.parquet(version)
-    return out.select(*df.columns)
+    # With the schema given, a table without rows, which has no file, reads back as empty.
+    return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)

@@ -31,11 +31,11 @@ def stream_root(spark: SparkSession, name: str, data_dir: str) -> str:
     return f"{shared_dir(spark)}/streams/{name}/{tag}"
 
 
-def table_stream(spark: SparkSession, data_dir: str, table: str, schema, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, table: str, schema) -> DataFrame:
     """A raw table read as a file stream: a folder of files, or one `<table>.parquet` file in `data_dir`."""
     path = f"{data_dir.rstrip('/')}/{table}.parquet"
     fs, jpath = _fs(spark, path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
     if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)

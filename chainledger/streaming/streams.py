@@ -6,20 +6,23 @@ once through a :class:`BatchLog`, and the current result is the newest row per k
 restart resumes from the checkpoint: no row is lost or counted twice. Every query runs
 with `availableNow`, processing what has arrived and stopping, so a scheduler can run it
 as often as fresh data lands.
+
+A stream reads each row once, also one whose time is not yet before the reporting time. Such
+rows are kept in groups of their own time, apart from the totals, and count from the first
+report whose `as_of` has passed them. So `as_of` may move on from run to run, not back.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainledger.config import LedgerConfig
-from chainledger.functions.columns import in_range, units_to_double, week_end
+from chainledger.functions.columns import in_range, ts_lit, units_to_double, week_end
 from chainledger.operators import sales as S
 from chainledger.operators import side_revenue as R
-from chainledger.operators.joins import broadcast_if_small
 from chainledger.operators.staking import stake_ledger
 from chainledger.operators.transfers import token_rows
 from chainledger.plans.market import token_swaps
@@ -29,6 +32,20 @@ from chainledger.sources import schemas
 from chainledger.streaming.changelog import BatchLog, batch_key, latest_per_key, sequence_key, table_stream
 
 
+# Later than any event: the streams take in all rows from the start on.
+OPEN_END = datetime(9999, 1, 1, tzinfo=timezone.utc)
+
+
+def _due(time: str, as_of: datetime) -> Column:
+    """When a row begins to count, null if it does so already."""
+    return F.when(F.col(time) >= ts_lit(as_of), F.col(time)).alias("due")
+
+
+def _counting(changes: DataFrame, as_of: datetime) -> DataFrame:
+    """The groups that count at `as_of`."""
+    return changes.where(F.col("due").isNull() | (F.col("due") < ts_lit(as_of)))
+
+
 def _run_update_stream(agg: DataFrame, root: str, part: str) -> BatchLog:
     log = BatchLog(root, part)
 
@@ -46,14 +63,15 @@ def stream_weekly_burns(spark: SparkSession, data_dir: str, root: str, cfg: Ledg
     """Weekly burns kept current as transfers arrive; final result equals the batch burn series."""
     src = table_stream(spark, data_dir, "token_transfers", schemas.schema("token_transfers"))
     rows = token_rows(src, cfg).where((F.col("to") == F.lit(cfg.a("burn")))
-                                      & in_range(F.col("evt_block_time"), cfg.start, as_of))
+                                      & in_range(F.col("evt_block_time"), cfg.start, OPEN_END))
     if sender is not None:
         rows = rows.where(F.col("from") == F.lit(cfg.a(sender)))
-    agg = rows.groupBy(week_end(F.col("evt_block_time"), cfg.start).alias("week_end")).agg(
+    agg = rows.groupBy(week_end(F.col("evt_block_time"), cfg.start).alias("week_end"), _due("evt_block_time", as_of)).agg(
         F.sum("value").alias("units"), F.count(F.lit(1)).alias("burn_count"))
     log = _run_update_stream(agg, root, "burns")
-    schema = "week_end timestamp, units decimal(38,0), burn_count bigint, _batch bigint"
-    cur = latest_per_key(log.read(spark, schema), ["week_end"])
+    schema = "week_end timestamp, due timestamp, units decimal(38,0), burn_count bigint, _batch bigint"
+    cur = _counting(latest_per_key(log.read(spark, schema), ["week_end", "due"]), as_of)
+    cur = cur.groupBy("week_end").agg(F.sum("units").cast("decimal(38,0)").alias("units"), F.sum("burn_count").alias("burn_count"))
     return cur.select("week_end", units_to_double(F.col("units")).alias("token_burnt"),
                       F.col("burn_count").cast("bigint").alias("burn_count")).orderBy("week_end")
 
@@ -76,13 +94,14 @@ def stream_dex_weekly_volume(spark: SparkSession, data_dir: str, root: str, cfg:
                              as_of: datetime) -> DataFrame:
     """Weekly token trade count and USD volume per chain, kept current as swaps arrive."""
     src = table_stream(spark, data_dir, "dex_trades", schemas.schema("dex_trades"))
-    swaps = token_swaps(src, cfg).where(in_range(F.col("block_time"), cfg.start, as_of))
-    agg = swaps.groupBy("week_end", "chain").agg(
+    swaps = token_swaps(src, cfg).where(in_range(F.col("block_time"), cfg.start, OPEN_END))
+    agg = swaps.groupBy("week_end", "chain", _due("block_time", as_of)).agg(
         F.count(F.lit(1)).alias("trade_count"),
         F.sum(F.coalesce(F.col("amount_usd"), F.lit(0.0))).alias("volume_usd"))
     log = _run_update_stream(agg, root, "dex")
-    schema = "week_end timestamp, chain string, trade_count bigint, volume_usd double, _batch bigint"
-    cur = latest_per_key(log.read(spark, schema), ["week_end", "chain"])
+    schema = "week_end timestamp, chain string, due timestamp, trade_count bigint, volume_usd double, _batch bigint"
+    cur = _counting(latest_per_key(log.read(spark, schema), ["week_end", "chain", "due"]), as_of)
+    cur = cur.groupBy("week_end", "chain").agg(F.sum("trade_count").alias("trade_count"), F.sum("volume_usd").alias("volume_usd"))
     return cur.select("week_end", "chain", F.col("trade_count").cast("bigint").alias("trade_count"),
                       "volume_usd").orderBy("week_end", "chain")
 
@@ -97,7 +116,7 @@ def stream_art_sales_ledger(spark: SparkSession, data_dir: str, root: str, cfg:
                             as_of: datetime) -> DataFrame:
     """Keep the art sales ledger current as trades, logs and transactions arrive."""
     _run_ledger_streams(spark, data_dir, root, cfg, as_of)
-    return read_stream_ledger(spark, root)
+    return read_stream_ledger(spark, root).where(F.col("block_time") < ts_lit(as_of))
 
 
 def _run_ledger_streams(spark: SparkSession, data_dir: str, root: str, cfg: LedgerConfig, as_of: datetime,
@@ -137,20 +156,18 @@ def _run_ledger_streams(spark: SparkSession, data_dir: str, root: str, cfg: Ledg
             if name == "transactions":
                 # A transaction matters only once a batch-offer log of it has arrived.
                 hashes = hashes.join(tabs["logs"].select("tx_hash"), "tx_hash", "left_semi")
-            # The batch's hashes are the small side: with a broadcast, the raw copies are only
-            # scanned, not shuffled, to pick the rows of those transactions.
-            hashes = broadcast_if_small(materialize(hashes))
+            hashes = materialize(hashes)
             trades = tabs["nft_trades"].join(hashes, "tx_hash", "left_semi")
             logs = tabs["logs"].join(hashes, "tx_hash", "left_semi")
             txs = tabs["transactions"].join(hashes.withColumnRenamed("tx_hash", "hash"), "hash", "left_semi")
             seq = sequence_key()
-            seg = S.art_sales_ledger(trades, logs, txs, cfg, as_of).withColumn("_seq", F.lit(seq))
+            seg = S.art_sales_ledger(trades, logs, txs, cfg, OPEN_END).withColumn("_seq", F.lit(seq))
             if deltas is not None:
                 # Computed before the segment is written, so "before" is the ledger without it.
                 # Keyed by source and batch id: a replayed batch finds its change committed and
                 # adds nothing, while its re-derived segment equals the one it replaces.
                 before = _current_rows_of(spark, root, hashes)
-                change = _weekly_change(_weekly_parts(seg, 1).unionByName(_weekly_parts(before, -1)))
+                change = _weekly_change(_weekly_parts(seg, 1, as_of).unionByName(_weekly_parts(before, -1, as_of)))
                 deltas.write(change, f"{source_no}-{batch_key(batch_id)}")
             segments.write(seg, f"{seq}")
             touched.write(hashes.withColumn("_seq", F.lit(seq)), f"{seq}")
@@ -172,26 +189,26 @@ def read_stream_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _current_rows_of(spark: SparkSession, root: str, hashes: DataFrame) -> DataFrame:
-    """The current ledger rows of the given transactions (a broadcast semi join before any shuffle)."""
+    """The current ledger rows of the given transactions (a semi join picks them first)."""
     segments = BatchLog(root, "ledger_segments").read(spark, LEDGER_SCHEMA + ", _seq string")
     touched = BatchLog(root, "ledger_touched").read(spark, "tx_hash binary, _seq string")
     newest = touched.join(hashes, "tx_hash", "left_semi").groupBy("tx_hash").agg(F.max("_seq").alias("_seq"))
     return segments.join(hashes, "tx_hash", "left_semi").join(newest, ["tx_hash", "_seq"]).select(*LEDGER_COLUMNS)
 
 
-WEEKLY_KEYS = ["week_end", "period"]
+WEEKLY_KEYS = ["week_end", "period", "due"]
 # Summed columns of the weekly change log and their types; pr and sr are primary and secondary revenue.
 WEEKLY_SUMS = {"ledger_rows": "bigint", "primary_sales": "bigint", "secondary_sales": "bigint", "pr": "double",
                "sr": "double", "primary_quantity": "bigint", "secondary_quantity": "bigint"}
-DELTA_SCHEMA = "week_end timestamp, period int, " + ", ".join(f"{c} {t}" for c, t in WEEKLY_SUMS.items())
+DELTA_SCHEMA = "week_end timestamp, period int, due timestamp, " + ", ".join(f"{c} {t}" for c, t in WEEKLY_SUMS.items())
 
 
-def _weekly_parts(ledger: DataFrame, sign: int) -> DataFrame:
+def _weekly_parts(ledger: DataFrame, sign: int, as_of: datetime) -> DataFrame:
     """Weekly totals of ledger rows, multiplied by `sign` (+1 for added rows, -1 for replaced rows)."""
     prim = F.col("sale_type") == "primary"
     sec = F.col("sale_type") == "secondary"
     k = F.lit(sign)
-    return ledger.groupBy("week_end", F.col("period").cast("int").alias("period")).agg(
+    return ledger.groupBy("week_end", F.col("period").cast("int").alias("period"), _due("block_time", as_of)).agg(
         (F.count(F.lit(1)) * k).alias("ledger_rows"),
         (F.count(F.when(prim, 1)) * k).alias("primary_sales"),
         (F.count(F.when(sec, 1)) * k).alias("secondary_sales"),
@@ -217,7 +234,7 @@ def stream_weekly_art_revenue(spark: SparkSession, data_dir: str, root: str, cfg
     """
     deltas = BatchLog(root, "weekly_deltas")
     _run_ledger_streams(spark, data_dir, root, cfg, as_of, deltas)
-    totals = deltas.read(spark, DELTA_SCHEMA).groupBy(*WEEKLY_KEYS).agg(*[F.sum(c).alias(c) for c in WEEKLY_SUMS])
+    totals = _counting(deltas.read(spark, DELTA_SCHEMA), as_of).groupBy("week_end", "period").agg(*[F.sum(c).alias(c) for c in WEEKLY_SUMS])
     # A week whose every sale was replaced by nothing has no rows left and no report row.
     totals = totals.where(F.col("ledger_rows") > 0).join(F.broadcast(spine.select("week_end")), "week_end")
     return totals.select(
@@ -231,7 +248,7 @@ def stream_weekly_art_revenue(spark: SparkSession, data_dir: str, root: str, cfg
     ).orderBy("week_end", "period")
 
 
-SIDE_SCHEMA = "week_end timestamp, source string, amount double, exact decimal(38,2), items bigint, _batch bigint"
+SIDE_SCHEMA = "week_end timestamp, source string, due timestamp, amount double, exact decimal(38,2), items bigint, _batch bigint"
 
 
 def stream_weekly_side_revenue(spark: SparkSession, data_dir: str, root: str, cfg: LedgerConfig,
@@ -252,26 +269,26 @@ def stream_weekly_side_revenue(spark: SparkSession, data_dir: str, root: str, cf
     no_exact = F.lit(None).cast("decimal(38,2)")
     pipes, pipe_fees, passes, pass_fees = SIDE_SOURCES
     feeds = [
-        R.redemption_calls(src("redeem_calls"), cfg, as_of).select(
-            "week_end", F.lit(pipes).alias("source"), F.col("p").alias("amount"), no_exact.alias("exact"),
+        R.redemption_calls(src("redeem_calls"), cfg, OPEN_END).select(
+            "week_end", _due("call_block_time", as_of), F.lit(pipes).alias("source"), F.col("p").alias("amount"), no_exact.alias("exact"),
             F.when(F.col("call_tx_hash").isNotNull(), 1).otherwise(0).cast("bigint").alias("items")),
-        R.royalty_trades(src("nft_trades"), cfg, as_of).select(
-            "week_end", F.lit(pipe_fees).alias("source"), F.col("royalty_fee_amount").alias("amount"),
+        R.royalty_trades(src("nft_trades"), cfg, OPEN_END).select(
+            "week_end", _due("block_time", as_of), F.lit(pipe_fees).alias("source"), F.col("royalty_fee_amount").alias("amount"),
             no_exact.alias("exact"), F.col("number_of_items").alias("items")),
-        R.pass_payments(src("transactions"), cfg, as_of).select(
-            "week_end", F.lit(passes).alias("source"), no_amount.alias("amount"),
+        R.pass_payments(src("transactions"), cfg, OPEN_END).select(
+            "week_end", _due("block_time", as_of), F.lit(passes).alias("source"), no_amount.alias("amount"),
             F.col("revenue").cast("decimal(38,2)").alias("exact"), F.col("quantity").alias("items")),
-        R.pass_fee_rows(src("nft_fees"), cfg, as_of).select(
-            "week_end", F.lit(pass_fees).alias("source"), F.col("royalty_fee_amount").alias("amount"),
+        R.pass_fee_rows(src("nft_fees"), cfg, OPEN_END).select(
+            "week_end", _due("block_time", as_of), F.lit(pass_fees).alias("source"), F.col("royalty_fee_amount").alias("amount"),
             no_exact.alias("exact"), F.col("number_of_items").alias("items")),
     ]
     rows = feeds[0]
     for f in feeds[1:]:
         rows = rows.unionByName(f)
-    agg = rows.groupBy("week_end", "source").agg(
-        F.sum("amount").alias("amount"), F.sum("exact").alias("exact"), F.sum("items").alias("items"))
+    sums = [F.sum(c).alias(c) for c in ("amount", "exact", "items")]
+    agg = rows.groupBy("week_end", "source", "due").agg(*sums)
     log = _run_update_stream(agg, root, "side")
-    cur = latest_per_key(log.read(spark, SIDE_SCHEMA), ["week_end", "source"])
+    cur = _counting(latest_per_key(log.read(spark, SIDE_SCHEMA), ["week_end", "source", "due"]), as_of).groupBy("week_end", "source").agg(*sums)
     revenue = (F.when(F.col("source") == pipes, F.col("amount") / F.lit(1e18))
                .when(F.col("source") == passes, F.col("exact").cast("double"))
                .otherwise(F.col("amount")))

@@ -62,15 +62,11 @@ def test_pass_quantity_rounds_exact_amounts(spark):
     assert got == [1, 1, 2, 2, 2]
 
 
-def test_size_checks_use_the_plan_then_a_bounded_count(spark):
-    from chainledger.operators.joins import is_small
+def test_a_materialized_slice_keeps_its_rows(spark):
     from chainledger.session import materialize
 
-    assert is_small(spark.range(1000))  # known small from its planned size
-    assert is_small(spark.range(10 ** 7).where("id < 5"))  # planned large, counted small
-    assert not is_small(spark.range(10 ** 7), max_rows=1000)
     df = spark.range(50).withColumn("x", F.col("id") * 2)
-    assert sorted(materialize(df, min_bytes=0).collect()) == sorted(df.collect())
+    assert sorted(materialize(df).collect()) == sorted(df.collect())
 
 
 def test_word_decimal_text_is_exact(spark):
