@@ -129,15 +129,17 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray, factors: int = 4, eviden
     documents, toxic = [documents[i] for i in sorted(first.values())], toxic[sorted(first.values())]
     share = float(np.clip(toxic.mean(), 1e-3, 1 - 1e-3)) if len(toxic) else 1e-3
     bias = float(np.log(share / (1 - share)))
-    ids, of = np.concatenate([*documents, np.empty(0, np.int32)]), np.repeat(np.arange(len(documents)), [len(x) for x in documents])
 
-    def count(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return np.bincount(ids[rows], minlength=BUCKETS).astype(float), np.bincount(ids[rows], toxic[of[rows]], BUCKETS)
+    def told(chosen: np.ndarray) -> np.ndarray:
+        """The terms that tell something within some of the documents."""
+        found, bad = np.zeros(BUCKETS), np.zeros(BUCKETS)
+        for i in chosen:
+            found[documents[i]] += 1
+            bad[documents[i]] += toxic[i]
+        return tells(found, bad, float(toxic[chosen].mean()) if len(chosen) else share, evidence)
 
-    alone = tells(*count(np.arange(len(ids))), share, evidence)
-    near = np.zeros(len(toxic), bool)
-    near[of[alone[ids]]] = True
-    terms = np.flatnonzero(alone | tells(*count(np.flatnonzero(near[of])), toxic[near].mean() if near.any() else share, evidence))
+    alone = told(np.arange(len(documents)))
+    terms = np.flatnonzero(alone | told(np.array([i for i, x in enumerate(documents) if alone[x].any()], int)))
     if not len(terms):
         return ToxicityModel(bias, {}, np.empty(0), np.empty((0, factors)))
     at = np.full(BUCKETS, -1, np.int32)
