@@ -323,11 +323,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 
 def collab_table(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    return CO.collab_table(_t(spark, data_dir), CFG, as_of)
+    return CO.collab_table(_t(spark, data_dir), CFG, as_of, spark.read.parquet(f"{data_dir}/collaborations.parquet"))
 
 
 def collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CO.collection_counts(_t(spark, data_dir), CFG)
+    return CO.collection_counts(_t(spark, data_dir), CFG, spark.read.parquet(f"{data_dir}/collaborations.parquet"))
 
 
 # Estimates

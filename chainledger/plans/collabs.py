@@ -1,7 +1,7 @@
 """Collaboration table and per-collection work counts.
 
 Both are lists for the dashboard, built from the same collaboration rules as the revenue
-ledger: royalties on the collaboration contracts, the shared sale, direct native payments
+ledger: royalties on a collaboration's contract, shared sales, direct native payments
 (traced calls and plain transfers) and stablecoin payments converted at the weekly price.
 Neither applies a reporting-time filter to the events it lists.
 """
@@ -20,47 +20,47 @@ from chainledger.operators import side_revenue as R
 from chainledger.plans.revenue import dao_trades
 from chainledger.sources.tables import Tables
 
-# Royalty collections of the collaborations, with their dashboard names.
-ROYALTY_COLLECTIONS = (("collab_1", "Collaboration 1"), ("collab_2", "Collaboration 2"),
-                       ("collab_3", "Collaboration 3"))
-SHARED_SALE = ("collab_4", 3, "Collaboration 4 (shared sale)")
+def _earnings(t: Tables, cfg: LedgerConfig, as_of: datetime, collabs: DataFrame) -> DataFrame:
+    """What collaborations earned, by the rule they earn by: collab_id, first event's date and revenue.
 
-
-def collab_table(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
-    """mint_date, collection, link and native revenue per royalty set, sale, payment or daily USDC sum."""
-    t = dao_trades(t, cfg)
+    A royalty set is one row, as is each shared sale, payment and day of stablecoin payments.
+    """
     treasury = F.lit(cfg.a("treasury_a"))
-    null_link = F.lit(None).cast("string")
-    contracts = [cfg.a(c) for c, _ in ROYALTY_COLLECTIONS]
-    name = None
-    for c, label in ROYALTY_COLLECTIONS:
-        cond = F.col("nft_contract_address") == F.lit(cfg.a(c))
-        name = F.when(cond, F.lit(label)) if name is None else name.when(cond, F.lit(label))
-    trades = t.nft_trades.where(F.col("nft_contract_address").isin(contracts))
-    royalties = trades.groupBy("nft_contract_address").agg(
-        F.to_date(F.min("block_time")).alias("mint_date"),
+
+    def of(rule: str) -> DataFrame:
+        return collabs.where(F.col("rule") == rule).select("collab_id", F.col("source_address").alias("source"), F.col("token_id").alias("only_id"))
+
+    def sales(rule: str) -> DataFrame:
+        return t.nft_trades.join(of(rule), F.col("nft_contract_address") == F.col("source")).where(F.col("only_id").isNull() | (F.col("token_id") == F.col("only_id")))
+
+    royalties = sales("royalty").groupBy("collab_id").agg(
+        F.to_date(F.min("block_time")).alias("event_date"),
         F.sum(F.when(F.col("royalty_fee_receive_address") == treasury, F.col("royalty_fee_amount"))).alias("revenue_eth"))
-    royalties = royalties.select("mint_date", name.alias("collection"), null_link.alias("link"), "revenue_eth")
-    c4, token, label = SHARED_SALE
-    shared = t.nft_trades.where((F.col("nft_contract_address") == F.lit(cfg.a(c4)))
-                                & (F.col("token_id") == F.lit(int(token).to_bytes(32, "big")))
-                                & (F.col("tx_from") == F.lit(cfg.a("collab_sender")))).select(
-        F.to_date("block_time").alias("mint_date"), F.lit(label).alias("collection"), null_link.alias("link"),
-        (F.col("amount_original") * F.lit(cfg.collab_share)).alias("revenue_eth"))
-    traced = t.traces.where((F.col("blockchain") == "ethereum") & (F.col("from") == F.lit(cfg.a("collab_payer")))
-                            & (F.col("to") == treasury) & (F.col("value") > 0)).select(
-        F.to_date("block_time").alias("mint_date"), F.lit("Collaboration payment").alias("collection"),
-        null_link.alias("link"), units_to_double(F.col("value")).alias("revenue_eth"))
-    transfers = t.native_transfers.where((F.col("from") == F.lit(cfg.a("collab_payer")))
-                                         & (F.col("to") == F.lit(cfg.a("treasury_b")))).select(
-        F.to_date("block_time").alias("mint_date"), F.lit("Collaboration transfer").alias("collection"),
-        null_link.alias("link"), units_to_double(F.col("value")).alias("revenue_eth"))
-    usdc = R.stablecoin_to_native_weekly(t.token_transfers, t.prices, cfg, as_of).groupBy("pay_date").agg(
-        F.sum("native_amount").alias("revenue_eth")).select(
-        F.col("pay_date").alias("mint_date"), F.lit("Collaboration (USDC)").alias("collection"),
-        null_link.alias("link"), "revenue_eth")
-    out = royalties.unionByName(shared).unionByName(traced).unionByName(transfers).unionByName(usdc)
-    return out.orderBy("mint_date", "collection", "revenue_eth")
+    shared = sales("shared_sale").where(F.col("tx_from") == F.lit(cfg.a("collab_sender"))).select(
+        "collab_id", F.to_date("block_time").alias("event_date"), (F.col("amount_original") * F.lit(cfg.collab_share)).alias("revenue_eth"))
+
+    def paid(rule: str, rows: DataFrame, to: str) -> DataFrame:
+        rows = rows.where((F.col("to") == F.lit(cfg.a(to))) & (F.col("value") > 0))
+        return rows.join(of(rule), F.col("from") == F.col("source")).select("collab_id", F.to_date("block_time").alias("event_date"), units_to_double(F.col("value")).alias("revenue_eth"))
+
+    traced = paid("payment", t.traces.where(F.col("blockchain") == "ethereum"), "treasury_a")
+    native = paid("native", t.native_transfers, "treasury_b")
+    usdc = R.stablecoin_to_native_weekly(t.token_transfers, t.prices, cfg, as_of).groupBy(F.col("pay_date").alias("event_date")).agg(F.sum("native_amount").alias("revenue_eth"))
+    payer = of("stablecoin").where(F.col("source") == F.lit(cfg.a("collab_usdc_payer"))).select("collab_id", F.lit(1).alias("one"))
+    usdc = usdc.withColumn("one", F.lit(1)).join(payer, "one").select("collab_id", "event_date", "revenue_eth")
+    return royalties.unionByName(shared).unionByName(traced).unionByName(native).unionByName(usdc)
+
+
+def collab_table(t: Tables, cfg: LedgerConfig, as_of: datetime, collabs: DataFrame) -> DataFrame:
+    """Every collaboration with mint_date, collection, link and revenue_eth: a row for each royalty set, sale, payment or day of USDC.
+
+    `collabs` is the DAO's own list. An entry's mint date is the listed one or else that of the
+    event; one that has earned nothing yet has one row without revenue. Entries that share a
+    source each show what it paid.
+    """
+    earned = collabs.join(_earnings(t, cfg, as_of, collabs), "collab_id", "left")
+    link = F.trim("link")
+    return earned.select(F.coalesce("mint_date", "event_date").alias("mint_date"), F.trim("name").alias("collection"), F.when(link != "", link).alias("link"), "revenue_eth").orderBy("mint_date", "collection", "revenue_eth")
 
 
 def spark_range_of_periods(any_df: DataFrame, n: int) -> DataFrame:
@@ -68,13 +68,15 @@ def spark_range_of_periods(any_df: DataFrame, n: int) -> DataFrame:
     return any_df.sparkSession.range(1, n + 1).select(F.col("id").cast("int").alias("period"))
 
 
-def collection_counts(t: Tables, cfg: LedgerConfig) -> DataFrame:
+def collection_counts(t: Tables, cfg: LedgerConfig, collabs: DataFrame) -> DataFrame:
     """Works per collection in business order: 14 periods, pipe and pass mints, collaborations.
 
     Periods count distinct traded tokens over curated and decoded sales; pipe mints count
-    successful redeem calls; pass mints sum the quantities of fixed-price payments; the
-    collaborations count distinct traded ids, or the items of the shared sale.
+    successful redeem calls; pass mints sum the quantities of fixed-price payments. Then come
+    all collaborations of the DAO's list `collabs` by mint date, with the number of works listed
+    or else of those traded, which may be none.
     """
+    all_trades = t.nft_trades
     t = dao_trades(t, cfg)
     decoded = S.decode_sale_logs(t.logs, t.transactions, cfg).select("nft_contract_address", "token_id")
     sales = t.nft_trades.select("nft_contract_address", "token_id").unionByName(decoded)
@@ -97,23 +99,12 @@ def collection_counts(t: Tables, cfg: LedgerConfig) -> DataFrame:
     passes = passes.agg(F.coalesce(F.sum(R.pass_quantity(F.col("value"), cfg)), F.lit(0)).alias("n")).select(
         F.lit("Access Pass").alias("Collection"), F.lit("Access").alias("Type"),
         F.col("n").cast("bigint").alias("Count"), F.lit(16).alias("rank"))
-    contracts = [cfg.a(c) for c, _ in ROYALTY_COLLECTIONS]
-    name = None
-    rank = None
-    for i, (c, lbl) in enumerate(ROYALTY_COLLECTIONS):
-        cond = F.col("nft_contract_address") == F.lit(cfg.a(c))
-        name = F.when(cond, F.lit(lbl)) if name is None else name.when(cond, F.lit(lbl))
-        rank = F.when(cond, F.lit(17 + i)) if rank is None else rank.when(cond, F.lit(17 + i))
-    collabs = t.nft_trades.where(F.col("nft_contract_address").isin(contracts)).groupBy("nft_contract_address").agg(
-        F.count_distinct("token_id").alias("n")).select(
-        name.alias("Collection"), F.lit("Collaboration").alias("Type"), F.col("n").cast("bigint").alias("Count"),
-        rank.alias("rank"))
-    c4, token, lbl = SHARED_SALE
-    shared = t.nft_trades.where((F.col("nft_contract_address") == F.lit(cfg.a(c4)))
-                                & (F.col("token_id") == F.lit(int(token).to_bytes(32, "big")))
-                                & (F.col("tx_from") == F.lit(cfg.a("collab_sender")))).agg(
-        F.coalesce(F.sum("number_of_items"), F.lit(0)).alias("n")).select(
-        F.lit(lbl).alias("Collection"), F.lit("Collaboration").alias("Type"), F.col("n").cast("bigint").alias("Count"),
-        F.lit(20).alias("rank"))
-    out = periods.unionByName(pipes).unionByName(passes).unionByName(collabs).unionByName(shared)
-    return out.orderBy("rank").drop("rank")
+    # Works sold of each collaboration; the listed number of works counts first.
+    contracts = collabs.where("source_address is not null and rule in ('royalty', 'shared_sale')").select("collab_id", F.col("source_address").alias("nft_contract_address"), F.col("token_id").alias("only_id"))
+    sold = all_trades.join(contracts, "nft_contract_address").where(F.col("only_id").isNull() | (F.col("token_id") == F.col("only_id")))
+    sold = sold.groupBy("collab_id").agg(F.count_distinct("token_id").alias("n"))
+    together = collabs.join(sold, "collab_id", "left").select(
+        F.trim("name").alias("Collection"), F.lit("Collaboration").alias("Type"), F.coalesce("edition_size", "n", F.lit(0)).cast("bigint").alias("Count"), F.lit(17).alias("rank"), "mint_date", "collab_id")
+    listed = periods.unionByName(pipes).unionByName(passes)
+    out = listed.unionByName(together, allowMissingColumns=True)
+    return out.orderBy("rank", F.asc_nulls_last("mint_date"), "collab_id").drop("rank", "mint_date", "collab_id")

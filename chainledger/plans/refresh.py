@@ -26,7 +26,7 @@ REPORTS = ("weekly_art_revenue", "weekly_total_revenue", "burns_and_price", "sid
            "period_performance")
 
 
-def build_reports(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFrame) -> dict[str, DataFrame]:
+def build_reports(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFrame, collabs: DataFrame) -> dict[str, DataFrame]:
     return {
         "weekly_art_revenue": RV.weekly_art_revenue(t, cfg, as_of, ledger),
         "weekly_total_revenue": RV.weekly_total_revenue(t, cfg, as_of, ledger),
@@ -34,8 +34,8 @@ def build_reports(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFra
         "side_revenue_by_source": RV.side_revenue_by_source(t, cfg, as_of),
         "revenue_counters": RV.revenue_counters(t, cfg, as_of, ledger),
         "token_counters": BA.token_counters(t, cfg, as_of),
-        "collab_table": CO.collab_table(t, cfg, as_of),
-        "collection_counts": CO.collection_counts(t, cfg),
+        "collab_table": CO.collab_table(t, cfg, as_of, collabs),
+        "collection_counts": CO.collection_counts(t, cfg, collabs),
         "governance_activity": MK.governance_activity(t, cfg),
         "supply_breakdown": BA.supply_breakdown(t, cfg, as_of),
         "treasury_balance": BA.treasury_balance(t, cfg, as_of),
@@ -46,12 +46,12 @@ def build_reports(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFra
     }
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str | None, cfg: LedgerConfig, as_of: datetime,
+def dashboard_refresh(spark: SparkSession, data_dir: str, cfg: LedgerConfig, as_of: datetime,
                       out_root: str | None = None, tables: Tables | None = None) -> DataFrame:
     """Publish all dashboard reports as of `as_of`; returns (report, row_count) per report.
 
     The inputs are the raw tables under `data_dir`, or `tables` (such as the loader's clean
-    tables from `Tables.from_clean`).
+    tables from `Tables.from_clean`) with only the DAO's list of collaborations from `data_dir`.
     """
     # One narrowed copy of the DAO's trades serves every report of the refresh.
     t = RV.dao_trades(tables if tables is not None else Tables(spark, data_dir), cfg)
@@ -59,9 +59,10 @@ def dashboard_refresh(spark: SparkSession, data_dir: str | None, cfg: LedgerConf
     run = new_run_id()
     ledger = cluster_for_partitions(RV.art_ledger(t, cfg, as_of), ["week_end"])
     ledger_path = publish(ledger, out_root, "_art_sales_ledger", ["week_end"], run)
-    ledger = spark.read.parquet(ledger_path)
+    ledger = spark.read.schema(ledger.schema).parquet(ledger_path)
+    collabs = spark.read.parquet(f"{data_dir}/collaborations.parquet")
     counts = []
-    for name, df in build_reports(t, cfg, as_of, ledger).items():
+    for name, df in build_reports(t, cfg, as_of, ledger, collabs).items():
         version = publish(df, out_root, name, run_id=run)
-        counts.append((name, spark.read.parquet(version).count()))
+        counts.append((name, spark.read.schema(df.schema).parquet(version).count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")

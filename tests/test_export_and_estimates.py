@@ -99,6 +99,6 @@ def test_refresh_over_clean_tables_matches_refresh_over_raw(spark, sf0001):
     raw = {r.report: r.row_count for r in
            dashboard_refresh(spark, sf0001, CFG, CFG.as_of, tempfile.mkdtemp(prefix="dash-raw-")).collect()}
     clean = {r.report: r.row_count for r in
-             dashboard_refresh(spark, None, CFG, CFG.as_of, tempfile.mkdtemp(prefix="dash-clean-"),
+             dashboard_refresh(spark, sf0001, CFG, CFG.as_of, tempfile.mkdtemp(prefix="dash-clean-"),
                                tables=Tables.from_clean(spark, clean_root)).collect()}
     assert raw == clean

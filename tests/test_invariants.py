@@ -82,7 +82,29 @@ def test_collection_counts_order_and_periods(spark, sf001):
     assert pipes == calls
 
 
-def test_collab_table_is_dated_and_sorted(spark, sf001):
-    rows = jobs.collab_table(spark, sf001).collect()
-    assert rows and all(r.mint_date is not None for r in rows)
-    assert [r.mint_date for r in rows] == sorted(r.mint_date for r in rows)
+def test_collaborations_have_names_links_and_dates(spark):
+    """A made-up list: an untraded entry, one with a date of its own, two payers."""
+    import datetime as dt
+    from decimal import Decimal
+
+    from chainledger.plans.collabs import collab_table, collection_counts
+    from chainledger.sources import schemas
+
+    def table(name, *rows):
+        schema = schemas.schema(name)
+        return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+    work, payer, t0 = b"\x31" * 20, b"\x32" * 20, dt.datetime(2023, 5, 1, 12)
+    trade = {"blockchain": "ethereum", "block_time": t0, "nft_contract_address": work, "royalty_fee_receive_address": CFG.a("treasury_a"), "royalty_fee_amount": 0.5, "number_of_items": 1}
+    t = Tables(spark, "").with_tables(
+        nft_trades=table("nft_trades", {**trade, "token_id": b"1"}, {**trade, "token_id": b"2"}),
+        traces=table("traces", {"blockchain": "ethereum", "block_time": t0, "from": payer, "to": CFG.a("treasury_a"), "value": Decimal(2 * 10 ** 18)}),
+        **{name: table(name) for name in ("native_transfers", "token_transfers", "prices", "logs", "transactions", "redeem_calls")})
+    collabs = spark.createDataFrame([
+        (1, " Works ", "https://a.example", "royalty", work, None, None, None), (2, "Paid", " ", "payment", payer, None, dt.date(2022, 1, 1), 7),
+        (3, "Quiet", None, "listed", None, None, None, None)],
+        "collab_id long, name string, link string, rule string, source_address binary, token_id binary, mint_date date, edition_size long")
+    assert [tuple(r) for r in collab_table(t, CFG, CFG.as_of, collabs).collect()] == [
+        (None, "Quiet", None, None), (dt.date(2022, 1, 1), "Paid", None, 2.0), (dt.date(2023, 5, 1), "Works", "https://a.example", 1.0)]
+    counts = collection_counts(t, CFG, collabs).collect()
+    assert len(counts) == 19 and [(r.Collection, r.Count) for r in counts[16:]] == [("Paid", 7), ("Works", 2), ("Quiet", 0)]
