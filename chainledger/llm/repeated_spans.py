@@ -3,12 +3,13 @@
 1.  Every text is reduced to anchors: 32-byte strings whose hash is the smallest within reach.
     Two equal strings of the given length have the same anchor at the same place. Anchors that
     occur once belong to no repeated string.
-2.  Around each other anchor, the bytes that a string with it can cover are cut out. Equal
-    cuttings are merged; they go to shards by their anchor.
-3.  A shard's suffixes are sorted by induced sorting. Those with the length in common with their
-    neighbour are repeats, if they don't come from one place of one text.
+2.  The cutting around an anchor is all that a string with it can cover. Where all cuttings of an
+    anchor are equal, by their hashes, they are repeated as a whole; that settles most copies.
+3.  The bytes of the other cuttings go to shards by their anchor. A shard's suffixes are sorted by
+    induced sorting. Those with the length in common with their neighbour are repeats, if they
+    don't come from one place of one text.
 
-An anchor with very many different surroundings would make a shard too large; its strings are
+An anchor with very many different cuttings would make a shard too large; its strings are
 counted one by one instead, by their hashes.
 """
 
@@ -93,35 +94,37 @@ def repeated_in_shard(cuttings: list[bytes], places: np.ndarray, many: np.ndarra
     return of[found], offset[found]
 
 
+def _cutting(text: bytes, at: int, length: int) -> bytes:
+    """What strings of `length` with the anchor at `at` can cover."""
+    return text[max(0, at + GRAM - length):at + length]
+
+
 def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """All anchors, each with a hash of its cutting."""
     for batch in batches:
-        found = [anchors(t, length) for t in byte_texts(batch.column("text"))]
+        texts = byte_texts(batch.column("text"))
+        found = [anchors(t, length) for t in texts]
         n = [len(h) for h, _ in found]
         columns = [np.repeat(batch.column(c).to_numpy(), n) for c in ("doc", "tie")]
-        h, at = (np.concatenate([np.empty(0, t), *(x[i] for x in found)]).astype(np.int64) for i, t in enumerate((np.uint64, np.int64)))
-        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(h), pa.array(at)], ["doc", "tie", "anchor", "at"])
+        h, at = (np.concatenate([np.empty(0, t), *(x[i] for x in found)]) for i, t in enumerate((np.uint64, np.int64)))
+        cuttings = np.fromiter((xxhash.xxh3_64_intdigest(_cutting(t, i, length)) for t, (_, spots) in zip(texts, found) for i in spots.tolist()), np.uint64, len(h))
+        ends = np.minimum(at + length, np.repeat([len(t) for t in texts], n)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(h.view(np.int64)), pa.array(at.astype(np.int32)), pa.array(ends), pa.array(cuttings.view(np.int64))], ["doc", "tie", "anchor", "at", "end", "cutting"])
 
 
-def _cuttings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The surroundings of each repeated anchor, with a hash of their bytes."""
+def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of the cuttings at the spots of each text."""
+    names = ["anchor", "cutting", "place", "many", "bytes"]
     for batch in batches:
-        texts = byte_texts(batch.column("text"))
-        for low, high in byte_slices(texts, _SLICE_BYTES):
-            rows = []
-            for doc, tie, text, spots in zip(*(batch.column(c).slice(low, high - low).to_pylist() for c in ("doc", "tie")), texts[low:high], batch.column("spots").slice(low, high - low).to_pylist()):
-                for spot in spots:
-                    start = max(0, spot["at"] + GRAM - length)
-                    cut = text[start:spot["at"] + length]
-                    rows.append((doc, tie, spot["anchor"], start, *np.frombuffer(xxhash.xxh3_128_digest(cut), "<i8").tolist(), cut))
-                    if len(rows) == 10_000:
-                        yield _cutting_batch(rows)
-                        rows = []
-            if rows:
-                yield _cutting_batch(rows)
-
-
-def _cutting_batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc", "tie", "anchor", "start", "high", "low", "bytes"])
+        rows = []
+        for text, spots in zip(byte_texts(batch.column("text")), batch.column("spots")):
+            for spot in spots.as_py():
+                rows.append((spot["anchor"], spot["cutting"], spot["place"], spot["many"], _cutting(text, spot["at"], length)))
+                if len(rows) == 10_000:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+                    rows = []
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
 
 
 def _sorted_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -129,18 +132,18 @@ def _sorted_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
     held, size, last = [], 0, None
 
     def close() -> pa.RecordBatch:
-        place, many = np.array([r[3] for r in held], np.int64).astype(np.uint64), np.array([r[4] for r in held])
-        of, offset = repeated_in_shard([r[5] for r in held], place, many, length)
+        place, many = np.array([r[2] for r in held], np.int64).astype(np.uint64), np.array([r[3] for r in held])
+        of, offset = repeated_in_shard([r[4] for r in held], place, many, length)
         order = np.lexsort((offset, of))
-        return _run_batch([held[i][:3] for i in range(len(held))], of[order], offset[order], length)
+        return _run_batch([r[:2] for r in held], of[order], offset[order], length)
 
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "high", "low", "place", "many", "bytes"))):
+        for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "cutting", "place", "many", "bytes"))):
             if size >= SHARD_SYMBOLS and row[0] != last:
                 yield close()
                 held, size = [], 0
             held.append(row)
-            size, last = size + len(row[5]), row[0]
+            size, last = size + len(row[4]), row[0]
     if held:
         yield close()
 
@@ -149,19 +152,19 @@ def _run_batch(keys: list[tuple], of: np.ndarray, offset: np.ndarray, length: in
     rows = []
     for part in np.split(np.arange(len(of)), np.flatnonzero(of[1:] != of[:-1]) + 1) if len(of) else []:
         rows += [(*keys[of[part[0]]], int(a), int(b)) for a, b in zip(*_runs(offset[part], length))]
-    return pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)], ["anchor", "high", "low", "begin", "end"])
+    return pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in (zip(*rows) if rows else [[]] * 4)], ["anchor", "cutting", "begin", "end"])
 
 
 def _single_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Each string of `length` in a cutting, as a hash."""
     for batch in batches:
-        for anchor, high, low, place, many, cut in zip(*(batch.column(c).to_pylist() for c in ("anchor", "high", "low", "place", "many", "bytes"))):
+        for anchor, cutting, place, many, cut in zip(*(batch.column(c).to_pylist() for c in ("anchor", "cutting", "place", "many", "bytes"))):
             count = len(cut) - length + 1
             if count > 0:
                 hashes = np.frombuffer(b"".join(xxhash.xxh3_128_digest(cut[i:i + length]) for i in range(count)), "<i8").reshape(-1, 2)
                 places = (np.uint64(place % (1 << 64)) + np.arange(count, dtype=np.uint64)).view(np.int64)
-                columns = [*(np.full(count, x) for x in (anchor, high, low)), np.arange(count), places, np.full(count, many), hashes[:, 0].copy(), hashes[:, 1].copy()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "high", "low", "begin", "place", "many", "hash_a", "hash_b"])
+                columns = [*(np.full(count, x) for x in (anchor, cutting)), np.arange(count), places, np.full(count, many), hashes[:, 0].copy(), hashes[:, 1].copy()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "cutting", "begin", "place", "many", "hash_a", "hash_b"])
 
 
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -172,25 +175,31 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     bounded_batches(docs.sparkSession)
     texts = docs.select(doc_key().alias("doc"), F.xxhash64("text").alias("tie"), "text").where(F.octet_length("text") >= length)
-    found = written(texts.mapInArrow(lambda b: _anchor_rows(b, length), "doc long, tie long, anchor long, at long").distinct(), "anchors")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    spots = found.join(again, "anchor").groupBy("doc", "tie").agg(F.collect_list(F.struct("anchor", "at")).alias("spots"))
-    cut = texts.join(spots.hint("shuffle_hash"), ["doc", "tie"]).dropDuplicates(["doc", "tie"]).mapInArrow(lambda b: _cuttings(b, length), "doc long, tie long, anchor long, start long, high long, low long, bytes binary")
-    cut = written(cut, "cuttings")
+    found = written(texts.mapInArrow(lambda b: _anchor_rows(b, length), "doc long, tie long, anchor long, at int, end int, cutting long"), "anchors")
 
     # A number for the place of a cutting's first byte; the bytes of one text count on from it.
-    place = F.xxhash64("doc", "tie").bitwiseAND(F.lit(-1 << 32)) + F.col("start")
-    distinct = written(cut.groupBy("anchor", "high", "low").agg(F.min(F.struct(place.alias("place"), "bytes")).alias("one"), F.max(place).alias("last")).select("anchor", "high", "low", (F.col("one.place") != F.col("last")).alias("many"), "one.*"), "distinct-cuttings")
-    sizes = distinct.groupBy("anchor").agg(F.count("*").alias("cuttings"))
+    start = F.greatest(F.lit(0), F.col("at") + GRAM - length)
+    place = F.xxhash64("doc", "tie").bitwiseAND(F.lit(-1 << 32)) + start
+    each = found.groupBy("anchor", "cutting").agg(F.min(place).alias("place"), F.max(place).alias("last"))
+    each = written(each.select("anchor", "cutting", "place", (F.col("place") != F.col("last")).alias("many")), "distinct-cuttings")
+    sizes = each.groupBy("anchor").agg(F.count("*").alias("cuttings"), F.max("many").alias("many")).where("many or cuttings > 1").select("anchor", "cuttings")
+    again = written(found.join(sizes, "anchor"), "repeated-anchors")
+
+    # One text gives the bytes of each cutting whose anchor has others.
+    mixed = again.where("cuttings > 1").withColumn("own", place).join(each, ["anchor", "cutting"]).where("own = place")
+    spots = mixed.groupBy("doc", "tie").agg(F.collect_set(F.struct("anchor", "cutting", "at", "place", "many")).alias("spots"))
+    cut = texts.join(spots.hint("shuffle_hash"), ["doc", "tie"]).dropDuplicates(["doc", "tie"]).mapInArrow(lambda b: _cut_out(b, length), "anchor long, cutting long, place long, many boolean, bytes binary")
     crowded = sizes.where(F.col("cuttings") > SHARD_CUTTINGS).select("anchor")
-    shards = distinct.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "high", "low")
-    runs = shards.mapInArrow(lambda b: _sorted_shards(b, length), "anchor long, high long, low long, begin long, end long")
-    single = distinct.join(crowded, "anchor", "left_semi").mapInArrow(lambda b: _single_strings(b, length), "anchor long, high long, low long, begin long, place long, many long, hash_a long, hash_b long")
+    cut = written(cut, "cuttings")
+    shards = cut.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "cutting")
+    runs = shards.mapInArrow(lambda b: _sorted_shards(b, length), "anchor long, cutting long, begin long, end long")
+    single = cut.join(crowded, "anchor", "left_semi").mapInArrow(lambda b: _single_strings(b, length), "anchor long, cutting long, begin long, place long, many long, hash_a long, hash_b long")
     counted = single.groupBy("hash_a", "hash_b").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.max("many").alias("many")).where("first != last or many > 0").select("hash_a", "hash_b")
-    runs = runs.union(single.join(counted, ["hash_a", "hash_b"]).select("anchor", "high", "low", "begin", (F.col("begin") + length).alias("end")))
+    runs = runs.union(single.join(counted, ["hash_a", "hash_b"]).select("anchor", "cutting", "begin", (F.col("begin") + length).alias("end")))
 
-    placed = cut.select("doc", "tie", "anchor", "high", "low", "start").join(runs, ["anchor", "high", "low"])
-    spans = placed.select("doc", "tie", F.struct((F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end")).alias("run"))
+    placed = again.where("cuttings > 1").drop("end").join(runs, ["anchor", "cutting"]).select("doc", "tie", (start + F.col("begin")).alias("begin"), (start + F.col("end")).alias("end"))
+    whole = again.where("cuttings = 1").select("doc", "tie", start.cast("long").alias("begin"), F.col("end").cast("long").alias("end"))
+    spans = placed.union(whole).select("doc", "tie", F.struct("begin", "end").alias("run"))
     return spans.groupBy("doc", "tie").agg(F.sort_array(F.collect_set("run")).alias("runs")).mapInArrow(_merged, "doc long, tie long, runs array<struct<begin: long, end: long>>")
 
 
