@@ -24,6 +24,7 @@ from chainledger.operators import side_revenue as SR
 from chainledger.operators import staking as SK
 from chainledger.operators import transfers as TR
 from chainledger.operators import weeks as WK
+from chainledger.plans import accounts as AC
 from chainledger.plans import balances as BA
 from chainledger.plans import market as MK
 from chainledger.operators import sketches as SK_
@@ -405,3 +406,12 @@ def minted_by_wallet_sales(spark: SparkSession, data_dir: str, minter: str = "se
 def sales_source_audit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     t = _t(spark, data_dir)
     return AU.sales_source_audit(t.nft_trades, t.market_events, t.logs, CFG, as_of)
+
+
+def treasury_statement(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The treasury's statement, written as a table that replaces the previous run's."""
+    return publish_and_read(AC.treasury_statement(_t(spark, data_dir), CFG, as_of), "treasury_statement", partition_by=["week_end"])
+
+
+def member_profile(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return AC.member_profile(_t(spark, data_dir), CFG, as_of)

@@ -119,9 +119,9 @@ def attribute_revenue(sales: DataFrame, cfg: LedgerConfig) -> DataFrame:
         "revenue", F.col("amount_original") * rate)
 
 
-def art_sales_ledger(trades: DataFrame, logs: DataFrame, transactions: DataFrame, cfg: LedgerConfig,
-                     as_of: datetime) -> DataFrame:
-    """One row per art sale in [start, as_of), reconciled, classified and attributed."""
+def art_sales(trades: DataFrame, logs: DataFrame, transactions: DataFrame, cfg: LedgerConfig,
+              as_of: datetime) -> DataFrame:
+    """Art sales in [start, as_of), reconciled, classified and attributed, with buyer and seller."""
     others = [c for c in cfg.art_contracts if c not in _contracts(cfg, None)]
     # The time filter is applied to the reconciled rows; Catalyst pushes it into the trades
     # scan and the log side of the decode, while the withdrawn-hash set still sees all logs.
@@ -129,8 +129,13 @@ def art_sales_ledger(trades: DataFrame, logs: DataFrame, transactions: DataFrame
     paid = transactions.where(in_range(F.col("block_time"), cfg.start, as_of))
     sales = reconcile_sales(trades, logs, paid, cfg, extra_curated=others)
     sales = sales.where(in_range(F.col("block_time"), cfg.start, as_of))
-    sales = attribute_revenue(classify_period(sales, cfg), cfg)
-    return sales.select(
+    return attribute_revenue(classify_period(sales, cfg), cfg)
+
+
+def art_sales_ledger(trades: DataFrame, logs: DataFrame, transactions: DataFrame, cfg: LedgerConfig,
+                     as_of: datetime) -> DataFrame:
+    """One row per art sale in [start, as_of)."""
+    return art_sales(trades, logs, transactions, cfg, as_of).select(
         "block_time", week_end(F.col("block_time"), cfg.start).alias("week_end"), "tx_hash",
         "nft_contract_address", "token_id", "period", "seller", "source", "sale_type", "gross", "revenue",
         F.col("number_of_items").cast("bigint").alias("quantity"))

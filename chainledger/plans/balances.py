@@ -52,6 +52,15 @@ def supply_breakdown(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame
 TREASURY_ASSETS = ("weth", "steth", "wsteth", "token")
 
 
+def treasury_native_flows(traces: DataFrame, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
+    """Calls that bring native currency to the treasury or take it away, except wrapping and staking."""
+    wallets, skip = cfg.many(cfg.treasury_wallets), cfg.many(("weth", "steth"))
+    return RW.value_traces(traces, "treasury").where(
+        in_range(F.col("block_time"), cfg.balance_start, as_of)
+        & (F.col("from").isin(wallets) | F.col("to").isin(wallets))
+        & ~F.col("from").isin(skip) & ~F.col("to").isin(skip))
+
+
 def treasury_balance(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
     """Weekly treasury holdings of ETH, WETH, stETH, wstETH and the token, and their value.
 
@@ -60,12 +69,8 @@ def treasury_balance(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame
     """
     spine = balance_calendar(t, cfg, as_of)
     wallets = cfg.many(cfg.treasury_wallets)
-    skip = cfg.many(("weth", "steth"))
     zero = F.lit(0).cast("decimal(38,0)")
-    traces = RW.value_traces(t.traces, "treasury").where(
-        in_range(F.col("block_time"), cfg.balance_start, as_of)
-        & (F.col("from").isin(wallets) | F.col("to").isin(wallets))
-        & ~F.col("from").isin(skip) & ~F.col("to").isin(skip))
+    traces = treasury_native_flows(t.traces, cfg, as_of)
     native = traces.select(F.col("block_time").alias("time"), F.lit("eth").alias("asset"),
                            TR.wallet_set_net(traces, cfg, cfg.treasury_wallets).alias("net"))
     tokens = t.token_transfers.where(
