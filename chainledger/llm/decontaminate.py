@@ -5,6 +5,9 @@ with at most e edits, both share at least n + 1 - q - q * e of the item's q-gram
 lie within e diagonals of each other (a diagonal being the distance between the two positions).
 So shared q-grams are counted in overlapping bands of diagonals; only bands that reach this
 count are aligned, by edit distance within the band.
+
+Documents also quote items in part, or lose some of their lines. So longer items are looked for
+in overlapping parts as well; neighbouring parts that are found are joined to one passage.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ Q = 8
 EDIT_RATE = 0.08
 #: Items with fewer letters and digits also turn up in ordinary text; they are not looked for.
 MIN_LETTERS = 24
+#: Letters and digits in a part of an item, and between the starts of two parts. The last part ends with the item.
+PART, STEP = 60, 30
 #: Benchmark characters compared in one pass over the documents.
 BLOCK_CHARS = 2_000_000
 _SLICE_BYTES, _WINDOW = 4 << 20, 1 << 20
@@ -80,10 +85,12 @@ def align(item: np.ndarray, text: np.ndarray, width: int) -> tuple[int, int]:
 
 @dataclass
 class BenchmarkIndex:
-    """The q-grams of a block of benchmark items, sorted."""
+    """The q-grams of a block of benchmark items, sorted. Parts of items follow the whole ones, as items of their own."""
 
     names: list
     items: list[np.ndarray]
+    whole: np.ndarray  # for each item itself, for each part the item it is of
+    offset: np.ndarray  # and where in that it starts
     hashes: np.ndarray
     item: np.ndarray
     position: np.ndarray
@@ -94,7 +101,9 @@ class BenchmarkIndex:
     @classmethod
     def of(cls, names: list, texts: list[bytes], edit_rate: float) -> BenchmarkIndex:
         found = [(n, x) for n, x in zip(names, map(letters, texts)) if len(x) >= MIN_LETTERS]
-        items = [x for _, x in found]
+        parts = [(i, start) for i, (_, x) in enumerate(found) if len(x) > PART for start in (*range(0, len(x) - PART, STEP), len(x) - PART)]
+        items = [x for _, x in found] + [found[i][1][start:start + PART] for i, start in parts]
+        whole, offset = np.array([*((i, 0) for i in range(len(found))), *parts], int).reshape(-1, 2).T
         size = np.array([len(x) for x in items], int)
         each = [grams(x) for x in items]
         hashes = np.concatenate([np.empty(0, np.uint64), *each])
@@ -103,7 +112,7 @@ class BenchmarkIndex:
         marked[_cell(hashes)] = True
         edits = np.minimum((size * edit_rate).astype(int), (size - Q) // Q)
         position = np.concatenate([np.empty(0, int), *(np.arange(len(x)) for x in each)])
-        return cls([n for n, _ in found], items, hashes[order], np.repeat(np.arange(len(items)), [len(x) for x in each])[order], position[order], edits, size + 1 - Q - Q * edits, marked)
+        return cls([n for n, _ in found], items, whole, offset, hashes[order], np.repeat(np.arange(len(items)), [len(x) for x in each])[order], position[order], edits, size + 1 - Q - Q * edits, marked)
 
     def shared(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Item and diagonal of each q-gram that `codes` share with an item."""
@@ -143,19 +152,46 @@ class BenchmarkIndex:
                 start, stop = max(low, borders[doc]), min(high, borders[doc + 1])
                 if stop - start < len(code) - e:
                     continue
-                edits, end = align(code, codes[start:stop], 2 * w + 2 * e + 1)
+                # Blanks before the text stand for letters of the item that it lacks there.
+                blank = np.zeros(e, codes.dtype)
+                edits, end = align(code, np.concatenate([blank, codes[start:stop]]), 2 * w + 3 * e + 1)
                 if edits > e:
                     continue
-                back, length = align(code[::-1], codes[start:start + end][::-1], 1 + e)
-                begin = there[start + end - (length if back <= edits else end)]
-                found.add((doc, i, edits, *(self._points(all_units[offsets[doc]:x]) for x in (begin, there[start + end - 1] + 1))))
+                end = min(start + end - e, stop)
+                _, length = align(code[::-1], np.concatenate([blank, codes[start:end][::-1]]), 2 * e + 1)
+                found.add((doc, i, edits, max(start, end + e - length), end))
         passages: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
         # Neighbouring bands may align one passage in two ways: the one with fewer edits counts.
         for doc, i, edits, start, end in sorted(found):
             own = passages.setdefault((doc, i), [])
             if not any(start < e and s < end for s, e, _ in own):
                 own.append((start, end, edits))
-        return [(doc, self.names[i], *passage) for (doc, i), own in passages.items() for passage in own]
+        parts: dict[tuple[int, int], list[tuple[int, int, int, int]]] = {}
+        for (doc, i), own in passages.items():
+            if i >= len(self.names):
+                of = int(self.whole[i])
+                entire = passages.get((doc, of), [])
+                parts.setdefault((doc, of), []).extend((s, e, int(self.offset[i]), n) for s, e, n in own if not any(s < y and x < e for x, y, _ in entire))
+        rows = [(doc, i, *passage) for (doc, i), own in passages.items() if i < len(self.names) for passage in own]
+        rows += [(doc, i, *passage) for (doc, i), own in parts.items() for passage in self._joined(self.items[i], codes, own)]
+        return [(doc, self.names[i], *(self._points(all_units[offsets[doc]:x]) for x in (there[start], there[end - 1] + 1)), edits) for doc, i, start, end, edits in sorted(rows)]
+
+    @staticmethod
+    def _joined(item: np.ndarray, codes: np.ndarray, parts: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int]]:
+        """Passages, as start, end and edits, from parts of one item, as start, end, offset in the item and edits: those that go on in text and item are one."""
+        runs: list[list[int]] = []
+        for start, end, offset, edits in sorted(parts):
+            for run in runs:
+                # Both shift by the same distance, up to the edits between.
+                if start < run[1] and abs((start - run[0]) - (offset - run[2])) <= run[4] + edits:
+                    run[1], run[3], run[4] = max(run[1], end), max(run[3], offset + PART), run[4] + edits
+                    break
+            else:
+                runs.append([start, end, offset, offset + PART, edits])
+        for start, end, first, last, most in runs:
+            # Parts overlap, so their edits may count twice.
+            text = np.concatenate([np.zeros(most, codes.dtype), codes[start:end]])
+            yield start, end, min(most, align(item[first:last], text, 2 * most + 1)[0])
 
     @staticmethod
     def _points(units: np.ndarray) -> int:
@@ -173,9 +209,11 @@ def _blocks(benchmark: DataFrame, edit_rate: float) -> Iterator[BenchmarkIndex]:
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
-    """Every passage of `docs` that is an item of `benchmark` up to `edit_rate` edits a letter: doc_id, item_id, start, end, edits.
+    """Every passage of `docs` that is an item of `benchmark`, or a long part of one, up to `edit_rate` edits a letter: doc_id, item_id, start, end, edits.
 
-    `start` and `end` count code points of the text. Only doc_id and text, and item_id and text,
+    Parts are long enough if they hold the first or last PART letters and digits of the item, or
+    any PART + STEP in a row; `start` and `end` then enclose the parts compared, and what is left
+    of a quote beyond them is less than STEP. `start` and `end` count code points of the text. Only doc_id and text, and item_id and text,
     are read. Null or empty texts hold nothing; documents without an id are found under a null
     id; repeated rows are found as often as they occur; an item whose text repeats under other
     ids is found under each. Items of fewer than MIN_LETTERS letters and digits are not looked for.

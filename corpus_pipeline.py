@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, also one with a few edits."""
+    """Drop documents that hold a benchmark item or a long part of one, also with a few edits."""
     return without_benchmark_documents(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 

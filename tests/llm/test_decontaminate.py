@@ -25,6 +25,19 @@ def test_items_are_found_with_a_few_edits(frame):
     assert rows[2][1][astral["start"]] == "Ñ"
 
 
+def test_long_parts_of_items_are_found(frame):
+    item = "The old ferry left the harbour at dawn,\nwith nine sacks of barley under its torn sail.\nHalfway over, a grey heron came down upon the mast\nand would not leave before they had reached the other shore.\nHow many sacks did the miller find?"
+    lines = item.split("\n")
+    rows = [(1, FILLER + "\n".join(lines[:2]) + "\n" + FILLER), (2, "\n".join(lines[:1] + lines[3:])), (3, FILLER + item[60:170] + FILLER), (4, FILLER + edited(item[:120], 4, 3) + FILLER), (5, lines[0] + "\n" + FILLER), (6, FILLER + item), (7, item[2:])]
+    docs, items = frame(rows, "doc_id long, text string"), frame([(1, item)], "item_id long, text string")
+    found = {r["doc_id"]: r for r in benchmark_passages(docs, items).collect()}
+    assert sorted(found) == [1, 2, 3, 4, 6, 7] and benchmark_passages(docs, items).count() == 6
+    quoted = lambda i: rows[i - 1][1][found[i]["start"]:found[i]["end"]]
+    assert quoted(6) == item[:-1] and found[6]["edits"] == 0 and quoted(7) == item[2:-1] and found[7]["edits"] == 2
+    assert quoted(1) in item and len(quoted(1)) > 70 and found[1]["edits"] == 0
+    assert [r["doc_id"] for r in without_benchmark_documents(docs, items).collect()] == [5]
+
+
 def test_documents_with_items_go(frame):
     rows = [(1, FILLER, "a"), (2, ITEMS[0][1], "b"), (None, FILLER, "c"), (3, None, "d")]
     kept = without_benchmark_documents(frame(rows, "doc_id long, text string, doc string"), frame(ITEMS, "item_id long, text string"))
