@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainledger.llm.frames import bounded_batches, byte_slices, byte_texts, doc_key, free_name
+from chainledger.llm.frames import bounded_batches, byte_slices, byte_texts, free_name, text_key
 
 Q = 8
 #: Edits allowed in each letter of an item.
@@ -236,10 +236,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float =
 
 
 def without_benchmark_documents(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
-    """The rows of `docs` whose document holds no passage of `benchmark`, all columns as they are. Rows without an id count as one document."""
+    """The rows of `docs` whose document holds no passage of `benchmark`, all columns as they are. A row without an id is judged by its own text."""
     doc = free_name(docs, "doc")
-    gone = benchmark_passages(docs, benchmark, edit_rate).select(doc_key().alias(doc)).distinct()
-    return docs.withColumn(doc, doc_key()).join(gone.hint("shuffle_hash"), doc, "left_anti").drop(doc)
+    keyed = docs.select(text_key().alias("doc_id"), "text")
+    gone = benchmark_passages(keyed, benchmark, edit_rate).select(F.col("doc_id").alias(doc)).distinct()
+    return docs.withColumn(doc, text_key()).join(gone.hint("shuffle_hash"), doc, "left_anti").drop(doc)
 
 
 def leaked_passages(spark: SparkSession, data_dir: str) -> DataFrame:

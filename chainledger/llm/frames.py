@@ -28,6 +28,11 @@ def doc_key(column: str = "doc_id") -> Column:
     return F.coalesce(F.col(column).cast("long"), F.lit(NO_ID))
 
 
+def text_key() -> Column:
+    """A row's document id as a long; without one a hash of its text, so that only rows with equal texts are one document."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit("text"), "text"))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """`name`, with underscores added until `df` has no such column, whatever its case."""
     taken = {c.lower() for c in df.columns}

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainledger.llm.components import connected_components
-from chainledger.llm.frames import NO_ID, bounded_batches, byte_texts, doc_key, free_name, kept, written
+from chainledger.llm.frames import bounded_batches, byte_texts, free_name, kept, text_key, written
 
 BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
@@ -100,16 +100,16 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """For each row of `docs`: doc, n_shingles, a 128-bit hash of the set in two longs, and the registers (null for an empty set)."""
+    """For each row of `docs`: doc, whether that is an id (`named`), n_shingles, a 128-bit hash of the set in two longs, and the registers (null for an empty set)."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             sets = [shingles(t, words, hashes) for t in byte_texts(batch.column("text"))]
             whole = np.frombuffer(b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets), "<i8").reshape(-1, 2)
             signed = pa.array([registers(s).tobytes() if len(s) else None for s in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, whole.T.copy()), signed], ["doc", "n_shingles", "high", "low", "registers"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("named"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, whole.T.copy()), signed], ["doc", "named", "n_shingles", "high", "low", "registers"])
 
-    return docs.select(doc_key().alias("doc"), "text").mapInArrow(sign, "doc long, n_shingles long, high long, low long, registers binary")
+    return docs.select(text_key().alias("doc"), F.col("doc_id").isNotNull().alias("named"), "text").mapInArrow(sign, "doc long, named boolean, n_shingles long, high long, low long, registers binary")
 
 
 def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,15 +198,8 @@ def _compared(rows: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.Rec
         yield from close_members()
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """For each row of `docs`: doc_id, n_shingles and component_id, the smallest id it is linked to, directly or through others.
-
-    Two documents are linked when their sets of distinct shingles of `words` words (ASCII white
-    space apart, A-Z in lower case) have a Jaccard similarity of at least `threshold`, given in
-    whole hundredths. A text with fewer words is one shingle; without words it is linked with
-    nothing. Only `doc_id` and `text` are read. Rows with one id are one document; so are
-    those without an id, which come last and get a null component unless linked with others.
-    """
+def _grouped(docs: DataFrame, words: int, threshold: float) -> DataFrame:
+    """For each row of `docs`: doc_id, n_shingles and component_id as near_duplicates gives them, its key `doc`, and `first`, the key of the document that stands for its group."""
     bounded_batches(docs.sparkSession)
     signed = written(signatures(docs, words), "registers")
     # One document stands for all with the same set.
@@ -223,7 +216,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
             items = pa.array([shingles(t, words, hashes).view(np.int64) for t in byte_texts(batch.column("text"))], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("doc"), items], ["doc", "items"])
 
-    texts = docs.select(doc_key().alias("doc"), "text").join(candidates.hint("shuffle_hash"), "doc", "left_semi")
+    texts = docs.select(text_key().alias("doc"), "text").join(candidates.hint("shuffle_hash"), "doc", "left_semi")
     sets = written(texts.mapInArrow(item_sets, "doc long, items array<long>"), "item-sets")
     signs = one.select("doc", "n_shingles", "registers").join(candidates, "doc", "left_semi")
 
@@ -251,23 +244,44 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
         links = connected_components(links.union(spread.mapInArrow(lambda b: _compared(b, percent), "a long, b long")))
 
     component = one.select("high", "low", "doc").join(_parts(links), "doc", "left").select("high", "low", F.coalesce("part", "doc").alias("component"))
-    out = signed.select("doc", "n_shingles", "high", "low").join(component, ["high", "low"], "left")
-    component_id = F.when(F.col("n_shingles") == 0, F.col("doc")).otherwise(F.col("component"))
-    return out.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_shingles", F.nullif(component_id, F.lit(NO_ID)).alias("component_id"))
+    out = signed.select("doc", "named", "n_shingles", "high", "low").join(component, ["high", "low"], "left")
+    out = out.select("doc", "named", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc")).otherwise(F.col("component")).alias("first"))
+    component_id = F.col("first")
+    if not signed.where("not named").isEmpty():
+        # The smallest key of a group can be a hash; its smallest id, if it has any, stands for it instead.
+        mixed = out.groupBy("first").agg(F.min(F.when(F.col("named"), F.col("doc"))).alias("smallest"), F.bool_and("named").alias("all_named")).where("not all_named")
+        out = out.join(mixed, "first", "left")
+        component_id = F.when(F.col("all_named").isNull(), F.col("first")).otherwise(F.col("smallest"))
+    return out.select("doc", F.when(F.col("named"), F.col("doc")).alias("doc_id"), "n_shingles", component_id.alias("component_id"), F.coalesce(component_id, "first").alias("first"))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """For each row of `docs`: doc_id, n_shingles and component_id, the smallest id it is linked to, directly or through others.
+
+    Two documents are linked when their sets of distinct shingles of `words` words (ASCII white
+    space apart, A-Z in lower case) have a Jaccard similarity of at least `threshold`, given in
+    whole hundredths. A text with fewer words is one shingle; without words it is linked with
+    nothing. Only `doc_id` and `text` are read. Rows with one id are one document; so are
+    those without an id that have one text. The latter get a null component unless linked with an id.
+    """
+    return _grouped(docs, words, threshold).select("doc_id", "n_shingles", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of `docs` whose document has the smallest id of its group; all columns as they are.
 
-    Rows with one id stay or go together, and so do all rows without an id: they count as one
-    document, the last.
+    Rows with one id stay or go together. Rows without an id go if they are linked with an id; of
+    a group without any id, one row stays.
     """
-    doc, own = free_name(docs, "doc"), near_duplicates(docs, words, threshold)
-    gone = own.where("component_id is not null and not component_id <=> doc_id").select(doc_key().alias(doc)).distinct()
-    return docs.withColumn(doc, doc_key()).join(gone.hint("shuffle_hash"), doc, "left_anti").drop(doc)
+    doc, own = free_name(docs, "doc"), _grouped(docs, words, threshold)
+    gone = own.where("doc != first").select(F.col("doc").alias(doc)).distinct()
+    left = docs.withColumn(doc, text_key()).join(gone.hint("shuffle_hash"), doc, "left_anti")
+    # Equal texts without an id share a key, so they are still all here.
+    copies = F.col("doc_id").isNull() & F.coalesce(F.col("text").rlike(r"[^ \t\n\r\f\x0B]"), F.lit(False))
+    return left.where(~copies).union(left.where(copies).dropDuplicates([doc])).drop(doc)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by 80 % of their four-word shingles: doc_id, n_shingles, component_id (smallest id of the group) and whether the document is kept."""
-    found = near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), words=4)
-    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    found = _grouped(spark.read.parquet(f"{data_dir}/documents.parquet"), 4, threshold=0.8)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc") == F.col("first")).alias("kept"))

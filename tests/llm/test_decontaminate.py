@@ -39,7 +39,7 @@ def test_long_parts_of_items_are_found(frame):
 
 
 def test_documents_with_items_go(frame):
-    rows = [(1, FILLER, "a"), (2, ITEMS[0][1], "b"), (None, FILLER, "c"), (3, None, "d")]
+    rows = [(1, FILLER, "a"), (2, ITEMS[0][1], "b"), (None, FILLER, "c"), (3, None, "d"), (None, FILLER + ITEMS[1][1], "e")]
     kept = without_benchmark_documents(frame(rows, "doc_id long, text string, doc string"), frame(ITEMS, "item_id long, text string"))
     assert sorted(r["doc"] for r in kept.collect()) == ["a", "c", "d"]
 

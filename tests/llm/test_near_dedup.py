@@ -54,10 +54,20 @@ def test_small_sets_at_the_threshold(frame):
 def test_one_row_of_each_group_stays(frame):
     rows = [(2, "p q r s t u", 1), (1, "p q r s t u", 2), (None, "p q r s t u", 3), (None, "other words are in this", 4), (5, None, 5), (6, "", 6), (6, "", 6)]
     kept = without_near_duplicates(frame(rows, "doc_id long, text string, doc int")).collect()
-    assert sorted(r["doc"] for r in kept) == [2, 5, 6, 6]
+    assert sorted(r["doc"] for r in kept) == [2, 4, 5, 6, 6]
     assert without_near_duplicates(frame([], "doc_id long, text string")).collect() == []
 
 
+def test_rows_without_an_id_are_documents_of_their_own(frame):
+    a, b = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = [(3, a, 1), (None, a + " end", 2), (8, b, 3), (None, b + " end", 4), (None, "some other words that nobody else has", 5), (None, None, 6), (None, " ", 7), (None, " ", 8)]
+    rows += [(None, "the same words in two rows", 9), (None, "the same words in two rows", 9), (None, "THE same words in two rows", 9)]
+    docs = frame(rows, "doc_id long, text string, doc int")
+    assert sorted(r["doc"] for r in without_near_duplicates(docs).collect()) == [1, 3, 5, 6, 7, 8, 9]
+    groups = sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in near_duplicates(docs).collect())
+    assert groups == [(0, 0)] * 7 + [(0, 3), (0, 8), (3, 3), (8, 8)]
+
+
 def test_estimates_follow_the_similarity():
     source = np.random.default_rng(3)
     for share in (0.5, 0.8, 0.95):
