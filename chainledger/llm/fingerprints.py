@@ -1,12 +1,10 @@
 """SimHash fingerprints of documents, and the search for near ones; all in Spark SQL.
 
-Every pair of neighbouring words votes with its length on each of 64 bits, for or against, as its
-hash has it; the sign of the sum is the fingerprint's bit. Texts that share much of their
-wording differ in few bits.
+Every word votes with its length on each of 64 bits, for or against, as its hash has it; the sign
+of the sum is the fingerprint's bit. Texts that share much of their wording differ in few bits.
 
-To find fingerprints within a Hamming distance of r, they are cut into more than r blocks: two
-that near agree in all blocks but r. So there is a table for each choice of the other blocks,
-keyed by their bits, and every near fingerprint is in the same place of at least one table.
+Fingerprints within a Hamming distance of r differ in at most r / 2 bits of one of their halves.
+So every half is looked up as it is and with each choice of up to r / 2 bits changed.
 """
 
 from __future__ import annotations
@@ -20,8 +18,8 @@ from pyspark.sql import functions as F
 from chainledger.llm.frames import NO_ID, doc_key, written
 
 BITS = 64
-RADIUS = 3
-BLOCKS = 6
+#: Nearly all texts that share 80 % of their five-word runs are this near, and hardly any others.
+RADIUS = 6
 #: A bit of each half of a hash; sums of such pairs stay apart, as no text weighs 2^32.
 _PAIR = (1 << 32) + 1
 
@@ -29,9 +27,8 @@ _PAIR = (1 << 32) + 1
 def fingerprints(texts: DataFrame, text: str, *keys: str) -> DataFrame:
     """`keys` and the fingerprint, a long, of each row's text. Rows with equal keys are one; a text without words has fingerprint 0."""
     words = F.split(F.lower(text), r"[^\p{L}\p{N}]+")
-    terms = texts.select(*keys, F.explode(F.arrays_zip(words.alias("a"), F.slice(words, 2, F.size(words)).alias("b"))).alias("term"))
-    first, second = F.col("term")["a"], F.coalesce(F.col("term")["b"], F.lit(""))
-    votes = terms.select(*keys, F.xxhash64(first, second).alias("hash"), (F.length(first) + F.length(second)).cast("long").alias("weight"))
+    terms = texts.select(*keys, F.explode(words).alias("term"))
+    votes = terms.select(*keys, F.xxhash64("term").alias("hash"), F.length("term").cast("long").alias("weight"))
     sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(_PAIR)) * F.col("weight")).alias(f"for_{i}") for i in range(BITS // 2)]
     counted = votes.groupBy(*keys).agg(F.sum("weight").alias("weight"), *sums)
 
@@ -47,21 +44,25 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / BITS
 
 
-def near_fingerprints(queries: DataFrame, known: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
+def near_fingerprints(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> DataFrame:
     """For each distinct fingerprint in `queries`, all distinct ones in `known` within `radius` bits: query, fingerprint, distance.
 
-    Both tables have a column `fingerprint`; nulls find nothing. Equal fingerprints are looked up once, however many documents have them.
+    Both tables have a column `fingerprint`; nulls find nothing. Equal fingerprints are looked up
+    once, however many documents have them. Each query looks up 11,000 halves for a radius of 6
+    or 7, and 83,000 for 8 or 9, so the smaller table should ask.
     """
-    borders = [round(i * BITS / blocks) for i in range(blocks + 1)]
-    masks = [sum((1 << borders[i + 1]) - (1 << borders[i]) for i in chosen) for chosen in combinations(range(blocks), blocks - radius)]
-    signed = [m - (1 << 64) * (m >> 63) for m in masks]
+    half = BITS // 2
+    changes = _numbers([sum(1 << i for i in chosen) for n in range(radius // 2 + 1) for chosen in combinations(range(half), n)])
 
-    def tables(table: DataFrame, name: str) -> DataFrame:
-        each = F.array(*(F.struct(F.lit(i).alias("number"), F.col(name).bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(signed)))
-        return table.select(F.col("fingerprint").alias(name)).dropna().distinct().select(name, F.explode(each).alias("place"))
+    def halves(table: DataFrame, name: str) -> DataFrame:
+        # The bit above a half tells which one it is.
+        each = F.array(*(F.shiftrightunsigned(name, i * half).bitwiseAND(F.lit((1 << half) - 1)) + F.lit(i << half) for i in range(2)))
+        return table.select(F.col("fingerprint").alias(name)).dropna().distinct().select(name, F.explode(each).alias("bits"))
 
+    asked = halves(queries, "query").select("query", F.explode(F.transform(changes, lambda change: F.col("bits").bitwiseXOR(change))).alias("bits"))
     distance = F.bit_count(F.col("query").bitwiseXOR(F.col("fingerprint")))
-    found = tables(queries, "query").join(tables(known, "fingerprint"), "place").where(distance <= radius)
+    # Spark takes the queries for as small as they were before the changes, and would broadcast them.
+    found = asked.join(halves(known, "fingerprint").hint("shuffle_hash"), "bits").where(distance <= radius)
     return found.select("query", "fingerprint", distance.alias("distance")).distinct()
 
 

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from chainledger.llm.fingerprints import fingerprints, near_fingerprints, with_next_text
+from chainledger.llm.fingerprints import RADIUS, fingerprints, near_fingerprints, with_next_text
 from chainledger.llm.sharding import lookup_table, with_shards
 
 
@@ -36,17 +36,33 @@ def test_near_texts_have_near_fingerprints(frame):
     assert got[1] == got[3] and distance(1, 2) <= 6 and distance(1, 4) > 15 and got[5] == got[6] == got[7] == 0
 
 
-def test_search_finds_all_within_the_radius(frame):
+def test_near_copies_are_within_the_radius(frame):
+    source = random.Random(9)
+    rows = []
+    for i in range(40):
+        words = [f"word{min(source.randrange(400), source.randrange(400))}" for _ in range(300)]
+        copy = list(words)
+        for at in source.sample(range(300), 6):
+            copy[at] = f"new{source.randrange(1000)}"
+        rows += [(i, " ".join(words)), (100 + i, " ".join(copy))]
+    got = fingerprints(frame(rows, "id long, text string"), "text", "id")
+    originals, copies = (got.where(c).select("fingerprint", "id") for c in ("id < 100", "id >= 100"))
+    found = near_fingerprints(originals, copies).join(originals.toDF("query", "a"), "query").join(copies.toDF("fingerprint", "b"), "fingerprint")
+    assert found.where("b = a + 100").count() >= 38
+
+
+@pytest.mark.parametrize("radius", [3, RADIUS])
+def test_search_finds_all_within_the_radius(frame, radius):
     source = random.Random(8)
     known = [source.getrandbits(64) for _ in range(60)]
     for value in known[:40]:
-        for bit in source.sample(range(64), source.randrange(6)):
+        for bit in source.sample(range(64), source.randrange(2 * radius)):
             value ^= 1 << bit
         known.append(value)
     signed = lambda v: v - (1 << 64) * (v >> 63)
     df = frame([(signed(v),) for v in [*known, known[0]]] + [(None,)], "fingerprint long")
-    got = {(r["query"], r["fingerprint"]) for r in near_fingerprints(df, df).collect()}
-    assert got == {(signed(a), signed(b)) for a in known for b in known if bin(a ^ b).count("1") <= 3}
+    got = {(r["query"], r["fingerprint"]) for r in near_fingerprints(df, df, radius).collect()}
+    assert got == {(signed(a), signed(b)) for a in known for b in known if bin(a ^ b).count("1") <= radius}
 
 
 @pytest.mark.parametrize("slices", [1, 4, 50])
