@@ -105,13 +105,21 @@ class QualityRules:
         return "\n".join(f"{weight:+.3f} if {' and '.join(map(str, rule))}" for rule, weight in sorted(self.weights.items(), key=lambda x: -abs(x[1])))
 
 
+def together(conditions: list[Condition]) -> Rule:
+    """A rule with one condition at most for each side of a statistic, the strictest, in a fixed order."""
+    strictest: dict[tuple[str, bool], Condition] = {}
+    for c in sorted(conditions, key=lambda c: c.bound if c.above else -c.bound):
+        strictest[c.statistic, c.above] = c
+    return tuple(strictest[side] for side in sorted(strictest))
+
+
 def paths(tree: str) -> Iterator[Rule]:
     """The conditions on the way to each node of a tree, from Spark's description of it."""
     way: list[Condition] = []
     for indent, feature, sign, bound in re.findall(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", tree, re.M):
         # A level is indented by one more space; the first by two.
         way[len(indent) - 2:] = [Condition(STATISTICS[int(feature)], sign == ">", float(bound))]
-        yield tuple(way)
+        yield together(way)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 12_000, trees: int = 20, depth: int = 3, penalty: float = 1e-3, seed: int = 7) -> QualityRules:
