@@ -12,7 +12,6 @@ import heapq
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chainledger.llm.frames import bounded_batches
+from chainledger.llm.frames import bounded_batches, remembered
 from chainledger.llm.pieces import PieceIds
 
 #: How the byte-level format splits text into words before merging.
@@ -120,10 +119,9 @@ class BytePairEncoding:
         return dict(zip(found.tolist(), (x.tolist() for x in np.split(there[order], starts[1:]))))
 
 
-@lru_cache(maxsize=2)
 def _loaded(specification: str) -> BytePairEncoding:
     """One encoder for each worker, which remembers pieces from task to task."""
-    return BytePairEncoding(specification)
+    return remembered(("byte pairs", specification), lambda: BytePairEncoding(specification))
 
 
 def _specification(path: str) -> str:
@@ -136,13 +134,16 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def with_token_ids(docs: DataFrame, tokenizer: str | None = None, out: str = "token_ids") -> DataFrame:
+def with_token_ids(docs: DataFrame, tokenizer: str | None = None, out: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """Every row of `docs` with the ids of its `text` in column `out`, which replaces a column of that name.
 
-    `tokenizer` is the path of a tokenizer file on the driver. A null text has no ids, like an empty one.
+    With `decoded`, that column (`text` itself, or another one) takes the text that the ids decode
+    to. `tokenizer` is the path of a tokenizer file on the driver. A null text has no ids, like an empty one.
     """
     bounded_batches(docs.sparkSession)
     docs = docs.drop(out)
+    others = [f for f in docs.schema.fields if f.name != decoded]
+    fields = [*others, T.StructField(out, T.ArrayType(T.IntegerType())), *([T.StructField(decoded, T.StringType())] if decoded else [])]
     specification = docs.sparkSession.sparkContext.broadcast(_specification(tokenizer or default_tokenizer()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,9 +152,10 @@ def with_token_ids(docs: DataFrame, tokenizer: str | None = None, out: str = "to
             ids = bpe.encode([t or "" for t in batch.column("text").to_pylist()])
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *ids]).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, out])
+            made = [lists, pa.array([bpe.decode(x.tolist()) for x in ids], pa.string())] if decoded else [lists]
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in others), *made], [f.name for f in fields])
 
-    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField(out, T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(encode, T.StructType(fields))
 
 
 def with_decoded_text(docs: DataFrame, tokenizer: str | None = None, ids: str = "token_ids", out: str = "text") -> DataFrame:
@@ -174,5 +176,5 @@ def with_decoded_text(docs: DataFrame, tokenizer: str | None = None, ids: str =
 def round_trip_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode all documents: doc_id, n_tokens, ids_sha256 of the ids as text with commas, and decoded_sha256."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    ids = with_token_ids(docs).select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"))
-    return with_decoded_text(ids).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return with_token_ids(docs, decoded="text").select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -3,8 +3,10 @@
 Every word votes with its length on each of 64 bits, for or against, as its hash has it; the sign
 of the sum is the fingerprint's bit. Texts that share much of their wording differ in few bits.
 
-Fingerprints within a Hamming distance of r differ in at most r / 2 bits of one of their halves.
-So every half is looked up as it is and with each choice of up to r / 2 bits changed.
+Near fingerprints are found in permuted block tables. The 64 bits are cut into r + a blocks;
+two fingerprints within a Hamming distance of r agree in a of them at least. There is a table
+for each choice of a blocks, keyed by what a fingerprint has in them. The more fingerprints there
+are, the more blocks make a key, so that few share one; what is found is the same.
 """
 
 from __future__ import annotations
@@ -12,14 +14,14 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainledger.llm.frames import NO_ID, doc_key, written
-
 BITS = 64
 #: Nearly all texts that share 80 % of their five-word runs are this near, and hardly any others.
 RADIUS = 6
+#: Known fingerprints for each key that a block table could have.
+CROWD = 16
 #: A bit of each half of a hash; sums of such pairs stay apart, as no text weighs 2^32.
 _PAIR = (1 << 32) + 1
 
@@ -44,75 +46,51 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / BITS
 
 
+def block_masks(radius: int, agreeing: int) -> list[int]:
+    """For each choice of `agreeing` blocks out of `radius` + `agreeing`, the bits they have, as a signed long."""
+    borders = [BITS * i // (radius + agreeing) for i in range(radius + agreeing + 1)]
+    blocks = [(1 << end) - (1 << start) for start, end in zip(borders, borders[1:])]
+    return [mask - (mask >> BITS - 1 << BITS) for mask in map(sum, combinations(blocks, agreeing))]
+
+
+def blocks_to_agree(radius: int, fingerprints: int) -> int:
+    """The fewest blocks whose keys are long enough for so many fingerprints."""
+    return next(a for a in range(1, BITS - radius + 1) if CROWD << BITS * a // (radius + a) >= fingerprints)
+
+
 def near_fingerprints(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> DataFrame:
     """For each distinct fingerprint in `queries`, all distinct ones in `known` within `radius` bits: query, fingerprint, distance.
 
     Both tables have a column `fingerprint`; nulls find nothing. Equal fingerprints are looked up
-    once, however many documents have them. Each query looks up 11,000 halves for a radius of 6
-    or 7, and 83,000 for 8 or 9, so the smaller table should ask.
+    once, however many documents have them. For a radius of 6 and a million of them there are 28
+    tables with keys of 16 bits.
     """
-    half = BITS // 2
-    changes = _numbers([sum(1 << i for i in chosen) for n in range(radius // 2 + 1) for chosen in combinations(range(half), n)])
+    masks = numbers(block_masks(radius, blocks_to_agree(radius, known.select("fingerprint").distinct().count())))
+    tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def halves(table: DataFrame, name: str) -> DataFrame:
-        # The bit above a half tells which one it is.
-        each = F.array(*(F.shiftrightunsigned(name, i * half).bitwiseAND(F.lit((1 << half) - 1)) + F.lit(i << half) for i in range(2)))
-        return table.select(F.col("fingerprint").alias(name)).dropna().distinct().select(name, F.explode(each).alias("bits"))
+    def keyed(table: DataFrame, name: str) -> DataFrame:
+        # Few numbers become many rows here, so they are spread over a fixed number of tasks first.
+        values = table.select(F.col("fingerprint").alias(name)).dropna().distinct().repartition(tasks, name)
+        return values.select(name, F.explode(F.transform(masks, lambda mask: F.xxhash64(mask, F.col(name).bitwiseAND(mask)))).alias("key"))
 
-    asked = halves(queries, "query").select("query", F.explode(F.transform(changes, lambda change: F.col("bits").bitwiseXOR(change))).alias("bits"))
     distance = F.bit_count(F.col("query").bitwiseXOR(F.col("fingerprint")))
-    # Spark takes the queries for as small as they were before the changes, and would broadcast them.
-    found = asked.join(halves(known, "fingerprint").hint("shuffle_hash"), "bits").where(distance <= radius)
+    # Spark takes the tables for as small as the numbers they come from, and would broadcast one.
+    found = keyed(queries, "query").join(keyed(known, "fingerprint").hint("shuffle_hash"), "key").where(distance <= radius)
     return found.select("query", "fingerprint", distance.alias("distance")).distinct()
 
 
-def _numbers(values: list[int]) -> Column:
+def near_counts(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """For each distinct fingerprint of `queries`, a part of `known`, how many other rows of `known` have one within `radius` bits: fingerprint, n_near."""
+    sizes = known.groupBy("fingerprint").agg(F.count("*").alias("n"))
+    found = near_fingerprints(queries, known, radius).join(sizes, "fingerprint")
+    return found.groupBy(F.col("query").alias("fingerprint")).agg((F.sum("n") - 1).alias("n_near"))
+
+
+def numbers(values: list[int]) -> Column:
     """A constant array; as one text, a long list is no large expression."""
     return F.filter(F.split(F.lit(",".join(map(str, values))), ","), lambda x: x != "").cast("array<long>")
 
 
-def with_next_text(docs: DataFrame, slices: int) -> DataFrame:
-    """doc, text, and next_doc and next_text of the document with the next smaller id; after the smallest comes the largest.
-
-    The ids are cut into about `slices` ranges of equal size. Each range is sorted by itself; its
-    first document is also dealt to the range before, whose last one it follows.
-    """
-    keyed = docs.select(doc_key().alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
-    # Lists of one number for each range. Each range begins with a document, so none is empty.
-    cuts = keyed.agg(F.percentile_approx("doc", [i / slices for i in range(slices)], 10 * slices)).first()[0] or []
-    starts = sorted({*cuts})
-    ranged = keyed.withColumn("range", F.greatest(F.lit(1), F.size(F.filter(_numbers(starts), lambda start: start <= F.col("doc")))))
-    tops = [r["top"] for r in ranged.groupBy("range").agg(F.max("doc").alias("top")).orderBy("range").collect()]
-    last = F.col("doc") == F.element_at(_numbers(tops), F.col("range"))
-    places = F.array(F.struct("range", F.lit(False).alias("guest")), F.when(last, F.struct((F.col("range") % max(1, len(tops)) + 1).alias("range"), F.lit(True).alias("guest"))))
-    dealt = ranged.select("doc", "text", F.explode(F.array_compact(places)).alias("at")).select("doc", "text", "at.*")
-    order = Window.partitionBy("range").orderBy("guest", F.desc("doc"), F.xxhash64("text"))
-    return dealt.select("doc", "text", "guest", F.lead("doc").over(order).alias("next_doc"), F.lead("text").over(order).alias("next_text")).where("not guest").drop("guest")
-
-
-def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fingerprints follow an edit: each document's second half is replaced by the start of the next document's text.
-
-    Returns doc_id, n_chars, edited_sha256, both fingerprints in hexadecimal, the likeness of the
-    document's to the edited text's (near_edited) and to the next document's (near_next); and, for
-    each document whose id is divisible by 100, how many other documents have a fingerprint within
-    RADIUS bits of its own (n_near), null for others.
-    """
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    half = F.floor(F.length("text") / 2)
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    pairs = with_next_text(docs, 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))).select("doc", "next_doc", F.length("text").alias("n_chars"), "text", edited.alias("edited"))
-    both = pairs.select("doc", "next_doc", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.posexplode(F.array("text", "edited")).alias("kind", "text"))
-    each = fingerprints(both, "text", "doc", "next_doc", "n_chars", "edited_sha256", "kind")
-    of = [F.max(F.when(F.col("kind") == i, F.col("fingerprint"))).alias(name) for i, name in enumerate(("fingerprint", "edited"))]
-    table = written(each.groupBy("doc", "next_doc", "n_chars", "edited_sha256").agg(*of), "fingerprints")
-
-    following = table.select(F.col("doc").alias("next_doc"), F.col("fingerprint").alias("next"))
-    sizes = table.groupBy("fingerprint").agg(F.count("*").alias("n"))
-    asked = table.where("doc % 100 = 0")
-    near = near_fingerprints(asked, table).join(sizes, "fingerprint").groupBy(F.col("query").alias("fingerprint")).agg((F.sum("n") - 1).alias("n_near"))
-    out = table.join(following, "next_doc", "left").join(near, "fingerprint", "left")
-    text = lambda c: F.lpad(F.hex(c), 16, "0")
-    return out.select(
-        F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256", text("fingerprint").alias("fingerprint"), text("edited").alias("edited_fingerprint"),
-        likeness(F.col("fingerprint"), F.col("edited")).alias("near_edited"), likeness(F.col("fingerprint"), F.col("next")).alias("near_next"), F.when(F.col("doc") % 100 == 0, F.col("n_near")).alias("n_near"))
+def hex_text(fingerprint: str) -> Column:
+    """A fingerprint as 16 hexadecimal digits."""
+    return F.lpad(F.hex(fingerprint), 16, "0")

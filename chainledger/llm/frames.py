@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +23,21 @@ def bounded_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+_held: dict = {}
+
+
+def remembered(key: Hashable, make: Callable):
+    """What `make` gave for `key`, kept in this Python worker from task to task.
+
+    Only the last key is held: once tasks of another operator begin, what the one before had
+    gathered is let go, so that a worker never holds the memories of two.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
 def doc_key(column: str = "doc_id") -> Column:
     """A document id as a long that is never null."""
     return F.coalesce(F.col(column).cast("long"), F.lit(NO_ID))

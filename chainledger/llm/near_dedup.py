@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainledger.llm.components import connected_components
-from chainledger.llm.frames import bounded_batches, byte_texts, free_name, kept, text_key, written
+from chainledger.llm.frames import bounded_batches, byte_texts, free_name, kept, remembered, text_key, written
 
 BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
@@ -102,7 +102,7 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
 def signatures(docs: DataFrame, words: int) -> DataFrame:
     """For each row of `docs`: doc, whether that is an id (`named`), n_shingles, a 128-bit hash of the set in two longs, and the registers (null for an empty set)."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = remembered("word hashes", WordHashes)
         for batch in batches:
             sets = [shingles(t, words, hashes) for t in byte_texts(batch.column("text"))]
             whole = np.frombuffer(b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets), "<i8").reshape(-1, 2)
@@ -211,7 +211,7 @@ def _grouped(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     candidates = members.select("doc").distinct()
 
     def item_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes = remembered("word hashes", WordHashes)
         for batch in batches:
             items = pa.array([shingles(t, words, hashes).view(np.int64) for t in byte_texts(batch.column("text"))], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("doc"), items], ["doc", "items"])

@@ -23,7 +23,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainledger.llm.frames import NO_ID, bounded_batches, doc_key, scratch_path, written
+from chainledger.llm.frames import NO_ID, bounded_batches, doc_key, remembered, scratch_path, written
 from chainledger.llm.pieces import JOINABLE, PieceIds
 
 LENGTH = 2048
@@ -67,6 +67,12 @@ class JoinedEncoder:
         return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
+def joined_pieces(specification: str) -> tuple[PieceIds, int]:
+    """An encoder that remembers pieces, and the size of its vocabulary."""
+    encoder = JoinedEncoder(specification)
+    return PieceIds(encoder), encoder.vocabulary
+
+
 def file_schema(length: int, vocabulary: int) -> pa.Schema:
     bits = pa.list_(pa.bool_(), length)
     return pa.schema([("ids", pa.list_(pa.uint16() if vocabulary <= 1 << 16 else pa.uint32(), length)), ("mask", bits), ("ends", bits), ("documents", pa.list_(pa.int64()))])
@@ -132,11 +138,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-        out, first, n, encoder = None, None, 0, None
+        out, first, n = None, None, 0
+        encode, size = remembered(("joined pieces", specification.value), lambda: joined_pieces(specification.value))
+        vocabulary = max(size, end_id + 1)
         for batch in batches:
-            if encoder is None:
-                encoder = JoinedEncoder(specification.value)
-                encode, vocabulary = PieceIds(encoder), max(encoder.vocabulary, end_id + 1)
             names = batch.column("doc").to_pylist()
             for doc, tie, ids in zip(names, batch.column("tie").to_pylist(), encode([t or "" for t in batch.column("text").to_pylist()])):
                 if out is None:
@@ -181,8 +186,8 @@ def stored_documents(files: DataFrame) -> DataFrame:
                     doc, at, n, crc = (np.array(c, np.int64) for c in zip(*rows))
                     yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(at + start), pa.array(n), pa.array(crc)], ["doc", "start", "n_tokens", "ids_crc32"])
 
-    # One task for each few files.
-    spread = files.select("path", "start").repartition(F.col("path"))
+    # A number of partitions given outright is kept; adaptive execution would read these few rows, and so all files, in one task.
+    spread = files.select("path", "start").repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
     return spread.mapInArrow(read, "doc long, start long, n_tokens long, ids_crc32 long").select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "start", "n_tokens", "ids_crc32")
 
 

@@ -10,6 +10,7 @@ The model is fitted on a bounded sample of labelled documents and applied to eve
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chainledger.llm.frames import bounded_batches, byte_texts
+from chainledger.llm.frames import bounded_batches, byte_texts, remembered
 
 BUCKETS = 1 << 20
 STEMS = (5, 6, 7, 8)
@@ -174,13 +175,14 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, out: str = "toxicity")
     term. Equal texts score equally.
     """
     bounded_batches(docs.sparkSession)
-    docs = docs.drop(out)
+    docs, own = docs.drop(out), uuid.uuid4().hex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        neutral, telling = set(), {}
+        neutral, telling = remembered(("words of a toxicity model", own), lambda: (set(), {}))
         for batch in batches:
             if len(neutral) + len(telling) > MEMO_WORDS:
-                neutral, telling = set(), {}
+                neutral.clear()
+                telling.clear()
             scores = model.score(byte_texts(batch.column("text")), neutral, telling)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, out])
 

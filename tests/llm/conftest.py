@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from chainledger.llm import frames
@@ -16,3 +18,8 @@ def frame(spark):
 def small_batches(monkeypatch):
     """Batches of a few rows, so that small tables cross their borders."""
     monkeypatch.setattr(frames, "BATCH_ROWS", 3)
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    return os.environ["TEST_DATA_DIR"]

@@ -1,9 +1,11 @@
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from chainledger.llm.fingerprints import RADIUS, fingerprints, near_fingerprints, with_next_text
+from chainledger.llm.fingerprints import RADIUS, fingerprints, near_fingerprints
 from chainledger.llm.sharding import lookup_table, with_shards
 
 
@@ -65,10 +67,18 @@ def test_search_finds_all_within_the_radius(frame, radius):
     assert got == {(signed(a), signed(b)) for a in known for b in known if bin(a ^ b).count("1") <= radius}
 
 
-@pytest.mark.parametrize("slices", [1, 4, 50])
-def test_next_texts_over_all_ranges(frame, slices):
-    ids = random.Random(2).sample(range(-50, 10 ** 12), 37)
-    out = with_next_text(frame([(i, f"text {i}") for i in ids], "doc_id long, text string"), slices).collect()
-    ids.sort(reverse=True)
-    assert {r["doc"]: (r["next_doc"], r["next_text"]) for r in out} == {a: (b, f"text {b}") for a, b in zip(ids, [*ids[1:], ids[0]])} and len(out) == 37
-    assert with_next_text(frame([], "doc_id long, text string"), slices).collect() == []
+def test_near_documents_have_near_fingerprints(spark, data_root):
+    """Nearly all documents with 80 % of their five-word runs in common are found within the radius."""
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select(F.col("doc_id").alias("id"), "text")
+    sets, holders = {}, defaultdict(list)
+    for row in docs.collect():
+        words = row["text"].lower().split()
+        sets[row["id"]] = {hash(tuple(words[i:i + 5])) for i in range(len(words) - 4)}
+        for run in sets[row["id"]]:
+            holders[run].append(row["id"])
+    # Passages in very many documents don't tell which are near.
+    pairs = {(a, b) for own in holders.values() if len(own) < 50 for a, b in combinations(sorted(own), 2)}
+    near = [(a, b) for a, b in pairs if sets[a] != sets[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    got = {r["id"]: r["fingerprint"] for r in fingerprints(docs, "text", "id").collect()}
+    close = sum(bin((got[a] ^ got[b]) & (1 << 64) - 1).count("1") <= RADIUS for a, b in near)
+    assert len(near) > 100 and close >= 0.9 * len(near)
