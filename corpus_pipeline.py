@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainledger.llm.bpe import with_decoded_text, with_token_ids
+from chainledger.llm.bpe import with_token_ids
 from chainledger.llm.decontaminate import without_benchmark_documents
 from chainledger.llm.frames import free_name, written
 from chainledger.llm.line_dedup import without_repeated_lines
@@ -25,8 +25,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that a document with a smaller id also has."""
-    cut = without_repeated_lines(docs)
+    """Drop lines that a document with a smaller id also has, and documents that have no text left by that."""
+    lost = free_name(docs, "lost")
+    cut = without_repeated_lines(docs, dropped=lost)
+    cut = cut.where((F.col(lost) == 0) | F.col("text").rlike(r"[^ \t\n\r\f\x0B]")).drop(lost)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
@@ -42,7 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the token ids of each text; `text` is what they decode to, which is what a model will see."""
-    return with_decoded_text(with_token_ids(docs))
+    return with_token_ids(docs, decoded="text")
 
 
 STAGES = [
