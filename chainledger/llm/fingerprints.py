@@ -66,17 +66,21 @@ def near_fingerprints(queries: DataFrame, known: DataFrame, radius: int = RADIUS
     tables with keys of 16 bits.
     """
     masks = numbers(block_masks(radius, blocks_to_agree(radius, known.select("fingerprint").distinct().count())))
+    differ = F.col("query").bitwiseXOR(F.col("fingerprint"))
     tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def keyed(table: DataFrame, name: str) -> DataFrame:
         # Few numbers become many rows here, so they are spread over a fixed number of tasks first.
         values = table.select(F.col("fingerprint").alias(name)).dropna().distinct().repartition(tasks, name)
-        return values.select(name, F.explode(F.transform(masks, lambda mask: F.xxhash64(mask, F.col(name).bitwiseAND(mask)))).alias("key"))
+        keys = F.posexplode(F.transform(masks, lambda mask: F.xxhash64(mask, F.col(name).bitwiseAND(mask))))
+        return values.select(name, keys.alias("table", "key"))
 
-    distance = F.bit_count(F.col("query").bitwiseXOR(F.col("fingerprint")))
+    # Two fingerprints may meet in several tables; only the first one counts.
+    first = F.array_position(F.transform(masks, lambda mask: differ.bitwiseAND(mask) == 0), True) - 1
     # Spark takes the tables for as small as the numbers they come from, and would broadcast one.
-    found = keyed(queries, "query").join(keyed(known, "fingerprint").hint("shuffle_hash"), "key").where(distance <= radius)
-    return found.select("query", "fingerprint", distance.alias("distance")).distinct()
+    tables = keyed(known, "fingerprint").drop("table").hint("shuffle_hash")
+    found = keyed(queries, "query").join(tables, "key").where((F.bit_count(differ) <= radius) & (first == F.col("table")))
+    return found.select("query", "fingerprint", F.bit_count(differ).alias("distance"))
 
 
 def near_counts(queries: DataFrame, known: DataFrame, radius: int = RADIUS) -> DataFrame:
