@@ -166,8 +166,7 @@ class LedgerConfig:
     royalty_currencies: tuple[str, ...] = ("ETH", "WETH")
     allocation: tuple[AllocationStep, ...] = field(default_factory=default_allocation)
     supply_groups: tuple[tuple[str, tuple[str, ...]], ...] = field(default_factory=default_supply_groups)
-    total_supply: float = 100_000_000.0
-    team_reserve: float = 20_000_000.0
+    team_share: int = 5  # the team gets one part in so many of all tokens
     treasury_wallets: tuple[str, ...] = ("treasury_a", "treasury_b", "treasury_c")
     governance_space: str = "qx-artfund.eth"
     quorum: float = 500_000.0

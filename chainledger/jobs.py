@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainledger.config import DEFAULT as CFG
+from chainledger.functions.columns import in_range
 from chainledger.operators import audit as AU
 from chainledger.operators import minted as MI
 from chainledger.operators import rewards as RW
@@ -30,12 +31,15 @@ from chainledger.plans import market as MK
 from chainledger.operators import sketches as SK_
 from chainledger.plans import collabs as CO
 from chainledger.plans import export as EX
+from chainledger.plans import history as HI
 from chainledger.plans import refresh as RF
 from chainledger.plans import revenue as RV
+from chainledger.plans import venues as VE
 from chainledger.plans import wide as WD
 from chainledger.sources import loader as LD
 from chainledger.sources.sinks import publish_and_read
 from chainledger.sources.tables import Tables
+from chainledger.streaming import late as LA
 from chainledger.streaming import streams as ST
 from chainledger.streaming.changelog import stream_root
 
@@ -345,8 +349,30 @@ def approx_distinct_tokens_traded(spark: SparkSession, data_dir: str) -> DataFra
     return SK_.approx_distinct(rows, "period", key, "tokens_estimate").orderBy("period")
 
 
+def active_wallets_by_range(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, lengths: tuple[int, ...] = (1, 4, 13, 52)) -> DataFrame:
+    """Distinct reward claimers and token traders over ranges of weeks; the weekly summaries are kept as a table for other ranges."""
+    t = _t(spark, data_dir)
+    claims = RW.reward_rows(t.traces, t.token_transfers, CFG, as_of).where(F.col("feed").isin("eth", "token")).select("week_end", F.lit("claimers").alias("group"), F.col("receiver").alias("wallet"))
+    swaps = MK.token_swaps(t.dex_trades, CFG).where(in_range(F.col("block_time"), CFG.start, as_of)).select("week_end", F.lit("traders").alias("group"), F.col("taker").alias("wallet"))
+    summaries = publish_and_read(SK_.weekly_summaries(claims.unionByName(swaps), "week_end", "group", F.col("wallet")), "weekly_wallet_summaries")
+    return SK_.distinct_in_ranges(summaries, [*lengths], "claimers", "traders").orderBy("week_end", "weeks")
+
+
 # Streams
 
+def stream_collab_revenue(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return LA.stream_collab_revenue(spark, data_dir, stream_root(spark, "stream_collab_revenue", data_dir), CFG, as_of)
+
+
+def stream_active_stakers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    spine = WK.week_spine(_t(spark, data_dir).prices, CFG, as_of)
+    return LA.stream_active_stakers(spark, data_dir, stream_root(spark, "stream_active_stakers", data_dir), CFG, as_of, spine)
+
+
+def stream_reward_close(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return LA.stream_reward_close(spark, data_dir, stream_root(spark, "stream_reward_close", data_dir), CFG, as_of)
+
+
 def stream_weekly_burns(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     root = stream_root(spark, "stream_weekly_burns", data_dir)
     return ST.stream_weekly_burns(spark, data_dir, root, CFG, as_of)
@@ -413,5 +439,23 @@ def treasury_statement(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return publish_and_read(AC.treasury_statement(_t(spark, data_dir), CFG, as_of), "treasury_statement", partition_by=["week_end"])
 
 
+def venue_sales_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return VE.venue_sales_report(spark.read.parquet(f"{data_dir}/venue_trades.parquet"), _t(spark, data_dir).nft_trades, CFG, as_of)
+
+
+def treasury_realised_gains(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    return HI.realised_gains(AC.treasury_statement(_t(spark, data_dir), CFG, as_of))
+
+
+def treasury_flows_by_vote(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return HI.flows_by_vote(AC.treasury_statement(t, CFG, as_of), t.proposals, CFG)
+
+
+def wallet_balance_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The balance of every wallet after each transfer, written as a table that replaces the previous run's."""
+    return publish_and_read(HI.wallet_balance_history(_t(spark, data_dir).token_transfers, as_of), "wallet_balance_history")
+
+
 def member_profile(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     return AC.member_profile(_t(spark, data_dir), CFG, as_of)

@@ -100,22 +100,33 @@ def fee_revenue(fees: DataFrame, cfg: LedgerConfig, as_of: datetime) -> DataFram
                                         F.sum("number_of_items").alias("items"))
 
 
-def stablecoin_payments(transfers: DataFrame, cfg: LedgerConfig) -> DataFrame:
-    """The collaboration's USDC payments to the treasury on mainnet, all time."""
+def stablecoin_receipts(transfers: DataFrame, cfg: LedgerConfig) -> DataFrame:
+    """All USDC payments to the treasury on mainnet, all time."""
     return transfers.where((F.col("blockchain") == "ethereum") & (F.col("contract_address") == F.lit(cfg.a("usdc")))
-                           & (F.col("from") == F.lit(cfg.a("collab_usdc_payer")))
                            & (F.col("to") == F.lit(cfg.a("treasury_a"))))
 
 
+def stablecoin_payments(transfers: DataFrame, cfg: LedgerConfig) -> DataFrame:
+    """Those of the collaboration."""
+    return stablecoin_receipts(transfers, cfg).where(F.col("from") == F.lit(cfg.a("collab_usdc_payer")))
+
+
 def stablecoin_to_native_minute(transfers: DataFrame, prices: DataFrame, cfg: LedgerConfig,
                                 as_of: datetime) -> DataFrame:
     """USDC payments converted at the native price of their minute; equal payments of a week collapse."""
     pay = stablecoin_payments(transfers, cfg).where(in_range(F.col("evt_block_time"), cfg.start, as_of)).select(
         F.date_trunc("minute", F.col("evt_block_time")).alias("minute"), "value",
         week_end(F.col("evt_block_time"), cfg.start).alias("week_end"))
-    px = prices.where((F.col("contract_address") == F.lit(cfg.a("native"))) & F.col("price").isNotNull()).select(
-        "minute", "price")
-    matched = px.join(pay, "minute")
+    return native_amounts(native_quotes(prices, cfg).join(pay, "minute"))
+
+
+def native_quotes(prices: DataFrame, cfg: LedgerConfig) -> DataFrame:
+    """The native currency's prices by minute."""
+    return prices.where((F.col("contract_address") == F.lit(cfg.a("native"))) & F.col("price").isNotNull()).select("minute", "price")
+
+
+def native_amounts(matched: DataFrame) -> DataFrame:
+    """Stablecoin payments with a price, converted at the highest price of all equal payments of a week, which count once."""
     agg = matched.groupBy("week_end", "value").agg(F.max("price").alias("eth_price"))
     usdc = units_to_double(F.col("value"), 6)
     return agg.select("week_end", usdc.alias("usdc_amount"), "eth_price",
@@ -125,27 +136,31 @@ def stablecoin_to_native_minute(transfers: DataFrame, prices: DataFrame, cfg: Le
 
 def stablecoin_to_native_weekly(transfers: DataFrame, prices: DataFrame, cfg: LedgerConfig,
                                 as_of: datetime) -> DataFrame:
+    """The collaboration's USDC payments at their week's native price."""
+    return stablecoin_at_weekly_price(stablecoin_payments(transfers, cfg), prices, cfg, as_of).drop("from")
+
+
+def stablecoin_at_weekly_price(payments: DataFrame, prices: DataFrame, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
     """USDC payments converted at the highest native price of their Tuesday-00:00 week.
 
     Prices are reduced to one row per price week before the join; a week whose prices are
     all NULL converts at 1.
     """
     anchor = cfg.start.replace(hour=0, minute=0)
-    pay = stablecoin_payments(transfers, cfg).select(
-        "evt_tx_hash", "evt_block_time", "value", week_end(F.col("evt_block_time"), anchor).alias("price_week"))
+    pay = payments.select(
+        "from", "evt_tx_hash", "evt_block_time", "value", week_end(F.col("evt_block_time"), anchor).alias("price_week"))
     px = prices.where((F.col("contract_address") == F.lit(cfg.a("native")))
                       & (F.col("minute") >= ts_lit(anchor)) & (F.col("minute") <= ts_lit(as_of)))
     weekly = px.groupBy(week_end(F.col("minute"), anchor).alias("price_week")).agg(
         F.coalesce(F.max("price"), F.lit(1.0)).alias("eth_price"))
     joined = pay.join(weekly, "price_week")
     usdc = units_to_double(F.col("value"), 6)
-    return joined.select("evt_tx_hash", F.to_date(F.col("evt_block_time")).alias("pay_date"),
+    return joined.select("from", "evt_tx_hash", F.to_date(F.col("evt_block_time")).alias("pay_date"),
                          usdc.alias("usdc_amount"), "eth_price", F.try_divide(usdc, F.col("eth_price")).alias("native_amount"))
 
 
-def collab_ledger(trades: DataFrame, traces: DataFrame, transfers: DataFrame, prices: DataFrame,
-                  cfg: LedgerConfig, as_of: datetime) -> DataFrame:
-    """Collaboration revenue by rule: royalties, the shared sale, native payments and converted USDC."""
+def collab_sales(trades: DataFrame, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
+    """Royalties on the collaborations' contracts, and sales of the shared work: rule, block_time, revenue, quantity."""
     royalty_on = cfg.many(("collab_1", "collab_2", "collab_3"))
     c4 = cfg.a("collab_4")
     t = trades.where(F.col("nft_contract_address").isin(royalty_on + [c4])
@@ -156,14 +171,23 @@ def collab_ledger(trades: DataFrame, traces: DataFrame, transfers: DataFrame, pr
                  & (F.col("tx_from") == F.lit(cfg.a("collab_sender"))))
     rule = F.when(is_royalty, F.lit("royalty")).when(is_shared, F.lit("shared_sale"))
     revenue = F.when(is_royalty, F.col("royalty_fee_amount")).otherwise(F.col("amount_original") * F.lit(cfg.collab_share))
-    trade_rows = t.select(rule.alias("rule"), F.col("block_time"), revenue.alias("revenue"),
-                          F.col("number_of_items").cast("bigint").alias("quantity")).where(F.col("rule").isNotNull())
+    return t.select(rule.alias("rule"), F.col("block_time"), revenue.alias("revenue"),
+                    F.col("number_of_items").cast("bigint").alias("quantity")).where(F.col("rule").isNotNull())
+
+
+def collab_payments(traces: DataFrame, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
+    """Native payments of the collaboration to the treasury, in the same columns."""
     pay = traces.where((F.col("blockchain") == "ethereum") & (F.col("from") == F.lit(cfg.a("collab_payer")))
                        & (F.col("to") == F.lit(cfg.a("treasury_a"))) & (F.col("value") > 0)
                        & in_range(F.col("block_time"), cfg.start, as_of))
-    pay_rows = pay.select(F.lit("payment").alias("rule"), "block_time",
-                          units_to_double(F.col("value")).alias("revenue"), F.lit(1).cast("bigint").alias("quantity"))
-    rows = trade_rows.unionByName(pay_rows).withColumn("week_end", week_end(F.col("block_time"), cfg.start))
+    return pay.select(F.lit("payment").alias("rule"), "block_time",
+                      units_to_double(F.col("value")).alias("revenue"), F.lit(1).cast("bigint").alias("quantity"))
+
+
+def collab_ledger(trades: DataFrame, traces: DataFrame, transfers: DataFrame, prices: DataFrame,
+                  cfg: LedgerConfig, as_of: datetime) -> DataFrame:
+    """Collaboration revenue by rule: royalties, the shared sale, native payments and converted USDC."""
+    rows = collab_sales(trades, cfg, as_of).unionByName(collab_payments(traces, cfg, as_of)).withColumn("week_end", week_end(F.col("block_time"), cfg.start))
     usdc = stablecoin_to_native_minute(transfers, prices, cfg, as_of).select(
         F.lit("stablecoin").alias("rule"), "week_end", F.lit(None).cast("timestamp").alias("block_time"),
         F.col("native_amount").alias("revenue"), "quantity")

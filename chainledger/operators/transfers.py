@@ -7,7 +7,6 @@ binary rounding and balances compare exactly against zero.
 from __future__ import annotations
 
 from datetime import datetime
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +15,10 @@ from chainledger.config import LedgerConfig
 from chainledger.functions.columns import in_range, ts_lit, units_exact, units_rounded, units_to_double, week_end
 
 
+#: The group of the zero address, from which all tokens come.
+MINTED = "minted"
+
+
 def token_rows(transfers: DataFrame, cfg: LedgerConfig, chain: str = "ethereum", asset: str = "token") -> DataFrame:
     """Transfers of one asset on one chain; both tests are pushed into the scan."""
     return transfers.where((F.col("blockchain") == chain) & (F.col("contract_address") == F.lit(cfg.a(asset))))
@@ -156,15 +159,16 @@ def running_balances(balance_units: DataFrame) -> DataFrame:
 def supply_split(balance_units: DataFrame, cfg: LedgerConfig) -> DataFrame:
     """Move the unpaid team reserve from treasury to team, floor buckets at 0, derive circulating.
 
+    The supply is what the zero address has sent: its group, `minted`, holds minus that. A fifth of it is the team's.
+
     Exact base-unit arithmetic; each column is rounded to 4 places of whole tokens at the end.
     """
     names = [n for n, _ in cfg.supply_groups]
-    wide = balance_units.groupBy("week_end").pivot("group_name", names).agg(
+    wide = balance_units.groupBy("week_end").pivot("group_name", [*names, MINTED]).agg(
         F.first("balance_units").alias("b"), F.first("t2t_units").alias("t"))
     zero = F.lit(0).cast("decimal(38,0)")
-    one = 10 ** 18
-    reserve = F.lit(Decimal(int(cfg.team_reserve) * one)).cast("decimal(38,0)")
-    total = F.lit(Decimal(int(cfg.total_supply) * one)).cast("decimal(38,0)")
+    total = (-F.coalesce(F.col(f"{MINTED}_b"), zero)).cast("decimal(38,0)")
+    reserve = (total / F.lit(cfg.team_share)).cast("decimal(38,0)")
     owed = F.greatest(reserve - F.coalesce(F.col("treasury_t"), zero), zero)
     floored = {}
     for n in names:

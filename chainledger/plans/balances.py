@@ -43,9 +43,9 @@ def running_balances(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame
 
 
 def supply_breakdown(t: Tables, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
-    """Weekly split of the fixed token supply into the nine wallet groups and circulating."""
+    """Weekly split of the tokens minted so far into the nine wallet groups and circulating."""
     spine = balance_calendar(t, cfg, as_of)
-    units = TR.group_balance_units(t.token_transfers, spine, cfg, as_of)
+    units = TR.group_balance_units(t.token_transfers, spine, cfg, as_of, groups=(*cfg.supply_groups, (TR.MINTED, ("zero",))))
     return TR.supply_split(units, cfg).orderBy("week_end")
 
 

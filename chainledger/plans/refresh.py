@@ -26,7 +26,8 @@ REPORTS = ("weekly_art_revenue", "weekly_total_revenue", "burns_and_price", "sid
            "period_performance")
 
 
-def build_reports(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFrame, collabs: DataFrame) -> dict[str, DataFrame]:
+def build_reports(t: Tables, every: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFrame, collabs: DataFrame) -> dict[str, DataFrame]:
+    """All reports by name. `every` has all trades, which the collaborations' own contracts need; `t` only the DAO's."""
     return {
         "weekly_art_revenue": RV.weekly_art_revenue(t, cfg, as_of, ledger),
         "weekly_total_revenue": RV.weekly_total_revenue(t, cfg, as_of, ledger),
@@ -34,8 +35,8 @@ def build_reports(t: Tables, cfg: LedgerConfig, as_of: datetime, ledger: DataFra
         "side_revenue_by_source": RV.side_revenue_by_source(t, cfg, as_of),
         "revenue_counters": RV.revenue_counters(t, cfg, as_of, ledger),
         "token_counters": BA.token_counters(t, cfg, as_of),
-        "collab_table": CO.collab_table(t, cfg, as_of, collabs),
-        "collection_counts": CO.collection_counts(t, cfg, collabs),
+        "collab_table": CO.collab_table(every, cfg, as_of, collabs),
+        "collection_counts": CO.collection_counts(every, cfg, collabs),
         "governance_activity": MK.governance_activity(t, cfg),
         "supply_breakdown": BA.supply_breakdown(t, cfg, as_of),
         "treasury_balance": BA.treasury_balance(t, cfg, as_of),
@@ -53,8 +54,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, cfg: LedgerConfig, as_
     The inputs are the raw tables under `data_dir`, or `tables` (such as the loader's clean
     tables from `Tables.from_clean`) with only the DAO's list of collaborations from `data_dir`.
     """
-    # One narrowed copy of the DAO's trades serves every report of the refresh.
-    t = RV.dao_trades(tables if tables is not None else Tables(spark, data_dir), cfg)
+    every = tables if tables is not None else Tables(spark, data_dir)
+    # One narrowed copy of the DAO's trades serves nearly every report of the refresh.
+    t = RV.dao_trades(every, cfg)
     out_root = (out_root or f"{tables_root(spark)}/dashboard").rstrip("/")
     run = new_run_id()
     ledger = cluster_for_partitions(RV.art_ledger(t, cfg, as_of), ["week_end"])
@@ -62,7 +64,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, cfg: LedgerConfig, as_
     ledger = spark.read.schema(ledger.schema).parquet(ledger_path)
     collabs = spark.read.parquet(f"{data_dir}/collaborations.parquet")
     counts = []
-    for name, df in build_reports(t, cfg, as_of, ledger, collabs).items():
+    for name, df in build_reports(t, every, cfg, as_of, ledger, collabs).items():
         version = publish(df, out_root, name, run_id=run)
         counts.append((name, spark.read.schema(df.schema).parquet(version).count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")

@@ -31,13 +31,13 @@ class Tables:
 
         t = cls(spark, clean_root, suffix="")
         t._paths = {name: current_version(spark, clean_root, name) for name in schemas.RAW_TABLES}
-        if missing := [name for name, path in t._paths.items() if path is None]:
-            raise FileNotFoundError(f"no committed version under {clean_root} of: {', '.join(missing)}")
         return t
 
     def path(self, name: str) -> str:
         paths = getattr(self, "_paths", None)
-        if paths and paths.get(name):
+        if paths and name in paths:
+            if paths[name] is None:
+                raise FileNotFoundError(f"no committed version of {name} under {self.root}")
             return paths[name]
         return f"{self.root}/{name}{self.suffix}"
 

@@ -12,6 +12,7 @@ from chainledger.operators.sketches import approx_distinct
 from chainledger.plans import export as EX
 from chainledger.plans.refresh import REPORTS, dashboard_refresh
 from chainledger.sources.loader import load_raw_tables
+from chainledger.sources.sinks import read_published
 from chainledger.sources.tables import Tables
 from compare import assert_same, rows_of_spark
 
@@ -93,12 +94,13 @@ def test_reports_run_on_the_loaders_clean_tables(spark, sf001):
     assert_same(rows_of_spark(clean), rows_of_spark(jobs.burns_and_price(spark, sf001)))
 
 
-def test_refresh_over_clean_tables_matches_refresh_over_raw(spark, sf0001):
-    clean_root = tempfile.mkdtemp(prefix="clean-all-")
+def test_refresh_publishes_what_each_report_returns(spark, sf0001):
+    """Over the loader's clean tables each published table equals its report over the raw ones."""
+    clean_root, out = tempfile.mkdtemp(prefix="clean-all-"), tempfile.mkdtemp(prefix="dash-clean-")
     load_raw_tables(spark, sf0001, clean_root)
-    raw = {r.report: r.row_count for r in
-           dashboard_refresh(spark, sf0001, CFG, CFG.as_of, tempfile.mkdtemp(prefix="dash-raw-")).collect()}
-    clean = {r.report: r.row_count for r in
-             dashboard_refresh(spark, sf0001, CFG, CFG.as_of, tempfile.mkdtemp(prefix="dash-clean-"),
-                               tables=Tables.from_clean(spark, clean_root)).collect()}
-    assert raw == clean
+    counts = {r.report: r.row_count for r in dashboard_refresh(spark, sf0001, CFG, CFG.as_of, out, tables=Tables.from_clean(spark, clean_root)).collect()}
+    assert len(counts) == 15
+    for name in counts:
+        want = rows_of_spark(getattr(jobs, name)(spark, sf0001))
+        assert_same(rows_of_spark(read_published(spark, out, name)), want)
+        assert counts[name] == len(want)

@@ -156,5 +156,6 @@ def test_weekly_side_revenue_stream_over_files_landing_in_two_runs(spark, sf001)
     land(2)
     got = rows_of_spark(ST.stream_weekly_side_revenue(spark, src, root, CFG, CFG.as_of, spine))
     want = rows_of_spark(jobs.side_revenue_by_source(spark, sf001).where(F.col("source") != "Collaborations"))
-    assert len(BatchLog(root, "side").committed(spark)) >= 3
     assert_same(got, want)
+    # A run takes all files that have landed, so there is a batch for each run at least.
+    assert len(BatchLog(root, "side").committed(spark)) >= 2

@@ -14,7 +14,8 @@ def test_wide_report_shape_and_totals(spark, sf001):
     assert len(rows) == jobs.week_spine(spark, sf001).count()
     running = 0.0
     for r in reversed(rows):
-        running += r.art_primary_revenue + r.art_secondary_revenue
+        running += (r.art_primary_revenue + r.art_secondary_revenue + r.collaborations_revenue + r.pipes
+                    + r.access_pass_sales + r.access_pass_royalties)
         assert abs(r.revenue_aggregated - running) < 1e-6
 
 
