@@ -1,10 +1,10 @@
 """Removes long byte strings that occur more than once anywhere in a corpus.
 
-1.  Every text is reduced to anchors: 32-byte strings whose hash is the smallest within reach.
-    Two equal strings of the given length have the same anchor at the same place. Anchors that
-    occur once belong to no repeated string.
-2.  The cutting around an anchor is all that a string with it can cover. Where all cuttings of an
-    anchor are equal, by their hashes, they are repeated as a whole; that settles most copies.
+1.  Every string of the given length belongs to its anchor: of the strings a third as long
+    in it, the one with the smallest hash. Two equal strings have the same anchor at the same place. Anchors are counted
+    first; those that occur once belong to no repeated string and go no further.
+2.  The cutting of an anchor is what its strings cover. Where all cuttings of an anchor are
+    equal, by their hashes, they are repeated as a whole; that settles most copies.
 3.  The bytes of the other cuttings go to shards by their anchor. A shard's suffixes are sorted by
     induced sorting. Those with the length in common with their neighbour are repeats, if they
     don't come from one place of one text.
@@ -27,7 +27,6 @@ from chainledger.llm.frames import bounded_batches, byte_texts, doc_key, free_na
 from chainledger.llm.suffixes import long_common_prefixes, suffix_array
 
 LENGTH = 200
-GRAM = 32
 #: Symbols whose suffixes are sorted together, about.
 SHARD_SYMBOLS = 1_000_000
 #: Different surroundings of one anchor that fit into a shard.
@@ -35,9 +34,14 @@ SHARD_CUTTINGS = 2_000
 _K = 0x9E3779B97F4A7C15
 
 
-def _gram_hashes(codes: np.ndarray) -> np.ndarray:
+def _gram(length: int) -> int:
+    """The length of anchors: a power of two, up to a third of the strings'. Shorter ones would occur in too many different strings."""
+    return 1 << max(1, length // 3).bit_length() - 1
+
+
+def _gram_hashes(codes: np.ndarray, gram: int) -> np.ndarray:
     h, size = codes.astype(np.uint64) + np.uint64(1), 1
-    while size < GRAM:
+    while size < gram:
         h, size = h[:-size] * np.uint64(pow(_K, size, 1 << 64)) + h[size:], 2 * size
     return h ^ (h >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
 
@@ -50,17 +54,20 @@ def _window(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
     return best(values[:len(values) - (size - reach)], values[size - reach:]) if size > reach else values
 
 
-def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the grams that have the smallest hash of all in some string of `length` bytes."""
-    reach = length - GRAM + 1
+def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of all strings of `length` bytes: their hashes, and where the strings of each begin and end to start."""
+    reach = length - _gram(length) + 1
     if len(text) < length:
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    h = _gram_hashes(np.frombuffer(text, np.uint8))
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    h = _gram_hashes(np.frombuffer(text, np.uint8), _gram(length))
     low = _window(h, reach, np.minimum)
     # A gram is the smallest somewhere if the greatest minimum among the strings around it is its own.
     padded = np.concatenate([np.zeros(reach - 1, np.uint64), low, np.zeros(reach - 1, np.uint64)])
     at = np.flatnonzero(_window(padded, reach, np.maximum) == h)
-    return h[at], at
+    # An anchor takes over from the one before as soon as a string holds it, if it is smaller; else once the other is left behind.
+    h = h[at]
+    end = np.append(np.where(h[1:] < h[:-1], at[1:] - reach, at[:-1]) + 1, len(low))
+    return h, np.append(0, end[:-1]), end
 
 
 def _runs(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,32 +100,28 @@ def repeated_in_shard(cuttings: list[bytes], places: np.ndarray, many: np.ndarra
     return of[found], offset[found]
 
 
-def _cutting(text: bytes, at: int, length: int) -> bytes:
-    """What strings of `length` with the anchor at `at` can cover."""
-    return text[max(0, at + GRAM - length):at + length]
-
-
 def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """All anchors, each with a hash of its cutting."""
+    """All anchors, each with its cutting's place in the text and hash."""
     for batch in batches:
         texts = byte_texts(batch.column("text"))
         found = [anchors(t, length) for t in texts]
-        n = [len(h) for h, _ in found]
+        n = [len(h) for h, _, _ in found]
         columns = [np.repeat(batch.column(c).to_numpy(), n) for c in ("doc", "tie")]
-        h, at = (np.concatenate([np.empty(0, t), *(x[i] for x in found)]) for i, t in enumerate((np.uint64, np.int64)))
-        cuttings = np.fromiter((xxhash.xxh3_64_intdigest(_cutting(t, i, length)) for t, (_, spots) in zip(texts, found) for i in spots.tolist()), np.uint64, len(h))
-        ends = np.minimum(at + length, np.repeat([len(t) for t in texts], n)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(h.view(np.int64)), pa.array(at.astype(np.int32)), pa.array(ends), pa.array(cuttings.view(np.int64))], ["doc", "tie", "anchor", "at", "end", "cutting"])
+        h, start, end = (np.concatenate([np.empty(0, t), *(x[i] for x in found)]) for i, t in enumerate((np.uint64, np.int64, np.int64)))
+        end += length - 1
+        whole = np.repeat(np.arange(len(texts)), n).tolist()
+        cuttings = np.fromiter((xxhash.xxh3_64_intdigest(texts[i][a:b]) for i, a, b in zip(whole, start.tolist(), end.tolist())), np.uint64, len(h))
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(h.view(np.int64)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(cuttings.view(np.int64))], ["doc", "tie", "anchor", "start", "end", "cutting"])
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the cuttings at the spots of each text."""
     names = ["anchor", "cutting", "place", "many", "bytes"]
     for batch in batches:
         rows = []
         for text, spots in zip(byte_texts(batch.column("text")), batch.column("spots")):
             for spot in spots.as_py():
-                rows.append((spot["anchor"], spot["cutting"], spot["place"], spot["many"], _cutting(text, spot["at"], length)))
+                rows.append((spot["anchor"], spot["cutting"], spot["place"], spot["many"], text[spot["start"]:spot["end"]]))
                 if len(rows) == 10_000:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
                     rows = []
@@ -174,21 +177,21 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     bounded_batches(docs.sparkSession)
     texts = docs.select(doc_key().alias("doc"), F.xxhash64("text").alias("tie"), "text").where(F.octet_length("text") >= length)
-    found = written(texts.mapInArrow(lambda b: _anchor_rows(b, length), "doc long, tie long, anchor long, at int, end int, cutting long"), "anchors")
-
+    # Finding anchors again costs less than keeping all of them until it is known which repeat.
+    found = texts.mapInArrow(lambda b: _anchor_rows(b, length), "doc long, tie long, anchor long, start int, end int, cutting long")
     # A number for the place of a cutting's first byte; the bytes of one text count on from it.
-    start = F.greatest(F.lit(0), F.col("at") + GRAM - length)
-    place = F.xxhash64("doc", "tie").bitwiseAND(F.lit(-1 << 32)) + start
-    each = found.groupBy("anchor", "cutting").agg(F.min(place).alias("place"), F.max(place).alias("last"))
-    each = written(each.select("anchor", "cutting", "place", (F.col("place") != F.col("last")).alias("many")), "distinct-cuttings")
-    sizes = each.groupBy("anchor").agg(F.count("*").alias("cuttings"), F.max("many").alias("many")).where("many or cuttings > 1").select("anchor", "cuttings")
-    again = written(found.join(sizes, "anchor"), "repeated-anchors")
-
-    # One text gives the bytes of each cutting whose anchor has others.
-    mixed = again.where("cuttings > 1").withColumn("own", place).join(each, ["anchor", "cutting"]).where("own = place")
-    spots = mixed.groupBy("doc", "tie").agg(F.collect_set(F.struct("anchor", "cutting", "at", "place", "many")).alias("spots"))
-    cut = texts.join(spots.hint("shuffle_hash"), ["doc", "tie"]).dropDuplicates(["doc", "tie"]).mapInArrow(lambda b: _cut_out(b, length), "anchor long, cutting long, place long, many boolean, bytes binary")
-    crowded = sizes.where(F.col("cuttings") > SHARD_CUTTINGS).select("anchor")
+    found = found.withColumn("place", F.xxhash64("doc", "tie").bitwiseAND(F.lit(-1 << 32)) + F.col("start"))
+    counted = found.groupBy("anchor").agg(F.min("place").alias("place"), F.max("place").alias("last"), (F.min("cutting") == F.max("cutting")).alias("same"))
+    repeated = written(counted.where("place != last").select("anchor", "same"), "repeated-anchors")
+    again = written(found.drop("place").join(repeated.hint("shuffle_hash"), "anchor"), "repeated-cuttings")
+
+    # One text gives the bytes of each different cutting.
+    place = F.xxhash64("doc", "tie").bitwiseAND(F.lit(-1 << 32)) + F.col("start")
+    mixed = again.where("not same").groupBy("anchor", "cutting").agg(F.min(F.struct(place.alias("place"), "doc", "tie", "start", "end")).alias("one"), F.max(place).alias("last"))
+    each = written(mixed.select("anchor", "cutting", "one.*", (F.col("one.place") != F.col("last")).alias("many")), "distinct-cuttings")
+    spots = each.groupBy("doc", "tie").agg(F.collect_list(F.struct("anchor", "cutting", "start", "end", "place", "many")).alias("spots"))
+    cut = texts.join(spots.hint("shuffle_hash"), ["doc", "tie"]).dropDuplicates(["doc", "tie"]).mapInArrow(_cut_out, "anchor long, cutting long, place long, many boolean, bytes binary")
+    crowded = each.groupBy("anchor").agg(F.count("*").alias("cuttings")).where(F.col("cuttings") > SHARD_CUTTINGS).select("anchor")
     cut = written(cut, "cuttings")
     shards = cut.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "cutting")
     runs = shards.mapInArrow(lambda b: _sorted_shards(b, length), "anchor long, cutting long, begin long, end long")
@@ -196,8 +199,8 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     counted = single.groupBy("hash_a", "hash_b").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.max("many").alias("many")).where("first != last or many > 0").select("hash_a", "hash_b")
     runs = runs.union(single.join(counted, ["hash_a", "hash_b"]).select("anchor", "cutting", "begin", (F.col("begin") + length).alias("end")))
 
-    placed = again.where("cuttings > 1").drop("end").join(runs, ["anchor", "cutting"]).select("doc", "tie", (start + F.col("begin")).alias("begin"), (start + F.col("end")).alias("end"))
-    whole = again.where("cuttings = 1").select("doc", "tie", start.cast("long").alias("begin"), F.col("end").cast("long").alias("end"))
+    placed = again.where("not same").drop("end").join(runs, ["anchor", "cutting"]).select("doc", "tie", (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))
+    whole = again.where("same").select("doc", "tie", F.col("start").cast("long").alias("begin"), F.col("end").cast("long").alias("end"))
     spans = placed.union(whole).select("doc", "tie", F.struct("begin", "end").alias("run"))
     return spans.groupBy("doc", "tie").agg(F.sort_array(F.collect_set("run")).alias("runs")).mapInArrow(_merged, "doc long, tie long, runs array<struct<begin: long, end: long>>")
 
