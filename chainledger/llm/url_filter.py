@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainledger.llm.components import connected_components
+from chainledger.llm.frames import written
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -54,10 +55,27 @@ def canonical(url: Column) -> Column:
     return F.concat(F.lit("https://"), F.regexp_replace(host(url), r"^(?:www|m)\.", ""), plain, F.when(query != "", F.concat(F.lit("?"), F.rtrim(query, F.lit("&")))).otherwise(""))
 
 
+def resolved(link: Column, url: Column) -> Column:
+    """The address that a link on page `url` leads to, also one relative to the page; null for none, such as mailto: links and the page itself."""
+    origin, scheme = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), F.regexp_extract(url, r"(?s)^(.*?:)//", 1)
+    # The path from the root on, then . and .. taken out step by step.
+    way = F.regexp_extract(link, r"(?s)^[^?#]*", 0)
+    segments = F.split(F.when(way.startswith("/"), way).otherwise(F.concat(F.regexp_extract(path(url), r"(?s)^.*/", 0), way)), "/")
+
+    def step(done: Column, segment: Column) -> Column:
+        return F.when(segment == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(segment.isin(".", ""), done).otherwise(F.concat(done, F.array(segment)))
+
+    plain = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
+    closing = F.when((plain != "") & F.element_at(segments, -1).isin("", ".", ".."), "/").otherwise("")
+    rest = F.regexp_extract(link, r"(?s)\?.*$", 0)
+    return (F.when((link == "") | link.startswith("#"), None).when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link).when(link.startswith("//"), F.concat(scheme, link))
+            .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None).when(link.startswith("?"), F.concat(origin, path(url), link))
+            .otherwise(F.concat(origin, F.lit("/"), plain, closing, rest)))
+
+
 def _target(html: Column, tag: str, value: str, url: Column) -> Column:
-    """The address in the first such tag; one that starts with a slash is on the page's own host."""
-    link = F.regexp_extract(F.regexp_extract(html, tag, 0), value, 1)
-    return F.when(link.rlike("^/[^/]"), F.concat(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0), link)).when(link.contains("://"), link)
+    """The address in the first such tag."""
+    return resolved(F.regexp_extract(F.regexp_extract(html, tag, 0), value, 1), url)
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
@@ -93,7 +111,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     of addresses. Only page_id, url and html of `pages` are read. Pages without an address, and
     those that neither a rule nor an alias's rule covers, are allowed. Repeated rows get one verdict.
     """
-    links = alias_links(pages)
+    # Written once, since finding them means searching all pages.
+    links = written(alias_links(pages), "alias-links")
     components = connected_components(links if redirects is None else links.union(redirects.select("a", "b")))
     urls = pages.select("url").dropna().union(links.select("b")).distinct()
     known = urls.join(ruled(urls, rules), "url", "left").join(components.select(F.col("a").alias("url"), F.col("b").alias("component")), "url", "left").withColumn("component", F.coalesce("component", "url"))
