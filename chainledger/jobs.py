@@ -439,6 +439,18 @@ def treasury_statement(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return publish_and_read(AC.treasury_statement(_t(spark, data_dir), CFG, as_of), "treasury_statement", partition_by=["week_end"])
 
 
+def artwork_provenance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return HI.artwork_provenance(SA.art_sales(t.nft_trades, t.logs, t.transactions, CFG, as_of), spark.read.parquet(f"{data_dir}/nft_mints.parquet"))
+
+
+def staker_reward_shares(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The payout list of the weekly rewards, written as a table that replaces the previous run's."""
+    t = _t(spark, data_dir)
+    shares = SK.reward_shares(SK.stake_ledger(t.token_transfers, CFG), RV.weekly_total_revenue(t, CFG, as_of), RV.calendar(t, CFG, as_of), CFG, as_of)
+    return publish_and_read(shares, "staker_reward_shares", partition_by=["week_end"])
+
+
 def venue_sales_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     return VE.venue_sales_report(spark.read.parquet(f"{data_dir}/venue_trades.parquet"), _t(spark, data_dir).nft_trades, CFG, as_of)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainledger.config import LedgerConfig
-from chainledger.functions.columns import ts_lit, week_end
+from chainledger.functions.columns import ts_lit, units_exact, week_end
 from chainledger.operators.transfers import token_rows
 
 
@@ -83,3 +83,23 @@ def cohorts_of(firsts: DataFrame, spine: DataFrame, cfg: LedgerConfig) -> DataFr
     weekly = firsts.where(F.col("first").isNotNull()).groupBy(
         week_end(F.col("first"), cfg.start).alias("week_end")).agg(F.count(F.lit(1)).alias("new_stakers"))
     return weekly.join(F.broadcast(spine.select("week_end")), "week_end").select("week_end", "new_stakers")
+
+
+def reward_shares(ledger: DataFrame, revenue: DataFrame, spine: DataFrame, cfg: LedgerConfig, as_of: datetime) -> DataFrame:
+    """Each week's active rewards, dealt to all wallets with a stake after that week in proportion to it.
+
+    `revenue` has active_rewards by week_end. Balances are known for weeks with movements; each
+    lasts until the wallet's next one. A wallet has one row a week at most, so its running total is a small window.
+    """
+    weeks = F.broadcast(spine.select("week_end", F.row_number().over(Window.orderBy("week_end")).alias("number")))
+    by_wallet = Window.partitionBy("wallet").orderBy("number")
+    changes = wallet_week_balances(ledger, spine, cfg, as_of).join(weeks.withColumnRenamed("week_end", "week"), "week")
+    last = F.coalesce(F.lead("number").over(by_wallet) - 1, F.lit(spine.count()))
+    held = changes.select("wallet", "balance", "number", last.alias("last")).where("balance > 0").select("wallet", "balance", F.explode(F.sequence("number", "last")).alias("number"))
+    # One row for each week.
+    total = F.broadcast(held.groupBy("number").agg(F.sum("balance").alias("total")))
+    rewards = F.broadcast(revenue.select("week_end", "active_rewards"))
+    shared = held.join(total, "number").join(weeks, "number").join(rewards, "week_end", "left").withColumn("share", F.col("balance").cast("double") / F.col("total").cast("double"))
+    shared = shared.withColumn("reward_eth", F.col("share") * F.coalesce("active_rewards", F.lit(0.0)))
+    return shared.select("week_end", "wallet", units_exact(F.col("balance")).alias("staked_balance"), "share", "reward_eth",
+                         F.sum("reward_eth").over(by_wallet.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative_reward_eth"))

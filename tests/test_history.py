@@ -130,3 +130,39 @@ def test_each_venue_sale_counts_once(spark, sf001):
     assert got == [(b"x", 1.0, "v", 5.0), (b"x", 2.0, "v", None), (b"x", 4.0, "p", None), (b"y", 1.0, "p", None), (b"z", 3.0, "v", 0.0)]
     report = jobs.venue_sales_report(spark, sf001).collect()
     assert report and {r.venue for r in report} >= {"rarefield", "harborline"} and all(r.royalties >= 0 for r in report)
+
+
+def test_provenance_follows_each_artwork(spark, sf001):
+    from chainledger.operators.sales import art_sales
+    t = Tables(spark, sf001)
+    sales = art_sales(t.nft_trades, t.logs, t.transactions, CFG, CFG.as_of).collect()
+    mints = defaultdict(list)
+    for r in spark.read.parquet(f"{sf001}/nft_mints.parquet").collect():
+        mints[r.nft_contract_address, r.token_id].append(r.block_time)
+    rows = {(r.nft_contract_address, r.token_id, r.block_time, r.tx_hash, r.seller, r.buyer, r.gross, r.currency_symbol) for r in sales}
+    want, last = [], {}
+    for row in sorted(rows, key=lambda r: [(x is not None, x) for x in r]):
+        work, (time, tx, seller, buyer, gross, currency) = row[:2], row[2:]
+        number, before = last.get(work, (0, None))
+        extra = (None,) * 4
+        if before:
+            same = (currency or "").removeprefix("W") == (before[5] or "").removeprefix("W") != ""
+            extra = (before[4], gross - before[4] if same and None not in (gross, before[4]) else None, (time - before[0]) // dt.timedelta(seconds=1), None if None in (seller, before[3]) else seller == before[3])
+        last[work] = number + 1, row[2:]
+        want.append((*work, number + 1, time, tx, seller, buyer, gross, currency, *extra, min(mints.get(work, [None]))))
+    got = [tuple(r) for r in jobs.artwork_provenance(spark, sf001).collect()]
+    assert max(r[2] for r in got) > 1 and sorted(got, key=lambda r: r[:3]) == sorted(want, key=lambda r: r[:3])
+
+
+def test_reward_shares_add_up(spark, sf001):
+    rows = jobs.staker_reward_shares(spark, sf001).collect()
+    revenue = {r.week_end: r.active_rewards for r in jobs.weekly_total_revenue(spark, sf001).collect()}
+    active = {r.week_end: r.active_stakers for r in jobs.active_holders(spark, sf001).collect()}
+    weeks, running = defaultdict(list), defaultdict(float)
+    for r in sorted(rows, key=lambda r: r.week_end):
+        weeks[r.week_end].append(r)
+        running[r.wallet] += r.reward_eth
+        assert r.staked_balance > 0 and abs(r.cumulative_reward_eth - running[r.wallet]) < 1e-9
+    assert {w: len(x) for w, x in weeks.items()} == {w: n for w, n in active.items() if n}
+    for week, own in weeks.items():
+        assert abs(sum(r.share for r in own) - 1) < 1e-9 and abs(sum(r.reward_eth for r in own) - (revenue[week] or 0)) < 1e-9
