@@ -9,8 +9,9 @@
     induced sorting. Those with the length in common with their neighbour are repeats, if they
     don't come from one place of one text.
 
-An anchor with very many different cuttings would make a shard too large; its strings are
-counted one by one instead, by their hashes.
+An anchor with very many different cuttings would make a shard too large. Its cuttings are taken
+apart in steps instead: neighbouring strings go on together as long as what they all share
+occurs elsewhere in other surroundings, down to single strings.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainledger.llm.frames import bounded_batches, byte_texts, doc_key, free_name, written
-from chainledger.llm.suffixes import long_common_prefixes, suffix_array
+from chainledger.llm.suffixes import common_prefixes, suffix_array
 
 LENGTH = 200
 #: Symbols whose suffixes are sorted together, about.
@@ -89,7 +90,7 @@ def repeated_in_shard(cuttings: list[bytes], places: np.ndarray, many: np.ndarra
     text[body] = np.frombuffer(b"".join(cuttings), np.uint8).astype(np.uint16) + 2
     text[begin + sizes] = 1  # between cuttings
     order = suffix_array(text)
-    same = long_common_prefixes(text, order, length)
+    same = common_prefixes(text, order) >= length
     of = np.searchsorted(begin, order, "right") - 1
     offset = order - begin[of]
     whole = offset + length <= sizes[of]
@@ -157,16 +158,49 @@ def _run_batch(keys: list[tuple], of: np.ndarray, offset: np.ndarray, length: in
     return pa.RecordBatch.from_arrays([pa.array(list(c), pa.int64()) for c in (zip(*rows) if rows else [[]] * 4)], ["anchor", "cutting", "begin", "end"])
 
 
-def _single_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Each string of `length` in a cutting, as a hash."""
+_PIECES = "anchor long, cutting long, begin long, place long, many boolean, at int, shared binary, piece long, bytes binary"
+
+
+def _with_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Cuttings with `begin`, where they start in themselves, and `at`, where their anchor does."""
+    for batch in batches:
+        codes = (np.frombuffer(cut, np.uint8) for cut in batch.column("bytes").to_pylist())
+        at = [int((_gram_hashes(cut, _gram(length)).view(np.int64) == anchor).argmax()) for cut, anchor in zip(codes, batch.column("anchor").to_pylist())]
+        yield batch.append_column("begin", pa.array(np.zeros(len(at), np.int64))).append_column("at", pa.array(at, pa.int32()))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], length: int, step: int) -> Iterator[pa.RecordBatch]:
+    """What each `step` strings in a row cover of a cutting, counted from its anchor, with hashes of that and of what these strings share."""
+    names = [field.split()[0] for field in _PIECES.split(", ")]
     for batch in batches:
-        for anchor, cutting, place, many, cut in zip(*(batch.column(c).to_pylist() for c in ("anchor", "cutting", "place", "many", "bytes"))):
-            count = len(cut) - length + 1
-            if count > 0:
-                hashes = np.frombuffer(b"".join(xxhash.xxh3_128_digest(cut[i:i + length]) for i in range(count)), "<i8").reshape(-1, 2)
-                places = (np.uint64(place % (1 << 64)) + np.arange(count, dtype=np.uint64)).view(np.int64)
-                columns = [*(np.full(count, x) for x in (anchor, cutting)), np.arange(count), places, np.full(count, many), hashes[:, 0].copy(), hashes[:, 1].copy()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "cutting", "begin", "place", "many", "hash_a", "hash_b"])
+        rows = []
+        for anchor, cutting, begin, place, many, at, cut in zip(*(batch.column(c).to_pylist() for c in ("anchor", "cutting", "begin", "place", "many", "at", "bytes"))):
+            last = len(cut) - length
+            for first in range(at + -at // step * step, last + 1, step):
+                start, piece = max(first, 0), cut[max(first, 0):min(first + step - 1, last) + length]
+                shared = xxhash.xxh3_128_digest(cut[first + step - 1:first + length])
+                rows.append((anchor, cutting, begin + start, place + start, many, at - start, shared, xxhash.xxh3_64_intdigest(piece) - (1 << 63), piece))
+        if rows:
+            types = [pa.int64()] * 4 + [pa.bool_(), pa.int32(), pa.binary(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+
+def _crowded_runs(cut: DataFrame, length: int) -> DataFrame:
+    """Runs of repeated strings in cuttings of which too many have one anchor: anchor, cutting, begin, end.
+
+    Equal strings lie equally around their anchor, so they are in pieces that share the same
+    bytes. Pieces whose shared bytes occur in one place only hold no repeats; where all pieces
+    around them are equal, they are repeats as a whole; the others are cut into smaller ones.
+    """
+    cut = cut.mapInArrow(lambda b: _with_anchors(b, length), cut.schema.simpleString()[7:-1].replace(":", " ") + ", begin long, at int")
+    runs = None
+    for step in sorted({max(1, length // 6), max(1, length // 32), 1}, reverse=True):
+        pieces = written(cut.mapInArrow(lambda b, step=step: _pieces(b, length, step), _PIECES), "pieces")
+        counted = pieces.groupBy("shared").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.max("many").alias("several"), (F.min("piece") == F.max("piece")).alias("same"))
+        cut = pieces.join(counted.where("first != last or several").select("shared", "same"), "shared")
+        whole = cut.where("same").select("anchor", "cutting", "begin", (F.col("begin") + F.octet_length("bytes")).alias("end"))
+        runs, cut = whole if runs is None else runs.union(whole), cut.where("not same")
+    return runs
 
 
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -195,9 +229,7 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     cut = written(cut, "cuttings")
     shards = cut.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "cutting")
     runs = shards.mapInArrow(lambda b: _sorted_shards(b, length), "anchor long, cutting long, begin long, end long")
-    single = cut.join(crowded, "anchor", "left_semi").mapInArrow(lambda b: _single_strings(b, length), "anchor long, cutting long, begin long, place long, many long, hash_a long, hash_b long")
-    counted = single.groupBy("hash_a", "hash_b").agg(F.min("place").alias("first"), F.max("place").alias("last"), F.max("many").alias("many")).where("first != last or many > 0").select("hash_a", "hash_b")
-    runs = runs.union(single.join(counted, ["hash_a", "hash_b"]).select("anchor", "cutting", "begin", (F.col("begin") + length).alias("end")))
+    runs = runs.union(_crowded_runs(cut.join(crowded, "anchor", "left_semi"), length))
 
     placed = again.where("not same").drop("end").join(runs, ["anchor", "cutting"]).select("doc", "tie", (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))
     whole = again.where("same").select("doc", "tie", F.col("start").cast("long").alias("begin"), F.col("end").cast("long").alias("end"))

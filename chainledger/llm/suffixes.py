@@ -98,14 +98,27 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return _induce(text, smaller, order, symbols)
 
 
-def long_common_prefixes(text: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
-    """For each place in `suffixes` but the first, whether that suffix has `length` symbols in common with the one before."""
-    four = text.astype(np.uint64)
+def common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """For each place in `suffixes`, all of them in order, but the first: how many symbols that suffix has in common with the one before.
+
+    They are computed in the order of the text. If a suffix and its neighbour follow the same
+    symbol, the suffixes one symbol longer are neighbours too and have one more in common; so
+    only the others are compared.
+    """
+    before = np.empty(len(text), np.int64)
+    before[suffixes[1:]], before[suffixes[0]] = suffixes[:-1], -1
+    compared = np.append(True, (before[1:] < 1) | (text[:-1] != text[before[1:] - 1]))
+    at = np.flatnonzero(compared)
+    four = np.append(text, np.zeros(4, text.dtype)).astype(np.uint64)
     for step in (1, 2):  # four symbols of 16 bits in a word
         four = four << np.uint64(16 * step) | np.append(four[step:], np.zeros(step, np.uint64))
-    common = np.zeros(len(suffixes), bool)
-    left = np.flatnonzero(np.maximum(suffixes[1:], suffixes[:-1]) + length <= len(text)) + 1
-    for offset in sorted({*range(0, length - 3, 4), length - 4}, reverse=True):  # most differ at the far end
-        left = left[four[suffixes[left] + offset] == four[suffixes[left - 1] + offset]]
-    common[left] = True
-    return common[1:]
+    common = np.zeros(len(at), np.int64)
+    left = np.flatnonzero(before[at] >= 0)
+    a, b = at[left], before[at[left]]
+    while len(left):  # the last symbol occurs once, so every comparison ends before the text does
+        differ = four[a] ^ four[b]
+        equal = differ == 0
+        common[left] += np.where(equal, 4, (differ < 1 << 48).astype(np.int64) + (differ < 1 << 32) + (differ < 1 << 16))
+        left, a, b = left[equal], a[equal] + 4, b[equal] + 4
+    behind = np.arange(len(text)) - np.repeat(at, np.diff(at, append=len(text)))
+    return (np.repeat(common, np.diff(at, append=len(text))) - behind)[suffixes[1:]]

@@ -1,10 +1,11 @@
+import os
 import random
 
 import numpy as np
 
 from chainledger.llm import repeated_spans
 from chainledger.llm.repeated_spans import without_repeated_spans
-from chainledger.llm.suffixes import long_common_prefixes, suffix_array
+from chainledger.llm.suffixes import common_prefixes, suffix_array
 
 
 def test_suffixes_are_in_order():
@@ -13,8 +14,8 @@ def test_suffixes_are_in_order():
         text = np.append(source.integers(1, source.integers(2, 6), source.integers(0, 40)), 0).astype(np.uint16)
         order = sorted(range(len(text)), key=lambda i: text[i:].tolist())
         assert suffix_array(text).tolist() == order
-        common = [text[a:a + 5].tolist() == text[b:b + 5].tolist() and max(a, b) + 5 <= len(text) for a, b in zip(order, order[1:])]
-        assert long_common_prefixes(text, np.array(order), 5).tolist() == common
+        common = [len(os.path.commonprefix([text[a:].tolist(), text[b:].tolist()])) for a, b in zip(order, order[1:])]
+        assert common_prefixes(text, np.array(order)).tolist() == common
 
 
 def brute_force(texts, length):
