@@ -8,12 +8,14 @@ count are aligned, by edit distance within the band.
 
 Documents also quote items in part, or lose some of their lines. So longer items are looked for
 in overlapping parts as well; neighbouring parts that are found are joined to one passage.
+
+Short items have too few q-grams for that. They are looked for as they are, as whole words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -26,8 +28,10 @@ from chainledger.llm.frames import bounded_batches, byte_slices, byte_texts, fre
 Q = 8
 #: Edits allowed in each letter of an item.
 EDIT_RATE = 0.08
-#: Items with fewer letters and digits also turn up in ordinary text; they are not looked for.
+#: Items with fewer letters and digits also turn up in ordinary text; they are found without edits only.
 MIN_LETTERS = 24
+#: From here on come scripts whose words aren't set apart: each character may begin or end one.
+_IDEOGRAPHS = 0x2E80
 #: Letters and digits in a part of an item, and between the starts of two parts. The last part ends with the item.
 PART, STEP = 60, 30
 #: Benchmark characters compared in one pass over the documents.
@@ -47,9 +51,17 @@ def _units(text: bytes) -> bytes:
     return text.decode("utf-8", "replace").encode("utf-16-le")
 
 
+def _codes(units: np.ndarray) -> np.ndarray:
+    """The letter or digit of each unit, else 0. Rare ideographs, in planes 2 and 3, are two units, both kept."""
+    codes = _letters()[units]
+    second = np.flatnonzero((units[1:] >> 10 == 0x37) & (units[:-1] >> 6 >= 0x361) & (units[:-1] >> 10 == 0x36)) + 1
+    codes[second], codes[second - 1] = units[second], units[second - 1]
+    return codes
+
+
 def letters(text: bytes) -> np.ndarray:
     """The letters and digits of a text."""
-    codes = _letters()[np.frombuffer(_units(text), np.uint16)]
+    codes = _codes(np.frombuffer(_units(text), np.uint16))
     return codes[codes > 0]
 
 
@@ -97,10 +109,16 @@ class BenchmarkIndex:
     edits: np.ndarray  # for each item the edits allowed
     least: np.ndarray  # and the shared q-grams these leave
     filter: np.ndarray
+    short: dict[int, dict[bytes, list]]  # names of the short items, by their size and letters
 
     @classmethod
     def of(cls, names: list, texts: list[bytes], edit_rate: float) -> BenchmarkIndex:
-        found = [(n, x) for n, x in zip(names, map(letters, texts)) if len(x) >= MIN_LETTERS]
+        found, short = [], {}
+        for name, x in zip(names, map(letters, texts)):
+            if len(x) >= MIN_LETTERS:
+                found.append((name, x))
+            elif len(x):
+                short.setdefault(len(x), {}).setdefault(x.tobytes(), []).append(name)
         parts = [(i, start) for i, (_, x) in enumerate(found) if len(x) > PART for start in (*range(0, len(x) - PART, STEP), len(x) - PART)]
         items = [x for _, x in found] + [found[i][1][start:start + PART] for i, start in parts]
         whole, offset = np.array([*((i, 0) for i in range(len(found))), *parts], int).reshape(-1, 2).T
@@ -112,7 +130,7 @@ class BenchmarkIndex:
         marked[_cell(hashes)] = True
         edits = np.minimum((size * edit_rate).astype(int), (size - Q) // Q)
         position = np.concatenate([np.empty(0, int), *(np.arange(len(x)) for x in each)])
-        return cls([n for n, _ in found], items, whole, offset, hashes[order], np.repeat(np.arange(len(items)), [len(x) for x in each])[order], position[order], edits, size + 1 - Q - Q * edits, marked)
+        return cls([n for n, _ in found], items, whole, offset, hashes[order], np.repeat(np.arange(len(items)), [len(x) for x in each])[order], position[order], edits, size + 1 - Q - Q * edits, marked, short)
 
     def shared(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Item and diagonal of each q-gram that `codes` share with an item."""
@@ -127,14 +145,36 @@ class BenchmarkIndex:
             diagonals.append(np.repeat(at + start, n) - self.position[entry])
         return np.concatenate(items), np.concatenate(diagonals)
 
+    def short_passages(self, codes: np.ndarray, there: np.ndarray, borders: np.ndarray) -> Iterator[tuple[int, object, int, int, int]]:
+        """Short items among the letters `codes` at `there`, as whole words: number of the text, item, start and end, no edits."""
+        border = np.ones(len(codes) + 1, bool)
+        border[1:-1] = (np.diff(there) > 1) | (codes[1:] >= _IDEOGRAPHS) | (codes[:-1] >= _IDEOGRAPHS)
+        border[borders] = True
+        weights = np.cumprod(np.full(MIN_LETTERS, _K))
+        for size, names in self.short.items():
+            wanted = [(np.frombuffer(x, codes.dtype) * weights[:size]).sum() for x in names]
+            at = np.flatnonzero(border[:-size] & border[size:])
+            keys = np.zeros(len(at), np.uint64)
+            for i in range(size):
+                keys += codes[at + i] * weights[i]
+            for start in at[np.isin(keys, np.array(wanted, np.uint64))].tolist():
+                doc = int(np.searchsorted(borders, start, "right")) - 1
+                if start + size <= borders[doc + 1]:
+                    yield from ((doc, name, start, start + size, 0) for name in names.get(codes[start:start + size].tobytes(), ()))
+
     def find(self, texts: list[bytes]) -> list[tuple[int, object, int, int, int]]:
         """Passages of items in texts: number of the text, item, start and end in code points, edits."""
         units = [_units(t) for t in texts]
         offsets = np.cumsum([0, *(len(u) // 2 for u in units)])
         all_units = np.frombuffer(b"".join(units), np.uint16)
-        codes = _letters()[all_units]
+        codes = _codes(all_units)
         there = np.flatnonzero(codes)
         codes, borders = codes[there], np.searchsorted(there, offsets)
+        rows = [*self.short_passages(codes, there, borders), *self.long_passages(codes, borders)]
+        return [(doc, name, *(self._points(all_units[offsets[doc]:x]) for x in (there[start], there[end - 1] + 1)), edits) for doc, name, start, end, edits in rows]
+
+    def long_passages(self, codes: np.ndarray, borders: np.ndarray) -> list[tuple[int, object, int, int, int]]:
+        """Longer items and parts of them among the letters of texts that begin at `borders`: number of the text, item, start, end, edits."""
         if len(codes) < Q or not self.items:
             return []
         item, diagonal = self.shared(codes)
@@ -148,7 +188,7 @@ class BenchmarkIndex:
             e, w, code = int(self.edits[i]), int(width[i]), self.items[i]
             low, high = b * w - e, (b + 2) * w + len(code) + e
             first, last = np.searchsorted(borders, [max(low, 0), high], "right") - 1
-            for doc in range(first, min(last, len(texts) - 1) + 1):
+            for doc in range(first, min(last, len(borders) - 2) + 1):
                 start, stop = max(low, borders[doc]), min(high, borders[doc + 1])
                 if stop - start < len(code) - e:
                     continue
@@ -174,7 +214,7 @@ class BenchmarkIndex:
                 parts.setdefault((doc, of), []).extend((s, e, int(self.offset[i]), n) for s, e, n in own if not any(s < y and x < e for x, y, _ in entire))
         rows = [(doc, i, *passage) for (doc, i), own in passages.items() if i < len(self.names) for passage in own]
         rows += [(doc, i, *passage) for (doc, i), own in parts.items() for passage in self._joined(self.items[i], codes, own)]
-        return [(doc, self.names[i], *(self._points(all_units[offsets[doc]:x]) for x in (there[start], there[end - 1] + 1)), edits) for doc, i, start, end, edits in sorted(rows)]
+        return [(doc, self.names[i], start, end, edits) for doc, i, start, end, edits in sorted(rows)]
 
     @staticmethod
     def _joined(item: np.ndarray, codes: np.ndarray, parts: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int]]:
@@ -199,16 +239,17 @@ class BenchmarkIndex:
         return len(units) - int(((units >= 0xD800) & (units < 0xDC00)).sum())
 
 
-def _blocks(benchmark: DataFrame, edit_rate: float) -> Iterator[BenchmarkIndex]:
+def _blocks(benchmark: DataFrame, edit_rate: float, short_items: bool) -> Iterator[BenchmarkIndex]:
     """The benchmark in parts of about BLOCK_CHARS, each small enough to send to every task."""
     items = benchmark.select("item_id", "text").where("text is not null").distinct()
     parts = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").toArrow()
-        yield BenchmarkIndex.of(rows.column("item_id").to_pylist(), byte_texts(rows.column("text").combine_chunks()), edit_rate)
+        index = BenchmarkIndex.of(rows.column("item_id").to_pylist(), byte_texts(rows.column("text").combine_chunks()), edit_rate)
+        yield index if short_items else replace(index, short={})
 
 
-def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
+def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE, short_items: bool = True) -> DataFrame:
     """Every passage of `docs` that is an item of `benchmark`, or a long part of one, up to `edit_rate` edits a letter: doc_id, item_id, start, end, edits.
 
     Parts are long enough if they hold the first or last PART letters and digits of the item, or
@@ -216,12 +257,14 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float =
     of a quote beyond them is less than STEP. `start` and `end` count code points of the text. Only doc_id and text, and item_id and text,
     are read. Null or empty texts hold nothing; documents without an id are found under a null
     id; repeated rows are found as often as they occur; an item whose text repeats under other
-    ids is found under each. Items of fewer than MIN_LETTERS letters and digits are not looked for.
+    ids is found under each. Items of fewer than MIN_LETTERS letters and digits are found where
+    these follow each other without edits, from the beginning of a word to the end of one, unless
+    `short_items` is off. Items without letters and digits are nowhere.
     """
     bounded_batches(docs.sparkSession)
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     texts, found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), None
-    for index in _blocks(benchmark, edit_rate):
+    for index in _blocks(benchmark, edit_rate, short_items):
 
         def search(batches: Iterator[pa.RecordBatch], index: BenchmarkIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -236,10 +279,14 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, edit_rate: float =
 
 
 def without_benchmark_documents(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RATE) -> DataFrame:
-    """The rows of `docs` whose document holds no passage of `benchmark`, all columns as they are. A row without an id is judged by its own text."""
+    """The rows of `docs` whose document holds no passage of `benchmark`, all columns as they are. A row without an id is judged by its own text.
+
+    An item of fewer than MIN_LETTERS letters and digits, such as "Yes" or "In which year?", costs
+    no document its place: ordinary text says the same.
+    """
     doc = free_name(docs, "doc")
     keyed = docs.select(text_key().alias("doc_id"), "text")
-    gone = benchmark_passages(keyed, benchmark, edit_rate).select(F.col("doc_id").alias(doc)).distinct()
+    gone = benchmark_passages(keyed, benchmark, edit_rate, short_items=False).select(F.col("doc_id").alias(doc)).distinct()
     return docs.withColumn(doc, text_key()).join(gone.hint("shuffle_hash"), doc, "left_anti").drop(doc)
 
 
