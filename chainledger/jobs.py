@@ -36,8 +36,9 @@ from chainledger.plans import refresh as RF
 from chainledger.plans import revenue as RV
 from chainledger.plans import venues as VE
 from chainledger.plans import wide as WD
+from chainledger.sources import bucketed as BK
 from chainledger.sources import loader as LD
-from chainledger.sources.sinks import publish_and_read
+from chainledger.sources.sinks import new_run_id, publish_and_read, tables_root
 from chainledger.sources.tables import Tables
 from chainledger.streaming import late as LA
 from chainledger.streaming import streams as ST
@@ -182,6 +183,13 @@ def decode_sale_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return SA.decode_sale_logs(t.logs, t.transactions, CFG)
 
 
+def decode_sale_logs_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same sales over logs and transactions laid out by transaction, whose joins shuffle nothing."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    t = BK.write_by_transaction(_t(spark, data_dir), f"{tables_root(spark)}/by_transaction/{new_run_id()}", buckets)
+    return SA.decode_sale_logs(t.logs, t.transactions, CFG)
+
+
 def reconcile_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _t(spark, data_dir)
     return SA.reconcile_sales(t.nft_trades, t.logs, t.transactions, CFG)
