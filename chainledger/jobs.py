@@ -30,6 +30,7 @@ from chainledger.plans import balances as BA
 from chainledger.plans import market as MK
 from chainledger.operators import sketches as SK_
 from chainledger.plans import collabs as CO
+from chainledger.plans import collectors as CL
 from chainledger.plans import export as EX
 from chainledger.plans import history as HI
 from chainledger.plans import refresh as RF
@@ -452,6 +453,11 @@ def artwork_provenance(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     return HI.artwork_provenance(SA.art_sales(t.nft_trades, t.logs, t.transactions, CFG, as_of), spark.read.parquet(f"{data_dir}/nft_mints.parquet"))
 
 
+def collector_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return CL.collector_retention(SA.art_sales(t.nft_trades, t.logs, t.transactions, CFG, as_of))
+
+
 def staker_reward_shares(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The payout list of the weekly rewards, written as a table that replaces the previous run's."""
     t = _t(spark, data_dir)
