@@ -10,7 +10,6 @@ readers ignore. Readers see exactly the committed batches.
 from __future__ import annotations
 
 import hashlib
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,11 +85,6 @@ def batch_key(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def sequence_key() -> str:
-    """A key that sorts in the order batches of several streams were processed."""
-    return f"{time.time_ns():020d}"
-
-
 def latest_per_key(changes: DataFrame, keys: list[str], order_col: str = "_batch") -> DataFrame:
     """The newest version of each key from an update-mode change log (an aggregate, not a window)."""
     values = [c for c in changes.columns if c not in keys and c != order_col]

@@ -14,6 +14,7 @@ report whose `as_of` has passed them. So `as_of` may move on from run to run, no
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,7 @@ from chainledger.plans.market import token_swaps
 from chainledger.plans.revenue import SIDE_SOURCES
 from chainledger.session import materialize
 from chainledger.sources import schemas
-from chainledger.streaming.changelog import BatchLog, batch_key, latest_per_key, sequence_key, table_stream
+from chainledger.streaming.changelog import BatchLog, batch_key, latest_per_key, table_stream
 
 
 # Later than any event: the streams take in all rows from the start on.
@@ -106,94 +107,94 @@ def stream_dex_weekly_volume(spark: SparkSession, data_dir: str, root: str, cfg:
                       "volume_usd").orderBy("week_end", "chain")
 
 
-LEDGER_SCHEMA = ("block_time timestamp, week_end timestamp, tx_hash binary, nft_contract_address binary, "
-                 "token_id binary, period int, seller binary, source string, sale_type string, gross double, "
-                 "revenue double, quantity bigint")
+LEDGER_SCHEMA = ("block_time timestamp, week_end timestamp, nft_contract_address binary, token_id binary, period int, "
+                 "seller binary, source string, sale_type string, gross double, revenue double, quantity bigint")
 LEDGER_COLUMNS = [part.split()[0] for part in LEDGER_SCHEMA.split(", ")]
+SALES_SCHEMA = f"tx_hash binary, sales array<struct<{LEDGER_SCHEMA}>>, _batch bigint"
 
+# What art sales are made of: the columns kept of each source's rows.
+SALE_PARTS = {
+    "trades": ["block_time", "block_number", "nft_contract_address", "token_id", "buyer", "seller", "number_of_items",
+               "amount_original", "currency_symbol"],
+    "logs": ["block_time", "block_number", "log_index", "topic0", "topic1", "topic3", "data"],
+    "transactions": ["block_time", "block_number", "from", "value"],
+}
 
-def stream_art_sales_ledger(spark: SparkSession, data_dir: str, root: str, cfg: LedgerConfig,
-                            as_of: datetime) -> DataFrame:
-    """Keep the art sales ledger current as trades, logs and transactions arrive."""
-    _run_ledger_streams(spark, data_dir, root, cfg, as_of)
-    return read_stream_ledger(spark, root).where(F.col("block_time") < ts_lit(as_of))
 
+def _sale_parts(spark: SparkSession, data_dir: str, cfg: LedgerConfig) -> DataFrame:
+    """The transactions that new rows belong to, each with all its art trades, batch-offer logs and payments so far."""
+    def src(name: str) -> DataFrame:
+        return table_stream(spark, data_dir, name, schemas.schema(name))
 
-def _run_ledger_streams(spark: SparkSession, data_dir: str, root: str, cfg: LedgerConfig, as_of: datetime,
-                        deltas: BatchLog | None = None) -> None:
-    """Run the three source streams of the art sales ledger to the end of what has arrived.
+    tables = {
+        "trades": src("nft_trades").where(F.col("nft_contract_address").isin(cfg.art_contracts)),
+        "logs": S.batch_offer_logs(src("logs"), cfg).withColumn("data", F.substring("data", 1, 32)),
+        "transactions": src("transactions").withColumnRenamed("hash", "tx_hash"),
+    }
+    # In a stream the current time is that of the batch, also when the batch is repeated.
+    parts = [tables[name].select("tx_hash", F.struct(*columns, F.current_timestamp().alias("arrived")).alias(name))
+             for name, columns in SALE_PARTS.items()]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    held = rows.groupBy("tx_hash").agg(*[F.collect_list(name).alias(name) for name in SALE_PARTS])
+    # Most transactions only wait for a log that never comes.
+    return held.where((F.size("trades") > 0) | (F.size("logs") > 0)).withColumn("now", F.current_timestamp())
+
+
+def _ledger_of(held: DataFrame, cfg: LedgerConfig, before: bool = False) -> DataFrame:
+    """Ledger rows of the given transactions; with `before`, as they were without this batch's rows."""
+    def rows(name: str) -> DataFrame:
+        found = held.select("tx_hash", "now", F.inline(name))
+        return found.where(F.col("arrived") != F.col("now")) if before else found
+
+    return S.art_sales_ledger(rows("trades"), rows("logs"), rows("transactions").withColumnRenamed("tx_hash", "hash"), cfg, OPEN_END)
+
+
+def _run_sales_stream(spark: SparkSession, data_dir: str, root: str, part: str, cfg: LedgerConfig,
+                      changes: Callable[[DataFrame], DataFrame]) -> BatchLog:
+    """Commit for each batch what `changes` makes of the transactions that the batch touches.
+
+    Every ledger row depends only on rows of its own transaction, and these are the stream's
+    state. So a batch looks up the transactions it has rows of and reads nothing else of what
+    came before, whatever the order of arrival. All transactions stay in the state, since the
+    log of any may still come; RocksDB keeps them on disk rather than in the executors' memory.
+    """
+    log = BatchLog(root, part)
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        if not log.is_committed(spark, batch_key(batch_id)):
+            log.write(changes(materialize(df)).withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_key(batch_id))
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    earlier = spark.conf.get(provider)
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        # The stream takes its own copy of the settings when it starts.
+        query = (_sale_parts(spark, data_dir, cfg).writeStream.outputMode("update").foreachBatch(sink)
+                 .option("checkpointLocation", f"{root}/{part}/_checkpoint").trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(provider, earlier)
+    query.awaitTermination()
+    return log
 
-    Each arriving batch is appended to a raw copy of its table. Every ledger row depends
-    only on rows of its own transaction, so the batch's transaction hashes are then
-    re-derived from the raw copies and written as a new ledger segment together with the
-    list of hashes it replaces. The ledger is, per transaction, the newest segment: a
-    curated row disappears once a batch-offer log of its transaction arrives, and a
-    decoded sale appears once both its log and its transaction are in. The three source
-    streams run one after another, so segments are ordered.
 
-    With `deltas`, each batch also commits the change it makes to the weekly art revenue:
-    the weekly totals of its new segment minus those of the rows the segment replaces.
+def stream_art_sales_ledger(spark: SparkSession, data_dir: str, root: str, cfg: LedgerConfig,
+                            as_of: datetime) -> DataFrame:
+    """Keep the art sales ledger current as trades, logs and transactions arrive in any order.
+
+    Each batch writes the sales of the transactions it touches; the newest version of a
+    transaction counts. So a curated row disappears once a batch-offer log of its transaction
+    arrives, and a decoded sale appears once both its log and its transaction are in.
     """
-    sources = {"nft_trades": "tx_hash", "logs": "tx_hash", "transactions": "hash"}
-    raw = {name: BatchLog(root, f"raw_{name}") for name in sources}
-    segments = BatchLog(root, "ledger_segments")
-    touched = BatchLog(root, "ledger_touched")
-
-    def raw_tables():
-        return {name: raw[name].read(spark, schemas.schema(name)) for name in sources}
-
-    def make_sink(name: str, key_col: str, source_no: int):
-        def sink(df: DataFrame, batch_id: int) -> None:
-            # Only rows that can reach the ledger are kept: art trades and batch-offer logs.
-            if name == "nft_trades":
-                df = df.where(F.col("nft_contract_address").isin(cfg.art_contracts))
-            elif name == "logs":
-                df = S.batch_offer_logs(df, cfg)
-            # A replayed batch is not stored twice; re-deriving its segment again is harmless.
-            raw[name].write(df, batch_key(batch_id))
-            hashes = df.select(F.col(key_col).alias("tx_hash")).where(F.col("tx_hash").isNotNull()).distinct()
-            tabs = raw_tables()
-            if name == "transactions":
-                # A transaction matters only once a batch-offer log of it has arrived.
-                hashes = hashes.join(tabs["logs"].select("tx_hash"), "tx_hash", "left_semi")
-            hashes = materialize(hashes)
-            trades = tabs["nft_trades"].join(hashes, "tx_hash", "left_semi")
-            logs = tabs["logs"].join(hashes, "tx_hash", "left_semi")
-            txs = tabs["transactions"].join(hashes.withColumnRenamed("tx_hash", "hash"), "hash", "left_semi")
-            seq = sequence_key()
-            seg = S.art_sales_ledger(trades, logs, txs, cfg, OPEN_END).withColumn("_seq", F.lit(seq))
-            if deltas is not None:
-                # Computed before the segment is written, so "before" is the ledger without it.
-                # Keyed by source and batch id: a replayed batch finds its change committed and
-                # adds nothing, while its re-derived segment equals the one it replaces.
-                before = _current_rows_of(spark, root, hashes)
-                change = _weekly_change(_weekly_parts(seg, 1, as_of).unionByName(_weekly_parts(before, -1, as_of)))
-                deltas.write(change, f"{source_no}-{batch_key(batch_id)}")
-            segments.write(seg, f"{seq}")
-            touched.write(hashes.withColumn("_seq", F.lit(seq)), f"{seq}")
-        return sink
-
-    for source_no, (name, key_col) in enumerate(sources.items()):
-        stream = table_stream(spark, data_dir, name, schemas.schema(name))
-        (stream.writeStream.foreachBatch(make_sink(name, key_col, source_no))
-         .option("checkpointLocation", f"{root}/{name}/_checkpoint").trigger(availableNow=True).start()
-         .awaitTermination())
-
-
-def read_stream_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The current ledger: for each transaction, the rows of its newest segment."""
-    segments = BatchLog(root, "ledger_segments").read(spark, LEDGER_SCHEMA + ", _seq string")
-    touched = BatchLog(root, "ledger_touched").read(spark, "tx_hash binary, _seq string")
-    newest = touched.groupBy("tx_hash").agg(F.max("_seq").alias("_seq"))
-    return segments.join(newest, ["tx_hash", "_seq"]).select(*LEDGER_COLUMNS)
-
-
-def _current_rows_of(spark: SparkSession, root: str, hashes: DataFrame) -> DataFrame:
-    """The current ledger rows of the given transactions (a semi join picks them first)."""
-    segments = BatchLog(root, "ledger_segments").read(spark, LEDGER_SCHEMA + ", _seq string")
-    touched = BatchLog(root, "ledger_touched").read(spark, "tx_hash binary, _seq string")
-    newest = touched.join(hashes, "tx_hash", "left_semi").groupBy("tx_hash").agg(F.max("_seq").alias("_seq"))
-    return segments.join(hashes, "tx_hash", "left_semi").join(newest, ["tx_hash", "_seq"]).select(*LEDGER_COLUMNS)
+    def sales(held: DataFrame) -> DataFrame:
+        # A transaction that has no sale, or none any more, is written with an empty list.
+        rows = _ledger_of(held, cfg).unionByName(held.select("tx_hash"), allowMissingColumns=True)
+        return rows.groupBy("tx_hash").agg(F.collect_list(F.when(F.col("period").isNotNull(), F.struct(*LEDGER_COLUMNS))).alias("sales"))
+
+    log = _run_sales_stream(spark, data_dir, root, "sales", cfg, sales)
+    ledger = latest_per_key(log.read(spark, SALES_SCHEMA), ["tx_hash"]).select("tx_hash", F.inline("sales"))
+    return ledger.where(F.col("block_time") < ts_lit(as_of)).select("block_time", "week_end", "tx_hash", *LEDGER_COLUMNS[2:])
 
 
 WEEKLY_KEYS = ["week_end", "period", "due"]
@@ -227,13 +228,16 @@ def stream_weekly_art_revenue(spark: SparkSession, data_dir: str, root: str, cfg
                               as_of: datetime, spine: DataFrame) -> DataFrame:
     """Weekly art revenue per (calendar week, period), kept current as sales arrive.
 
-    The art ledger stream commits, per batch, the change it makes to each week's totals, so
-    a refresh sums a few small rows per batch instead of rescanning the ledger's history.
-    The result equals the batch weekly art revenue without its list of hashes. `spine` is
-    the weekly calendar (one row per week, broadcast).
+    Each batch commits the change it makes to each week's totals: the sales of the transactions
+    it touches, less those that they had before. A refresh sums these few rows. The result equals
+    the batch weekly art revenue without its list of hashes. `spine` is the weekly calendar (one
+    row per week, broadcast).
     """
-    deltas = BatchLog(root, "weekly_deltas")
-    _run_ledger_streams(spark, data_dir, root, cfg, as_of, deltas)
+    def change(held: DataFrame) -> DataFrame:
+        return _weekly_change(_weekly_parts(_ledger_of(held, cfg), 1, as_of).unionByName(
+            _weekly_parts(_ledger_of(held, cfg, before=True), -1, as_of)))
+
+    deltas = _run_sales_stream(spark, data_dir, root, "weekly_changes", cfg, change)
     totals = _counting(deltas.read(spark, DELTA_SCHEMA), as_of).groupBy("week_end", "period").agg(*[F.sum(c).alias(c) for c in WEEKLY_SUMS])
     # A week whose every sale was replaced by nothing has no rows left and no report row.
     totals = totals.where(F.col("ledger_rows") > 0).join(F.broadcast(spine.select("week_end")), "week_end")

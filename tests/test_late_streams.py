@@ -12,7 +12,7 @@ from chainledger import jobs
 from chainledger.config import DEFAULT as CFG
 from chainledger.operators.weeks import week_spine
 from chainledger.sources.tables import Tables
-from chainledger.streaming import late
+from chainledger.streaming import late, streams
 from compare import assert_same, rows_of_spark
 
 
@@ -57,6 +57,41 @@ def test_rewards_close_once_and_are_corrected(spark, sf001, seed):
     assert published.count() == published.select("week_end").distinct().count() > 100 and corrections.count() > 0
 
 
+SALE_TABLES = ["nft_trades", "logs", "transactions"]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_art_ledger_in_any_order(spark, sf001, seed):
+    root = tempfile.mkdtemp(prefix="sales-")
+    runs = list_of_results(arriving(spark, sf001, SALE_TABLES, seed), lambda folder, as_of: streams.stream_art_sales_ledger(spark, folder, root, CFG, as_of))
+    assert_same(runs[-1], rows_of_spark(jobs.art_sales_ledger(spark, sf001)))
+
+
+def test_weekly_art_revenue_in_any_order(spark, sf001):
+    root = tempfile.mkdtemp(prefix="sales-")
+    spine = week_spine(Tables(spark, sf001).prices, CFG, CFG.as_of)
+    runs = list_of_results(arriving(spark, sf001, SALE_TABLES, 3), lambda folder, as_of: streams.stream_weekly_art_revenue(spark, folder, root, CFG, as_of, spine))
+    assert_same(runs[-1], rows_of_spark(jobs.weekly_art_revenue(spark, sf001).drop("tx_hashes")))
+
+
+def test_a_batch_of_sales_writes_only_the_transactions_it_touches(spark, sf001):
+    folder, root, tables = tempfile.mkdtemp(prefix="arriving-"), tempfile.mkdtemp(prefix="sales-"), Tables(spark, sf001)
+    for name in SALE_TABLES:
+        tables[name].write.parquet(os.path.join(folder, f"{name}.parquet"))
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    ledger = streams.stream_art_sales_ledger(spark, folder, root, CFG, CFG.as_of)
+    before = ledger.count()
+    sale = ledger.where("source = 'curated'").select("tx_hash").first()[0]
+    again = tables["nft_trades"].where(F.col("tx_hash") == F.lit(bytes(sale)))
+    again.write.mode("append").parquet(os.path.join(folder, "nft_trades.parquet"))
+    # The same trades arrive once more, so the transaction has each of its sales twice.
+    after = streams.stream_art_sales_ledger(spark, folder, root, CFG, CFG.as_of)
+    batches = late.BatchLog(root, "sales").read(spark, streams.SALES_SCHEMA).where("_batch > 0").select("tx_hash").collect()
+    assert [r[0] for r in batches] == [sale]
+    assert after.count() == before + ledger.where(F.col("tx_hash") == F.lit(bytes(sale))).count()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+
+
 def list_of_results(folders, run):
     """Runs after each arrival, the first time as of half a year earlier."""
     return [rows_of_spark(run(folder, CFG.as_of - timedelta(days=0 if i else 180))) for i, folder in enumerate(folders)]
