@@ -458,6 +458,11 @@ def collector_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return CL.collector_retention(SA.art_sales(t.nft_trades, t.logs, t.transactions, CFG, as_of))
 
 
+def round_trip_sales(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    t = _t(spark, data_dir)
+    return CL.round_trip_sales(SA.art_sales(t.nft_trades, t.logs, t.transactions, CFG, as_of), CFG)
+
+
 def staker_reward_shares(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The payout list of the weekly rewards, written as a table that replaces the previous run's."""
     t = _t(spark, data_dir)
